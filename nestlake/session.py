@@ -75,3 +75,17 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return os.fspath(path)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's functions to Python workers by value.
+
+    Python UDFs are pickled by reference to their module; executors that do
+    not have this package installed could not unpickle them.  Pickling the
+    few UDF-defining modules by value makes the jobs self-contained.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
