@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = r"^-?[0-9]+$"
+# The second-to-last path segment, when it is an integer: one regular
+# expression per URL (no intermediate array of segments).
+_ID_SEGMENT = r"(?:^|/)(-?[0-9]+)/[^/]*$"
 
 
 def _segment(url: Column | str, index: int) -> Column:
@@ -22,8 +24,9 @@ def _segment(url: Column | str, index: int) -> Column:
 
 def url_id(url: Column | str) -> Column:
     """The target id of a link URL as a bigint, null when there is none."""
-    seg = _segment(url, -2)
-    return F.when(seg.rlike(_INTEGER), seg.try_cast("bigint"))
+    url = F.col(url) if isinstance(url, str) else url
+    seg = F.regexp_extract(url, _ID_SEGMENT, 1)
+    return F.when(seg != "", seg.try_cast("bigint"))
 
 
 def url_kind(url: Column | str) -> Column:

@@ -44,35 +44,44 @@ def _empty() -> Column:
     return F.array().cast(_OCC_ARRAY)
 
 
-def _gather(value: Column, dtype: DataType, path: str) -> list[Column]:
+def _gather(value: Column, dtype: DataType, path: str, wanted=None) -> list[Column]:
     """Non-null arrays of occurrences found under ``value`` (of type ``dtype``)."""
     if _is_link(dtype):
+        if wanted is not None and not wanted(path):
+            return []
         occ = F.struct(F.lit(path).alias("path"), value.getField("name").alias("name"), value.getField("url").alias("url"))
         return [F.when(value.isNotNull(), F.array(occ)).otherwise(_empty())]
     if isinstance(dtype, StructType):
         out: list[Column] = []
         for f in dtype.fields:
             if _has_link(f.dataType):
-                out.extend(_gather(value.getField(f.name), f.dataType, f"{path}.{f.name}" if path else f.name))
+                out.extend(_gather(value.getField(f.name), f.dataType, f"{path}.{f.name}" if path else f.name, wanted))
         return out
     if isinstance(dtype, ArrayType) and _has_link(dtype.elementType):
         elem = dtype.elementType
 
+        if not _gather(F.lit(None).cast(elem), elem, path + "[]", wanted):
+            return []
+
         def per_element(x: Column) -> Column:
-            parts = _gather(x, elem, path + "[]")
+            parts = _gather(x, elem, path + "[]", wanted)
             return parts[0] if len(parts) == 1 else F.concat(*parts)
 
         return [F.coalesce(F.flatten(F.transform(value, per_element)), _empty())]
     return []
 
 
-def link_occurrences(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """One row per non-null link anywhere in ``df``: ``keep`` columns, ``path``, ``name``, ``url``."""
+def link_occurrences(df: DataFrame, keep: list[str] | None = None, wanted=None) -> DataFrame:
+    """One row per non-null link anywhere in ``df``: ``keep`` columns, ``path``, ``name``, ``url``.
+
+    ``wanted`` (a predicate on the path) limits the scan to some link paths;
+    the others are not even read, since only the needed columns are projected.
+    """
     keep = keep or []
     parts: list[Column] = []
     for f in df.schema.fields:
         if _has_link(f.dataType):
-            parts.extend(_gather(F.col(f"`{f.name}`"), f.dataType, f.name))
+            parts.extend(_gather(F.col(f"`{f.name}`"), f.dataType, f.name, wanted))
     if not parts:
         return df.sparkSession.createDataFrame([], StructType([df.schema[k] for k in keep] + OCCURRENCE.fields))
     all_links = parts[0] if len(parts) == 1 else F.concat(*parts)

@@ -7,9 +7,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from nestlake.session import ship_with_tasks
+from nestlake.session import shared_dir, ship_with_tasks
 
 # ---------------------------------------------------------------------------
 # heavy hitters
@@ -102,6 +102,9 @@ def jaccard_pairs(sets: DataFrame, key: str, items: str, threshold: float = 0.9,
     s = sets.select(F.col(key).alias("k"), F.array_sort(F.array_distinct(items)).alias("items")).where(
         F.size("items") >= min_size
     )
+    # The sets feed several branches below; checkpoint them once (one row per key).
+    shared_dir(sets.sparkSession)
+    s = s.checkpoint(eager=True)
     distinct_sets = s.select("items").distinct()
     freq = distinct_sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("f"))
     ranked = freq.select("item", F.row_number().over(Window.orderBy("f", "item")).alias("r"))

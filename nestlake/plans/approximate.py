@@ -9,12 +9,12 @@ from nestlake.operators.sketches import heavy_hitters, jaccard_pairs, stratified
 from nestlake.plans.catalogue import move_sets, primary_types
 from nestlake.plans.history import current_creatures
 from nestlake.plans.staging import staging_frame
-from nestlake.sources.tables import read_table
+from nestlake.sources.tables import read_documents
 
 
 def approx_distinct_learners(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct creatures learning any move per version group (HyperLogLog, rsd 1%)."""
-    raw = read_table(spark, root, "creature_raw")
+    raw = read_documents(spark, root, "creature_raw")
     d = raw.select("id", F.explode("moves.version_group_details").alias("ds")).select(
         "id", F.explode("ds.version_group.name").alias("version_group_name")
     ).where(F.col("version_group_name").isNotNull())
@@ -23,7 +23,7 @@ def approx_distinct_learners(spark: SparkSession, root: str, rsd: float = 0.01)
 
 def approx_top_moves(spark: SparkSession, root: str, min_share: float = 0.01, max_error: float = 0.005) -> DataFrame:
     """Heavy-hitter moves among all staged learnings, by a one-pass bounded-error count."""
-    moves = staging_frame(read_table(spark, root, "creature_raw"), "stg_moves").where(F.col("move_name").isNotNull())
+    moves = staging_frame(read_documents(spark, root, "creature_raw"), "stg_moves").where(F.col("move_name").isNotNull())
     return heavy_hitters(moves, "move_name", min_share, max_error)
 
 

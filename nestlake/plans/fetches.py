@@ -15,7 +15,6 @@ from nestlake.sources.fetch_log import (
     append_landing,
     assert_no_unresolved,
     classified,
-    final_attempts,
     is_failure,
     landed_rows,
     quarantine_rows,
@@ -23,7 +22,7 @@ from nestlake.sources.fetch_log import (
     valid_lines,
 )
 from nestlake.sources.ingest import raw_rows
-from nestlake.sources.tables import read_table, write_and_read
+from nestlake.sources.tables import read_documents, read_table, write_and_read
 
 
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -178,7 +177,7 @@ def upsert_creature_raw(spark: SparkSession, root: str, out_dir: str | None = No
     so readers see either the old or the new table; rerunning with the same
     input produces the same rows.
     """
-    current = read_table(spark, root, "creature_raw")
+    current = read_documents(spark, root, "creature_raw")
     landed = landed_rows(log_lines(spark, root), ["creature"])
     incoming = _incoming_with_tiebreak(landed)
     merged = upsert_latest(current, incoming.select(*current.columns, "__tiebreak"), tiebreak="__tiebreak")

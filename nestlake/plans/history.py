@@ -7,14 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from nestlake.operators.versions import change_log, duplicate_report, latest_rows, rows_as_of, validity_intervals
-from nestlake.sources.tables import read_table
+from nestlake.sources.tables import read_documents
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
 def current_creatures(spark: SparkSession, root: str) -> DataFrame:
     """Current creature documents: each id's rows from its latest load."""
-    return latest_rows(read_table(spark, root, "creature_raw"))
+    return latest_rows(read_documents(spark, root, "creature_raw"))
 
 
 def entity_latest_version(spark: SparkSession, root: str) -> DataFrame:
@@ -24,19 +24,19 @@ def entity_latest_version(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_snapshot_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The creature table as it stood at ``as_of`` (time travel over load stamps)."""
-    return rows_as_of(read_table(spark, root, "creature_raw"), as_of)
+    return rows_as_of(read_documents(spark, root, "creature_raw"), as_of)
 
 
 def duplicate_document_report(spark: SparkSession, root: str) -> DataFrame:
     """Re-landing per creature id: rows, exact repeats, versions and loads."""
-    return duplicate_report(read_table(spark, root, "creature_raw"))
+    return duplicate_report(read_documents(spark, root, "creature_raw"))
 
 
 def entity_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Which top-level fields changed at each load of each creature id."""
-    return change_log(read_table(spark, root, "creature_raw"))
+    return change_log(read_documents(spark, root, "creature_raw"))
 
 
 def entity_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals between content changes of each creature id."""
-    return validity_intervals(read_table(spark, root, "creature_raw"))
+    return validity_intervals(read_documents(spark, root, "creature_raw"))

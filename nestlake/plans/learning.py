@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from nestlake.operators.sketches import hash_uniform
 from nestlake.plans.catalogue import primary_types
 from nestlake.plans.history import current_creatures
+from nestlake.session import shared_dir
 
 # The six statistics every creature document carries.
 STAT_NAMES = ("hp", "attack", "defense", "focus", "resolve", "speed")
@@ -42,7 +43,12 @@ def creature_features(current: DataFrame) -> DataFrame:
     )
     ptype = primary_types(current).groupBy("id").agg(F.min("primary_type").alias("primary_type"))
     rows = base.join(wide, "id", "left").join(ptype, "id", "left")
-    return rows.select("id", "primary_type", "base_experience", *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    out = rows.select("id", "primary_type", "base_experience", *[F.col(c).cast("double").alias(c) for c in FEATURES])
+    # Estimators pass over their input several times (indexing, imputing,
+    # scaling, iterations); the compact feature table is checkpointed once so
+    # the document joins upstream run once.
+    shared_dir(current.sparkSession)
+    return out.checkpoint(eager=True)
 
 
 def _imputer(cols: list[str]) -> Imputer:

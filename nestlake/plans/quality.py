@@ -7,6 +7,8 @@ at any nesting depth in one narrow pass.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from nestlake.functions.links import url_id, url_kind
 from nestlake.operators.linkscan import link_occurrences
 from nestlake.plans.staging import staging_frame
 from nestlake.session import fresh_dir
-from nestlake.sources.tables import read_table, write_table
+from nestlake.sources.tables import read_documents, read_table, write_table
 
 RAW_TABLE_NAMES = ("creature_raw", "chain_raw", "type_raw", "trigger_raw")
 
@@ -57,7 +59,7 @@ def entity_validation_report(spark: SparkSession, root: str, out_dir: str | None
     Writes the report and, separately, the rows that break no rule, unchanged,
     so the load can continue with clean rows only.
     """
-    raw = read_table(spark, root, "creature_raw")
+    raw = read_documents(spark, root, "creature_raw")
     checked = with_violations(raw)
     out_dir = out_dir or fresh_dir(spark, "validation")
     write_table(checked.where(F.size("violations") == 0).select(*raw.columns), f"{out_dir}/creature_clean.parquet")
@@ -65,10 +67,17 @@ def entity_validation_report(spark: SparkSession, root: str, out_dir: str | None
     return spark.read.parquet(f"{out_dir}/creature_violations.parquet")
 
 
-def all_links(spark: SparkSession, root: str) -> DataFrame:
-    """Every link occurrence of the four raw tables with ``source_table``."""
+def all_links(spark: SparkSession, root: str, wanted: dict | None = None) -> DataFrame:
+    """Every link occurrence of the four raw tables with ``source_table``.
+
+    ``wanted`` maps a table to a path predicate; tables not in it are skipped.
+    """
+    tables = RAW_TABLE_NAMES if wanted is None else [t for t in RAW_TABLE_NAMES if t in wanted]
     frames = [
-        link_occurrences(read_table(spark, root, t)).withColumn("source_table", F.lit(t)) for t in RAW_TABLE_NAMES
+        link_occurrences(read_documents(spark, root, t), wanted=None if wanted is None else wanted[t]).withColumn(
+            "source_table", F.lit(t)
+        )
+        for t in tables
     ]
     out = frames[0]
     for f in frames[1:]:
@@ -99,7 +108,12 @@ def _refs(links: DataFrame, check: str, table: str, path_like: str) -> DataFrame
 
 def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """References between raw documents that point at nothing."""
-    links = all_links(spark, root)
+    def matching(pattern: str):
+        return lambda path: re.search(pattern, path) is not None
+
+    creature_refs = r"^(species|types\[\]\.type|past_types\[\]\.types\[\]\.type)$"
+    chain_refs = r"((^|\.)species|evolution_details\[\]\.trigger)$"
+    links = all_links(spark, root, {"creature_raw": matching(creature_refs), "chain_raw": matching(chain_refs)})
     ids = {t: read_table(spark, root, t).select(F.col("id").alias("ref_id")).distinct() for t in RAW_TABLE_NAMES}
     checks = [
         (_refs(links, "chain_species", "chain_raw", r"(^|\.)species$"), ids["creature_raw"]),
@@ -126,5 +140,5 @@ def repeated_key_audit(
     """Link (id, name) pairs occurring on more than one row of a staging bridge table."""
     from nestlake.plans.staging import STAGING_SPECS
 
-    rows = staging_frame(read_table(spark, root, STAGING_SPECS[table].source), table)
+    rows = staging_frame(read_documents(spark, root, STAGING_SPECS[table].source), table)
     return repeated_keys(rows, id_col, name_col)

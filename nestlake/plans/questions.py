@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nestlake.functions.scalars import scale_round
 from nestlake.operators.ranking import asc, desc, top_k
 from nestlake.plans.staging import staging_frame
-from nestlake.sources.tables import read_table
+from nestlake.sources.tables import read_documents, read_table
 
 
 class StagingInputs:
@@ -31,7 +31,8 @@ class StagingInputs:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._raw:
-            self._raw[name] = read_table(self.spark, self.root, name)
+            reader = read_documents if name == "creature_raw" else read_table
+            self._raw[name] = reader(self.spark, self.root, name)
         return self._raw[name]
 
     def stg(self, name: str) -> DataFrame:

@@ -20,7 +20,7 @@ from nestlake.plans.staging import STAGING_SPECS, staging_frame
 from nestlake.schemas import RAW_TABLES
 from nestlake.session import fresh_dir, shared_dir
 from nestlake.sources.ingest import raw_rows
-from nestlake.sources.tables import read_table, table_path, write_table
+from nestlake.sources.tables import read_documents, read_table, table_path, write_table
 
 
 def compact_table(spark: SparkSession, path: str, max_files: int) -> DataFrame:
@@ -39,7 +39,7 @@ def compact_staging_table(spark: SparkSession, root: str, max_files: int = 10, o
     """Build the moves staging table with adaptive file sizing, then compact it to at most ``max_files`` files."""
     out_dir = out_dir or fresh_dir(spark, "compact")
     path = f"{out_dir}/stg_moves"
-    write_table(staging_frame(read_table(spark, root, "creature_raw"), "stg_moves"), path)
+    write_table(staging_frame(read_documents(spark, root, "creature_raw"), "stg_moves"), path)
     return compact_table(spark, path, max_files)
 
 

@@ -23,7 +23,7 @@ from nestlake.functions.links import link_columns, url_id
 from nestlake.operators.nested import flatten_tree, normalize
 from nestlake.schemas import CHAIN_MAX_DEPTH, EVOLUTION_DETAIL, LINK
 from nestlake.session import fresh_dir
-from nestlake.sources.tables import read_table, write_and_read
+from nestlake.sources.tables import read_documents, read_table, write_and_read
 
 # ---------------------------------------------------------------------------
 # creature documents
@@ -253,7 +253,8 @@ def staging_frame(raw: DataFrame, name: str, run_ts: dt.datetime | None = None)
 def staging_from_lake(spark: SparkSession, root: str, name: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Staging rows computed in-plan from the raw table in ``root``."""
     spec = STAGING_SPECS[name]
-    return staging_frame(read_table(spark, root, spec.source), name, run_ts)
+    reader = read_documents if spec.source == "creature_raw" else read_table
+    return staging_frame(reader(spark, root, spec.source), name, run_ts)
 
 
 def build_staging_table(

@@ -18,6 +18,22 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def read_documents(spark: SparkSession, root: str, name: str, per_core: int = 2) -> DataFrame:
+    """Scan a table of nested documents, spread over the cluster's cores.
+
+    One document row unnests into hundreds of rows, so the work per input row
+    is large.  A scan with fewer splits than cores (a small table written as
+    a few row groups) is rebalanced round-robin right after the scan; column
+    pruning and filters still reach the scan.  A large table already has
+    more splits than cores and is left as it is.
+    """
+    df = read_table(spark, root, name)
+    target = spark.sparkContext.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
+
+
 def read_json_lines(spark: SparkSession, path: str, schema=None, mode: str = "PERMISSIVE") -> DataFrame:
     """Scan JSON Lines.  With a schema there is no inference pass over the input."""
     reader = spark.read.option("mode", mode)

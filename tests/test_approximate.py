@@ -4,7 +4,6 @@ import math
 from collections import Counter
 from itertools import combinations
 
-import pytest
 
 from nestlake.operators.sketches import heavy_hitters, jaccard_pairs, stratified_sample
 from nestlake.plans import approximate, catalogue, fetches
