@@ -28,6 +28,23 @@ def latest_rows(df: DataFrame, key: str = "id", order: str = "dtinsert") -> Data
     return df.join(latest, [key, order], "left_semi").distinct().select(*df.columns)
 
 
+def latest_projection(df: DataFrame, columns: list[str], key: str = "id", order: str = "dtinsert") -> DataFrame:
+    """``columns`` of each key's rows from its latest load, without collapsing repeats.
+
+    For jobs that count distinct keys or build per-key sets, exact repeats do
+    not change the answer, so the whole-row deduplication of
+    :func:`latest_rows` (which must read and shuffle every column) is skipped
+    and the scan is pruned to ``columns``.
+    """
+    latest = df.groupBy(key).agg(F.max(order).alias(order))
+    return df.join(latest, [key, order], "left_semi").select(*columns)
+
+
+def row_fingerprint(df: DataFrame) -> F.Column:
+    """SHA-256 of a row's JSON with nulls written out: equal exactly when the rows are equal."""
+    return F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+
+
 def rows_as_of(df: DataFrame, as_of: dt.datetime, key: str = "id", order: str = "dtinsert") -> DataFrame:
     """The table as it stood at ``as_of``: latest rows among those stamped no later."""
     return latest_rows(df.where(F.col(order) <= F.lit(as_of)), key, order)

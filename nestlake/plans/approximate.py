@@ -29,11 +29,11 @@ def approx_top_moves(spark: SparkSession, root: str, min_share: float = 0.01, ma
 
 def moveset_near_duplicates(spark: SparkSession, root: str, threshold: float = 0.9, min_moves: int = 5) -> DataFrame:
     """Pairs of current creatures with nearly identical move sets (Jaccard >= 0.9, exact)."""
-    sets = move_sets(current_creatures(spark, root))
+    sets = move_sets(current_creatures(spark, root, ["id", "moves"]))
     return jaccard_pairs(sets, "id", "items", threshold, min_size=min_moves)
 
 
 def sample_by_type(spark: SparkSession, root: str, fraction: float = 0.1, seed: int = 7) -> DataFrame:
     """A stratified random sample of current creatures: ``fraction`` of each first-slot type."""
-    units = primary_types(current_creatures(spark, root)).select("id", "primary_type").distinct()
+    units = primary_types(current_creatures(spark, root, ["id", "name", "types", "stats"])).select("id", "primary_type").distinct()
     return stratified_sample(units, "primary_type", fraction, seed)

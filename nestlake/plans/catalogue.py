@@ -20,7 +20,8 @@ from nestlake.operators.grouping import dense_rank_desc, percent_rank_asc, top_k
 from nestlake.operators.pairs import cooccurrence_counts
 from nestlake.operators.ranking import asc, desc, top_k
 from nestlake.plans.history import current_creatures
-from nestlake.sources.tables import read_table
+from nestlake.operators.versions import latest_projection, row_fingerprint
+from nestlake.sources.tables import read_documents, read_table
 
 # Learn-method names that get their own column in the method pivot, with the
 # column each one fills.
@@ -44,7 +45,7 @@ def learnings(current: DataFrame) -> DataFrame:
 
 def type_population(spark: SparkSession, root: str) -> DataFrame:
     """Count current creatures per (type, slot), flagging types the type table knows."""
-    current = current_creatures(spark, root)
+    current = current_creatures(spark, root, ["id", "types"])
     t = current.select("id", F.explode("types").alias("t"))
     rows = t.select(
         "id", url_id(F.col("t.type.url")).alias("type_id"), F.col("t.type.name").alias("type_name"),
@@ -59,7 +60,7 @@ def type_population(spark: SparkSession, root: str) -> DataFrame:
 
 def move_popularity(spark: SparkSession, root: str) -> DataFrame:
     """How many current creatures learn each move by each learn method."""
-    learned = learnings(current_creatures(spark, root)).where(F.col("move_id").isNotNull())
+    learned = learnings(current_creatures(spark, root, ["id", "moves"])).where(F.col("move_id").isNotNull())
     return learned.groupBy("move_id", "move_name", "method_name").agg(
         F.countDistinct("id").alias("n_creatures"), F.countDistinct("version_group_id").alias("n_version_groups")
     )
@@ -67,7 +68,7 @@ def move_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def moves_by_method_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Per move, distinct current creatures learning it by each method, methods as columns."""
-    learned = learnings(current_creatures(spark, root)).where(F.col("move_id").isNotNull())
+    learned = learnings(current_creatures(spark, root, ["id", "moves"])).where(F.col("move_id").isNotNull())
     method_col = F.coalesce(
         F.create_map(*[x for k, v in PIVOT_METHODS.items() for x in (F.lit(k), F.lit(v))])[F.col("method_name")],
         F.lit("other"),
@@ -82,7 +83,7 @@ def moves_by_method_pivot(spark: SparkSession, root: str) -> DataFrame:
 
 def exclusive_moves(spark: SparkSession, root: str) -> DataFrame:
     """Moves that exactly one current creature can learn."""
-    current = current_creatures(spark, root)
+    current = current_creatures(spark, root, ["id", "moves"])
     moves = current.select("id", F.explode("moves.move").alias("mv")).where(F.col("mv").isNotNull()).select(
         "id", url_id(F.col("mv.url")).alias("move_id"), F.col("mv.name").alias("move_name")
     ).where(F.col("move_id").isNotNull())
@@ -102,7 +103,7 @@ def move_sets(current: DataFrame) -> DataFrame:
 
 def move_cooccurrence_top(spark: SparkSession, root: str, k: int = 100) -> DataFrame:
     """The k move pairs most often learnable together by one current creature."""
-    pairs = cooccurrence_counts(move_sets(current_creatures(spark, root)))
+    pairs = cooccurrence_counts(move_sets(current_creatures(spark, root, ["id", "moves"])))
     pairs = pairs.where(F.col("n") >= 2).select(
         F.col("item_a").alias("move_a"), F.col("item_b").alias("move_b"), F.col("n").alias("n_creatures")
     )
@@ -125,14 +126,14 @@ def primary_types(current: DataFrame) -> DataFrame:
 
 def stat_totals_ranked(spark: SparkSession, root: str) -> DataFrame:
     """Rank current creatures by base-stat total within their first-slot type."""
-    rows = primary_types(current_creatures(spark, root)).distinct()
+    rows = primary_types(current_creatures(spark, root, ["id", "name", "types", "stats"])).distinct()
     ranked = dense_rank_desc(rows, ["primary_type"], "total", out="type_rank")
     return ranked.select("id", "name", "primary_type", "total", F.col("type_rank").cast("int"))
 
 
 def tallest_per_type(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k tallest current creatures of each type."""
-    current = current_creatures(spark, root).where(F.col("height").isNotNull())
+    current = current_creatures(spark, root, ["id", "name", "height", "types"]).where(F.col("height").isNotNull())
     pairs = current.select("id", "name", "height", F.explode("types.type.name").alias("type_name")).where(
         F.col("type_name").isNotNull()
     ).distinct()
@@ -144,7 +145,7 @@ def tallest_per_type(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
 def type_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     """Count current creatures per combination of two types held together."""
-    current = current_creatures(spark, root)
+    current = current_creatures(spark, root, ["id", "types"])
     names = current.select("id", F.explode("types.type.name").alias("t")).where(F.col("t").isNotNull())
     baskets = names.groupBy("id").agg(F.array_sort(F.collect_set("t")).alias("items"))
     return cooccurrence_counts(baskets).select(
@@ -160,7 +161,7 @@ def _name_set(arr) -> F.Column:
 
 def past_type_changes(spark: SparkSession, root: str) -> DataFrame:
     """Current creatures whose types in an earlier generation differ from their current types."""
-    current = current_creatures(spark, root)
+    current = current_creatures(spark, root, ["id", "types", "past_types"])
     p = current.select("id", _name_set(F.col("types")).alias("now_types"), F.explode("past_types").alias("p")).where(
         F.col("p.generation.name").isNotNull()
     )
@@ -177,7 +178,7 @@ def past_type_changes(spark: SparkSession, root: str) -> DataFrame:
 
 def version_presence(spark: SparkSession, root: str) -> DataFrame:
     """Current creatures appearing in each game version, and how many are default forms."""
-    current = current_creatures(spark, root)
+    current = current_creatures(spark, root, ["id", "is_default", "game_indices"])
     v = current.select("id", "is_default", F.explode("game_indices.version").alias("v")).where(F.col("v").isNotNull())
     per_id = v.select(
         url_id(F.col("v.url")).alias("version_id"), F.col("v.name").alias("version_name"), "id", "is_default"
@@ -188,8 +189,16 @@ def version_presence(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ability_popularity(spark: SparkSession, root: str) -> DataFrame:
-    """Current creatures per ability and per held item."""
-    current = current_creatures(spark, root)
+    """Current creatures per ability and per held item.
+
+    ``n_rows`` counts occurrences over distinct current rows, so rows are told
+    apart by a fingerprint of the whole row; only the fingerprint and the two
+    arrays are shuffled, not whole documents.
+    """
+    raw = read_documents(spark, root, "creature_raw")
+    current = latest_projection(raw, raw.columns).select(
+        "id", "abilities", "held_items", row_fingerprint(raw).alias("fp")
+    ).dropDuplicates(["fp"])
     abilities = current.select("id", F.lit("ability").alias("what"), F.explode("abilities.ability").alias("l"))
     items = current.select("id", F.lit("item").alias("what"), F.explode("held_items.item").alias("l"))
     links = abilities.unionByName(items).where(F.col("l").isNotNull())
@@ -209,13 +218,13 @@ def stat_values(current: DataFrame) -> DataFrame:
 
 def stat_percentile_rank(spark: SparkSession, root: str) -> DataFrame:
     """Place every current creature's statistics within the distribution of that statistic."""
-    values = stat_values(current_creatures(spark, root))
+    values = stat_values(current_creatures(spark, root, ["id", "stats"]))
     return percent_rank_asc(values, ["stat_name"], "base_stat", out="pct").select("id", "stat_name", "base_stat", "pct")
 
 
 def approx_stat_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate quartiles of each statistic over current creatures (rank error <= 1/accuracy)."""
-    values = stat_values(current_creatures(spark, root))
+    values = stat_values(current_creatures(spark, root, ["id", "stats"]))
     agg = values.groupBy("stat_name").agg(
         F.count(F.lit(1)).alias("n"), F.percentile_approx("base_stat", [0.25, 0.5, 0.75], accuracy).alias("q")
     )

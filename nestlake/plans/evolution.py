@@ -112,7 +112,7 @@ def stat_gain_all_depths(spark: SparkSession, root: str) -> DataFrame:
     edges = edge_rows(read_table(spark, root, "chain_raw")).where(
         F.col("parent_species_id").isNotNull() & F.col("child_species_id").isNotNull()
     ).groupBy("parent_species_id", "child_species_id").agg(F.min("child_depth").alias("child_depth"))
-    current = current_creatures(spark, root)
+    current = current_creatures(spark, root, ["id", "stats"])
     s = current.select("id", F.explode("stats").alias("s")).select(
         "id", F.col("s.stat.name").alias("stat_name"), F.col("s.base_stat").alias("v")
     ).where(F.col("stat_name").isNotNull() & F.col("v").isNotNull())

@@ -6,15 +6,30 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nestlake.operators.versions import change_log, duplicate_report, latest_rows, rows_as_of, validity_intervals
+from nestlake.operators.versions import (
+    change_log,
+    duplicate_report,
+    latest_projection,
+    latest_rows,
+    rows_as_of,
+    validity_intervals,
+)
 from nestlake.sources.tables import read_documents
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
-def current_creatures(spark: SparkSession, root: str) -> DataFrame:
-    """Current creature documents: each id's rows from its latest load."""
-    return latest_rows(read_documents(spark, root, "creature_raw"))
+def current_creatures(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Current creature documents: each id's rows from its latest load.
+
+    With ``columns``, only those columns are read and exact repeats are not
+    collapsed (for jobs counting distinct ids or building per-id sets);
+    without, whole rows are returned, deduplicated.
+    """
+    raw = read_documents(spark, root, "creature_raw")
+    if columns is None:
+        return latest_rows(raw)
+    return latest_projection(raw, columns)
 
 
 def entity_latest_version(spark: SparkSession, root: str) -> DataFrame:

@@ -26,6 +26,7 @@ from nestlake.session import shared_dir
 # The six statistics every creature document carries.
 STAT_NAMES = ("hp", "attack", "defense", "focus", "resolve", "speed")
 FEATURES = [*STAT_NAMES, "height", "weight"]
+CREATURE_COLUMNS = ["id", "name", "height", "weight", "base_experience", "types", "stats"]
 
 
 def creature_features(current: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def type_from_stats_classifier(spark: SparkSession, root: str, holdout: float =
     Output: ``id, primary_type, predicted_type, probability, split``; the
     ``test`` rows were held out of training and measure accuracy.
     """
-    return classify_types(creature_features(current_creatures(spark, root)), holdout, seed)
+    return classify_types(creature_features(current_creatures(spark, root, CREATURE_COLUMNS)), holdout, seed)
 
 
 def classify_types(features: DataFrame, holdout: float = 0.2, seed: int = 11) -> DataFrame:
@@ -104,7 +105,7 @@ def base_experience_regression(spark: SparkSession, root: str, holdout: float =
     Output: ``id, base_experience, predicted, filled, split``; ``filled`` is the
     known value, or the prediction where the document has none.
     """
-    return regress_base_experience(creature_features(current_creatures(spark, root)), holdout, seed)
+    return regress_base_experience(creature_features(current_creatures(spark, root, CREATURE_COLUMNS)), holdout, seed)
 
 
 def regress_base_experience(features: DataFrame, holdout: float = 0.2, seed: int = 13) -> DataFrame:
@@ -127,7 +128,7 @@ def stat_clusters(spark: SparkSession, root: str, k: int = 6, seed: int = 17) ->
     Output: ``id, cluster, distance`` (Euclidean distance to the cluster centre
     in standardised units).
     """
-    return cluster_stats(creature_features(current_creatures(spark, root)), k, seed)
+    return cluster_stats(creature_features(current_creatures(spark, root, CREATURE_COLUMNS)), k, seed)
 
 
 def cluster_stats(data: DataFrame, k: int = 6, seed: int = 17) -> DataFrame:

@@ -83,7 +83,7 @@ def advantage_matchups(spark: SparkSession, root: str) -> DataFrame:
     both subsets of the bounded type catalogue; distinct sets are matched on
     a shared type, and the number of creatures per own-type set is summed.
     """
-    current = current_creatures(spark, root)
+    current = current_creatures(spark, root, ["id", "types"])
     edges = damage_edges(read_table(spark, root, "type_raw"))
     own = current.select("id", F.explode("types.type.url").alias("u")).select("id", url_id("u").alias("t")).where(
         F.col("t").isNotNull()

@@ -4,15 +4,11 @@ import math
 from collections import Counter
 from itertools import combinations
 
-
 from nestlake.operators.sketches import heavy_hitters, jaccard_pairs, stratified_sample
 from nestlake.plans import approximate, catalogue, fetches
 from nestlake.plans.sql import load_sql
 from tests.compare import duckdb_rows
 
-CURRENT = load_sql("entity_latest_version").split("\nSELECT * FROM current")[0]
-
-
 def test_distinct_learners_within_five_percent(spark, lake):
     got = {r[0]: r[1] for r in approximate.approx_distinct_learners(spark, lake).collect()}
     _, exact = duckdb_rows(
