@@ -12,9 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The second-to-last path segment, when it is an integer: one regular
-# expression per URL (no intermediate array of segments).
-_ID_SEGMENT = r"(?:^|/)(-?[0-9]+)/[^/]*$"
+# The second-to-last path segment, when it is an integer: one anchored regular
+# expression per URL (no intermediate array of segments, no scan from every
+# start position).
+_ID_SEGMENT = r"^(?:.*/)?(-?[0-9]+)/[^/]*$"
 
 
 def _segment(url: Column | str, index: int) -> Column:

@@ -54,9 +54,12 @@ def dense_rank_desc(df: DataFrame, group: Sequence[str], value: str, out: str =
 
 
 def percent_rank_asc(df: DataFrame, group: Sequence[str], value: str, out: str = "pct") -> DataFrame:
-    """``(rows of the group strictly below this value) / (group rows - 1)``, 0 for a single row."""
+    """``(rows of the group strictly below this value) / (group rows - 1)``, 0 for a single row.
+
+    Null values are not ranked (their ``out`` is null) and do not count.
+    """
     group = list(group)
-    hist = df.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
+    hist = df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count(F.lit(1)).alias("__c"))
     w = Window.partitionBy(*group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     total = Window.partitionBy(*group)
     hist = hist.select(
@@ -66,5 +69,8 @@ def percent_rank_asc(df: DataFrame, group: Sequence[str], value: str, out: str =
         F.sum("__c").over(total).alias("__n"),
     )
     pct = F.when(F.col("__n") <= 1, F.lit(0.0)).otherwise(F.col("__below") / (F.col("__n") - 1))
-    hist = hist.select(*group, value, pct.alias(out))
-    return df.join(hist, [*group, value], "left")
+    hist = hist.select(*[F.col(c).alias(f"__h_{c}") for c in group], F.col(value).alias("__h_v"), pct.alias(out))
+    cond = F.col(value).eqNullSafe(F.col("__h_v"))
+    for c in group:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__h_{c}"))
+    return df.join(hist, cond, "left").select(*df.columns, out)

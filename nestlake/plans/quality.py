@@ -86,24 +86,36 @@ def all_links(spark: SparkSession, root: str, wanted: dict | None = None) -> Dat
 
 
 def malformed_link_urls(spark: SparkSession, root: str) -> DataFrame:
-    """Links whose URL yields no id, by table, field path and URL."""
-    links = all_links(spark, root).where(url_id("url").isNull())
-    return links.groupBy("source_table", "path", "url").agg(F.count(F.lit(1)).alias("n"))
+    """Links whose URL yields no id, by table, field path and URL.
+
+    Occurrences are counted per distinct ``(table, path, url)`` first (a
+    combinable count), so each distinct URL is parsed once.
+    """
+    per_url = all_links(spark, root).groupBy("source_table", "path", "url").agg(F.count(F.lit(1)).alias("n"))
+    return per_url.where(url_id("url").isNull())
 
 
 def link_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    """Link targets that appear under more than one name across all raw documents."""
-    links = all_links(spark, root).select(url_kind("url").alias("kind"), url_id("url").alias("link_id"), "name")
+    """Link targets that appear under more than one name across all raw documents.
+
+    Occurrences are first counted per distinct ``(url, name)``; URLs are then
+    parsed once each and the small result is grouped by target.
+    """
+    per_url = all_links(spark, root).groupBy("url", "name").agg(F.count(F.lit(1)).alias("c"))
+    links = per_url.select(url_kind("url").alias("kind"), url_id("url").alias("link_id"), "name", "c")
     per = links.where(F.col("link_id").isNotNull()).groupBy("kind", "link_id").agg(
-        F.array_sort(F.collect_set("name")).alias("names"), F.count(F.lit(1)).alias("n")
+        F.array_sort(F.collect_set("name")).alias("names"), F.sum("c").cast("bigint").alias("n")
     )
     return per.where(F.size("names") > 1)
 
 
 def _refs(links: DataFrame, check: str, table: str, path_like: str) -> DataFrame:
-    return links.where((F.col("source_table") == table) & F.col("path").rlike(path_like)).select(
-        F.lit(check).alias("check"), url_id("url").alias("ref_id")
-    ).where(F.col("ref_id").isNotNull())
+    per_url = links.where((F.col("source_table") == table) & F.col("path").rlike(path_like)).groupBy("url").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    return per_url.select(F.lit(check).alias("check"), url_id("url").alias("ref_id"), "c").where(
+        F.col("ref_id").isNotNull()
+    )
 
 
 def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
@@ -125,7 +137,7 @@ def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     out = dangling[0]
     for d in dangling[1:]:
         out = out.unionByName(d)
-    return out.groupBy("check", "ref_id").agg(F.count(F.lit(1)).alias("n"))
+    return out.groupBy("check", "ref_id").agg(F.sum("c").cast("bigint").alias("n"))
 
 
 def repeated_keys(rows: DataFrame, id_col: str, name_col: str) -> DataFrame:
