@@ -17,16 +17,23 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.scalars import scale_round
 from nestlake.operators.ranking import asc, desc, top_k
-from nestlake.plans.staging import staging_frame
+from nestlake.plans.staging import STAGING_SPECS, staging_frame
 from nestlake.sources.tables import read_documents, read_table
 
 
 class StagingInputs:
-    """Lazily built staging frames over the raw tables of one lake folder."""
+    """Staging frames for the questions.
 
-    def __init__(self, spark: SparkSession, root: str):
+    By default they are built in-plan from the raw tables of ``root``.  With
+    ``staging_dir`` (e.g. the ``staging/`` folder written by a lake refresh)
+    the written staging tables are read instead, and no document is unnested
+    again.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, staging_dir: str | None = None):
         self.spark = spark
         self.root = root
+        self.staging_dir = staging_dir
         self._raw: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
@@ -36,8 +43,8 @@ class StagingInputs:
         return self._raw[name]
 
     def stg(self, name: str) -> DataFrame:
-        from nestlake.plans.staging import STAGING_SPECS
-
+        if self.staging_dir:
+            return self.spark.read.parquet(f"{self.staging_dir.rstrip('/')}/{name}").drop("dtinsert")
         return staging_frame(self.raw(STAGING_SPECS[name].source), name).drop("dtinsert")
 
 
@@ -59,14 +66,14 @@ def tallest(entity: DataFrame, k: int = 10, exclude_pattern: str | None = "%-%")
     return top_k(rows, k, [desc("height_m"), asc("name")])
 
 
-def q1_tallest(spark: SparkSession, root: str) -> DataFrame:
+def q1_tallest(spark: SparkSession, root: str, staging_dir: str | None = None) -> DataFrame:
     """The ten tallest creatures whose name has no hyphen, in metres."""
-    return tallest(StagingInputs(spark, root).stg("stg_entity"))
+    return tallest(StagingInputs(spark, root, staging_dir).stg("stg_entity"))
 
 
-def q1_tallest_all(spark: SparkSession, root: str) -> DataFrame:
+def q1_tallest_all(spark: SparkSession, root: str, staging_dir: str | None = None) -> DataFrame:
     """The ten tallest creatures of any name, in metres."""
-    return tallest(StagingInputs(spark, root).stg("stg_entity"), exclude_pattern=None)
+    return tallest(StagingInputs(spark, root, staging_dir).stg("stg_entity"), exclude_pattern=None)
 
 
 # ---------------------------------------------------------------------------
@@ -84,9 +91,9 @@ def multi_path_count(level2: DataFrame, level3: DataFrame, entity: DataFrame) ->
     return joined.agg(F.count(F.lit(1)).alias("n_species"))
 
 
-def q2_multi_path_count(spark: SparkSession, root: str) -> DataFrame:
+def q2_multi_path_count(spark: SparkSession, root: str, staging_dir: str | None = None) -> DataFrame:
     """Count creatures reachable at depth 2 or 3 by more than one condition set."""
-    s = StagingInputs(spark, root)
+    s = StagingInputs(spark, root, staging_dir)
     return multi_path_count(s.stg("stg_chain_level2"), s.stg("stg_chain_level3"), s.stg("stg_entity"))
 
 
@@ -100,9 +107,11 @@ def top_roots_by_type(roots: DataFrame, types: DataFrame, type_name: str = "fros
     return top_k(rows, k, [desc("base_experience"), asc("name")])
 
 
-def q3_top_roots_by_type(spark: SparkSession, root: str, type_name: str = "frost", k: int = 5) -> DataFrame:
+def q3_top_roots_by_type(
+    spark: SparkSession, root: str, type_name: str = "frost", k: int = 5, staging_dir: str | None = None
+) -> DataFrame:
     """The chain roots of one type with the highest base experience."""
-    s = StagingInputs(spark, root)
+    s = StagingInputs(spark, root, staging_dir)
     roots = chain_roots(s.stg("stg_entity"), s.stg("stg_chain_level1"))
     return top_roots_by_type(roots, s.stg("stg_types"), type_name, k)
 
@@ -121,9 +130,11 @@ def move_frequency(roots: DataFrame, moves: DataFrame, method: str = "level-up")
     return counts.orderBy(desc("n"), asc("move_name"), asc("version_group_name"))
 
 
-def q4_move_frequency(spark: SparkSession, root: str, method: str = "level-up") -> DataFrame:
+def q4_move_frequency(
+    spark: SparkSession, root: str, method: str = "level-up", staging_dir: str | None = None
+) -> DataFrame:
     """How often each move is learned by a method among chain roots, per version group."""
-    s = StagingInputs(spark, root)
+    s = StagingInputs(spark, root, staging_dir)
     roots = chain_roots(s.stg("stg_entity"), s.stg("stg_chain_level1"))
     return move_frequency(roots, s.stg("stg_moves"), method)
 
@@ -162,17 +173,21 @@ def top_learners(
 
 
 def q4_top_learners(
-    spark: SparkSession, root: str, move: str = "pounce", version_group: str = "aurora-dusk"
+    spark: SparkSession,
+    root: str,
+    move: str = "pounce",
+    version_group: str = "aurora-dusk",
+    staging_dir: str | None = None,
 ) -> DataFrame:
     """The five roots with the highest attack that learn a move by level-up in a version group."""
-    s = StagingInputs(spark, root)
+    s = StagingInputs(spark, root, staging_dir)
     roots = chain_roots(s.stg("stg_entity"), s.stg("stg_chain_level1"))
     return top_learners(roots, s.stg("stg_moves"), s.stg("stg_stats"), (move, version_group))
 
 
-def q4_top_learners_auto(spark: SparkSession, root: str) -> DataFrame:
+def q4_top_learners_auto(spark: SparkSession, root: str, staging_dir: str | None = None) -> DataFrame:
     """As q4_top_learners, for the most frequent (move, version group) among roots."""
-    s = StagingInputs(spark, root)
+    s = StagingInputs(spark, root, staging_dir)
     roots = chain_roots(s.stg("stg_entity"), s.stg("stg_chain_level1"))
     moves = s.stg("stg_moves")
     first = move_frequency(roots, moves).limit(1).select("move_name", "version_group_name")
@@ -211,15 +226,15 @@ def largest_gains(
     return top_k(rows, k, [desc("gain"), asc("parent_name"), asc("child_name"), asc("stat_name")])
 
 
-def q5_largest_gains(spark: SparkSession, root: str) -> DataFrame:
+def q5_largest_gains(spark: SparkSession, root: str, staging_dir: str | None = None) -> DataFrame:
     """The seven largest statistic gains from a chain root to a direct child."""
-    s = StagingInputs(spark, root)
+    s = StagingInputs(spark, root, staging_dir)
     return largest_gains(s.stg("stg_entity"), s.stg("stg_chain_level1"), s.stg("stg_chain_level2"), s.stg("stg_stats"))
 
 
-def q5_largest_gains_distinct(spark: SparkSession, root: str) -> DataFrame:
+def q5_largest_gains_distinct(spark: SparkSession, root: str, staging_dir: str | None = None) -> DataFrame:
     """As q5_largest_gains, each (parent, child, statistic, gain) once."""
-    s = StagingInputs(spark, root)
+    s = StagingInputs(spark, root, staging_dir)
     return largest_gains(
         s.stg("stg_entity"), s.stg("stg_chain_level1"), s.stg("stg_chain_level2"), s.stg("stg_stats"),
         distinct_rows=True,
@@ -244,15 +259,15 @@ def type_advantage(
     return top_k(scored, k, [desc("score"), asc("name")])
 
 
-def q6_type_advantage(spark: SparkSession, root: str) -> DataFrame:
+def q6_type_advantage(spark: SparkSession, root: str, staging_dir: str | None = None) -> DataFrame:
     """The ten roots whose types deal double damage to the most creatures, per own-type edge."""
-    s = StagingInputs(spark, root)
+    s = StagingInputs(spark, root, staging_dir)
     roots = chain_roots(s.stg("stg_entity"), s.stg("stg_chain_level1"))
     return type_advantage(roots, s.stg("stg_types"), s.stg("stg_damage_to"))
 
 
-def q6_type_advantage_distinct(spark: SparkSession, root: str) -> DataFrame:
+def q6_type_advantage_distinct(spark: SparkSession, root: str, staging_dir: str | None = None) -> DataFrame:
     """As q6_type_advantage, each target type once per root."""
-    s = StagingInputs(spark, root)
+    s = StagingInputs(spark, root, staging_dir)
     roots = chain_roots(s.stg("stg_entity"), s.stg("stg_chain_level1"))
     return type_advantage(roots, s.stg("stg_types"), s.stg("stg_damage_to"), distinct_targets=True)

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each ``<name>.sql`` file computes the rows of the job of the same name from the
 raw tables, registered as views under their table names.  Tests compare the

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -173,7 +174,7 @@ def close_windows(spark: SparkSession, what: str, run: WindowedRun, lateness: st
 def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except Exception:  # the stream emitted nothing yet
+    except AnalysisException:  # the stream has not emitted any window yet
         return spark.createDataFrame([], StructType([StructField("window_start", StringType())]))
 
 
@@ -227,7 +228,7 @@ def upsert_by_id(batch: DataFrame, table_dir: str, buckets: int = STATE_BUCKETS)
     try:
         existing = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
         both = existing.unionByName(incoming)
-    except Exception:  # first batch: no table yet
+    except AnalysisException:  # first batch: the table does not exist yet
         both = incoming
     order = F.struct("fetched_at", "response_id")
     merged = both.groupBy("bucket", "id").agg(F.max_by(F.struct(*[c for c in batch.columns if c != "id"]), order).alias("s"))

@@ -1,4 +1,4 @@
-"""Compare Spark results with DuckDB reference SQL over the same Parquet tables."""
+"""Compare Spark results with DuckDB expected-result SQL over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Type-graph and evolution jobs against reference SQL and brute-force checks."""
+"""Type-graph and evolution jobs against expected-result SQL and brute-force checks."""
 
 import duckdb
 import numpy as np

@@ -1,4 +1,4 @@
-"""Jobs over history, the fetch log and the catalogue against their reference SQL."""
+"""Jobs over history, the fetch log and the catalogue against their expected-result SQL."""
 
 import pytest
 

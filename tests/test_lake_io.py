@@ -124,3 +124,15 @@ def test_body_checks_on_made_up_bodies(spark):
     }
     for body, reason in cases.items():
         assert body_problem(body, 1) == reason, body
+
+
+def test_questions_read_written_staging_tables(spark, sf001):
+    from nestlake.plans import questions
+
+    lake_dir = tempfile.mkdtemp(prefix="refresh-q-test-")
+    refresh.refresh_lake(spark, sf001, lake_dir=lake_dir).collect()
+    raw_lake = f"{lake_dir}/raw"
+    for job in (questions.q1_tallest, questions.q2_multi_path_count, questions.q5_largest_gains, questions.q6_type_advantage):
+        in_plan = job(spark, raw_lake).collect()
+        written = job(spark, raw_lake, staging_dir=f"{lake_dir}/staging").collect()
+        assert in_plan == written

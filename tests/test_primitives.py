@@ -1,4 +1,4 @@
-"""Each building-block job against its reference SQL."""
+"""Each building-block job against its expected-result SQL."""
 
 import pytest
 
