@@ -80,3 +80,36 @@ def with_running_max(
     summary = summary.select(*keys, b, F.max("__bmax").over(before).alias("__carry"))
     joined = data.join(summary, [*keys, b])
     return joined.withColumn(out, F.greatest("__inner", "__carry")).drop(b, "__inner", "__carry")
+
+
+def with_neighbours(
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: str,
+    prev: str = "prev",
+    next_: str = "next",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add the previous and the next ``order`` value of the same key in one pass."""
+    keys = _keys(key)
+    b = "__bucket"
+    data = df.withColumn(b, _bucket(order, bucket_seconds))
+    inner = Window.partitionBy(*keys, b).orderBy(order)
+    data = data.select(
+        "*",
+        F.lag(order).over(inner).alias("__lag"),
+        F.lead(order).over(inner).alias("__lead"),
+    )
+    summary = data.groupBy(*keys, b).agg(F.min(order).alias("__first"), F.max(order).alias("__last"))
+    outer = Window.partitionBy(*keys).orderBy(b)
+    summary = summary.select(
+        *keys, b,
+        F.lag("__last").over(outer).alias("__carry_prev"),
+        F.lead("__first").over(outer).alias("__carry_next"),
+    )
+    joined = data.join(summary, [*keys, b])
+    return joined.select(
+        *df.columns,
+        F.coalesce("__lag", "__carry_prev").alias(prev),
+        F.coalesce("__lead", "__carry_next").alias(next_),
+    )

@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.operators.sequence import with_previous, with_running_max
+from nestlake.operators.sequence import with_neighbours, with_previous, with_running_max
 
 
 def latest_rows(df: DataFrame, key: str = "id", order: str = "dtinsert") -> DataFrame:
@@ -51,19 +51,27 @@ def rows_as_of(df: DataFrame, as_of: dt.datetime, key: str = "id", order: str =
 
 
 def duplicate_report(df: DataFrame, key: str = "id", order: str = "dtinsert") -> DataFrame:
-    """Per key: rows, exact repeats, distinct versions (ignoring the stamp) and loads."""
-    cols = df.columns
-    content = [c for c in cols if c != order]
-    per_row = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__n"))
+    """Per key: rows, exact repeats, distinct versions (ignoring the stamp) and loads.
+
+    Each row is reduced in the scan to a fingerprint of the whole row and one
+    of its content without the stamp, so the aggregates shuffle small tuples
+    instead of documents.
+    """
+    content = [c for c in df.columns if c != order]
+    full_fp = F.sha2(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}), 256)
+    content_fp = F.sha2(F.to_json(F.struct(*content), {"ignoreNullFields": "false"}), 256)
+    per_row = df.select(key, order, full_fp.alias("__row"), content_fp.alias("__content")).groupBy(
+        key, order, "__row", "__content"
+    ).agg(F.count(F.lit(1)).alias("__n"))
     by_key = per_row.groupBy(key).agg(
         F.sum("__n").alias("n_rows"),
         F.count(F.lit(1)).alias("__distinct_rows"),
+        F.countDistinct("__content").alias("n_versions"),
         F.countDistinct(order).alias("n_stamps"),
         F.min(order).alias("first_stamp"),
         F.max(order).alias("last_stamp"),
     )
-    versions = per_row.select(*content).distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n_versions"))
-    return by_key.join(versions, key).select(
+    return by_key.select(
         key,
         F.col("n_rows").cast("bigint"),
         (F.col("n_rows") - F.col("__distinct_rows")).cast("bigint").alias("n_exact_repeats"),
@@ -74,10 +82,17 @@ def duplicate_report(df: DataFrame, key: str = "id", order: str = "dtinsert") ->
     )
 
 
+def _fingerprint(value: F.Column) -> F.Column:
+    # SHA-256 of the JSON text with nulls written out: equal exactly when the values are equal.
+    return F.sha2(F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"}), 256)
+
+
 def _value_sets(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    # A set per column and (key, stamp).  Values are wrapped in a struct so a
-    # null value is a member of the set; sorting makes sets comparable.
-    aggs = [F.array_sort(F.collect_set(F.struct(F.col(c).alias("v")))).alias(c) for c in columns]
+    # The set of each column's values per (key, stamp), reduced to a fingerprint
+    # right after the aggregate so later joins move digests, not documents.
+    # Values are wrapped in a struct so a null value is a member of the set;
+    # sorting makes equal sets serialise equally.
+    aggs = [_fingerprint(F.array_sort(F.collect_set(F.struct(F.col(c).alias("v"))))).alias(c) for c in columns]
     return df.groupBy(key, order).agg(F.count(F.lit(1)).alias("n_rows_at_stamp"), *aggs)
 
 
@@ -93,25 +108,28 @@ def change_log(df: DataFrame, key: str = "id", order: str = "dtinsert") -> DataF
     stamps = with_previous(sets.select(key, order), key, order, out=prev_order).where(F.col(prev_order).isNotNull())
     prev = _renamed(sets, "__prev", [key]).withColumnRenamed(order + "__prev", prev_order)
     joined = stamps.join(sets, [key, order]).join(prev, [key, prev_order])
-    flags = [F.when(~F.col(c).eqNullSafe(F.col(c + "__prev")), F.lit(c)) for c in columns]
+    flags = [F.when(F.col(c) != F.col(c + "__prev"), F.lit(c)) for c in columns]
     changed = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return joined.select(key, order, prev_order, changed.alias("changed_fields"), "n_rows_at_stamp")
 
 
 def validity_intervals(df: DataFrame, key: str = "id", order: str = "dtinsert") -> DataFrame:
-    """Slowly changing history: one interval per run of loads with equal content."""
+    """Slowly changing history: one interval per run of loads with equal content.
+
+    A load's content is the set of its distinct rows (ignoring the stamp),
+    kept as a fingerprint and a size; intervals start where the fingerprint
+    differs from the previous load's.
+    """
     content_cols = [c for c in df.columns if c != order]
-    content = df.groupBy(key, order).agg(
-        F.array_sort(F.collect_set(F.struct(*content_cols))).alias("__content")
-    )
-    stamps = with_previous(content.select(key, order), key, order, out="__prev")
-    stamps = with_previous(stamps, key, order, out="__next", reverse=True)
-    prev = content.select(key, F.col(order).alias("__prev"), F.col("__content").alias("__prev_content"))
-    with_prev = stamps.join(content, [key, order]).join(prev, [key, "__prev"], "left")
-    changed = F.col("__prev").isNull() | ~F.col("__content").eqNullSafe(F.col("__prev_content"))
-    starts = with_prev.select(
-        key, order, "__next", F.size("__content").alias("__n_contents"), F.when(changed, F.col(order)).alias("__start")
+    rows = F.array_sort(F.collect_set(F.struct(*content_cols)))
+    content = df.groupBy(key, order).agg(rows.alias("__rows")).select(
+        key, order, _fingerprint(F.col("__rows")).alias("__fp"), F.size("__rows").alias("__n_contents")
     )
+    stamps = with_neighbours(content, key, order, prev="__prev", next_="__next")
+    prev = content.select(key, F.col(order).alias("__prev"), F.col("__fp").alias("__prev_fp"))
+    with_prev = stamps.join(prev, [key, "__prev"], "left")
+    changed = F.col("__prev").isNull() | (F.col("__fp") != F.col("__prev_fp"))
+    starts = with_prev.select(key, order, "__next", "__n_contents", F.when(changed, F.col(order)).alias("__start"))
     starts = with_running_max(starts, key, order, "__start", out="valid_from")
     return starts.groupBy(key, "valid_from").agg(
         F.max_by("__next", order).alias("valid_to"),

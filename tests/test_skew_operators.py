@@ -75,3 +75,13 @@ def test_percent_rank_matches_window(spark):
     got = {(r["g"], r["id"]): r["pct"] for r in percent_rank_asc(df, ["g"], "v").collect()}
     assert want.keys() == got.keys()
     assert all(abs(want[k] - got[k]) < 1e-12 for k in want)
+
+
+def test_neighbours_match_lag_and_lead(spark):
+    from nestlake.operators.sequence import with_neighbours
+
+    df = _stamps(spark)
+    w = Window.partitionBy("k").orderBy("t")
+    want = df.select("k", "t", "v", F.lag("t").over(w).alias("p"), F.lead("t").over(w).alias("n")).collect()
+    got = with_neighbours(df, "k", "t", prev="p", next_="n").select("k", "t", "v", "p", "n").collect()
+    assert sorted(got, key=repr) == sorted(want, key=repr)
