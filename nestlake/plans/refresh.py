@@ -10,6 +10,7 @@ the last completed table instead of from the sources.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,27 +49,38 @@ def refresh_lake(
     root: str,
     lake_dir: str | None = None,
     run_ts: dt.datetime | None = None,
+    concurrent_writes: int = 4,
 ) -> DataFrame:
     """Land the log, extend the raw tables, rebuild all staging tables; returns a row count per table.
 
     ``root`` holds the fetch log and the current raw tables; the refreshed
     lake is written under ``lake_dir`` (``landing/``, ``raw/``, ``staging/``).
+    Tables of one layer do not depend on each other, so up to
+    ``concurrent_writes`` of them are written at the same time: each staging
+    write ends in a stage of only as many tasks as its file cap, which alone
+    would leave most of a large cluster idle.
     """
     run_ts = run_ts or DEFAULT_RUN_TS
     lake_dir = lake_dir or fresh_dir(spark, "lake")
     landed = land(spark, log_lines(spark, root), f"{lake_dir}/landing")
-    written: dict[str, str] = {}
-    for kind, table in RAW_TABLES.items():
+
+    def write_raw(kind: str, table: str) -> tuple[str, str]:
         current = read_table(spark, root, table)
         new_rows = raw_rows(landed, kind, run_ts).select(*current.columns)
         path = table_path(f"{lake_dir}/raw", table)
         write_table(current.unionByName(new_rows), path)
-        written[f"raw/{table}"] = path
-    for name, spec in STAGING_SPECS.items():
-        raw = spark.read.parquet(written[f"raw/{spec.source}"])
+        return f"raw/{table}", path
+
+    def write_staging(name: str) -> tuple[str, str]:
+        spec = STAGING_SPECS[name]
+        raw = spark.read.parquet(table_path(f"{lake_dir}/raw", spec.source))
         path = f"{lake_dir}/staging/{name}"
         write_table(staging_frame(raw, name, run_ts), path, max_files=spec.max_files)
-        written[f"staging/{name}"] = path
+        return f"staging/{name}", path
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
+        written = dict(pool.map(lambda kv: write_raw(*kv), RAW_TABLES.items()))
+        written.update(pool.map(write_staging, STAGING_SPECS))
     counts = [
         spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table"), "n_rows")
         for name, path in written.items()
