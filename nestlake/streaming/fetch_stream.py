@@ -159,23 +159,22 @@ def close_windows(spark: SparkSession, what: str, run: WindowedRun, lateness: st
     stream are left as they are.
     """
     agg, keys = WINDOWED[what]
-    emitted = _read_or_empty(spark, run.emitted)
+    empty = agg(spark.createDataFrame([], LOG_SCHEMA))
+    emitted = _read_or_empty(spark, run.emitted, empty.schema)
     log = spark.read.schema(LOG_SCHEMA).parquet(run.source_dir)
     last = emitted.agg(F.max("window_start").alias("m")).first()["m"]
     tail = log if last is None else log.where(F.col("fetched_at") >= F.lit(last))
     lines = tail.where(~_is_late(lateness)).dropDuplicates(["response_id"])
     pending = agg(lines).join(emitted.select(*keys), keys, "left_anti")
     pending.write.mode("overwrite").parquet(run.closed)
-    if emitted.schema.fields:
-        return emitted.unionByName(spark.read.parquet(run.closed))
-    return spark.read.parquet(run.closed)
+    return emitted.unionByName(spark.read.schema(empty.schema).parquet(run.closed))
 
 
-def _read_or_empty(spark: SparkSession, path: str) -> DataFrame:
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:  # the stream has not emitted any window yet
-        return spark.createDataFrame([], StructType([StructField("window_start", StringType())]))
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:  # the stream has not written its output folder yet
+        return spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------------------

@@ -90,3 +90,15 @@ def test_latest_state_and_landing_exactly_once(spark):
     assert landed == [1, 2, 7, 8, 9]
     quarantined = {r["response_id"]: r["reason"] for r in fs.read_quarantined(spark, f"{root}/quar").collect()}
     assert quarantined == {5: "bad_id", 10: "empty"}
+
+
+def test_close_windows_when_nothing_was_emitted(spark):
+    root = tempfile.mkdtemp(prefix="stream-test-")
+    part1, _ = _made_up_log()
+    _deliver(spark, part1, f"{root}/src/p1")
+    run = fs.WindowedRun(source_dir=f"{root}/src/*", out_dir=f"{root}/out", checkpoint_dir=f"{root}/chk")
+    got = fs.close_windows(spark, "alerts", run).collect()
+    # Made-up log: hour 0 has 4 creature lines of which 1 failed; below min_lines, so no alert.
+    assert got == []
+    status = fs.WindowedRun(source_dir=f"{root}/src/*", out_dir=f"{root}/out2", checkpoint_dir=f"{root}/chk2")
+    assert len(fs.close_windows(spark, "status", status).collect()) == 5
