@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,18 @@ def log_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land(spark: SparkSession, lines: DataFrame, landing_dir: str, kinds=None) -> DataFrame:
-    """Check for unresolved failures, append valid bodies to ``landing_dir`` and return them."""
+    """Check for unresolved failures, append valid bodies under ``landing_dir`` and return this run's lines.
+
+    Landing keeps every fetch: each run appends into its own ``run=<id>``
+    folder (with one folder per kind inside), so later runs never re-read or
+    re-ingest what earlier runs landed.
+    """
     scope = lines if kinds is None else lines.where(F.col("kind").isin(list(kinds)))
     assert_no_unresolved(scope)
-    append_landing(landed_rows(scope, kinds), landing_dir)
-    return read_landing(spark, landing_dir, list(kinds) if kinds is not None else None)
+    run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+    run_dir = f"{landing_dir.rstrip('/')}/run={run_id}"
+    append_landing(landed_rows(scope, kinds), run_dir)
+    return read_landing(spark, run_dir, list(kinds) if kinds is not None else None)
 
 
 def fetch_landing(spark: SparkSession, root: str, kinds: tuple[str, ...] = KINDS, landing_dir: str | None = None) -> DataFrame:

@@ -211,6 +211,10 @@ def chain_root_rows(chain_raw: DataFrame) -> DataFrame:
 # declarations and jobs
 
 
+# Session setting that turns the per-table file caps off (e.g. on a large cluster).
+FILE_CAPS_CONF = "spark.nestlake.staging.fileCaps"
+
+
 @dataclass(frozen=True)
 class StagingSpec:
     """One staging table: its raw source, its transform and its file cap."""
@@ -267,11 +271,16 @@ def build_staging_table(
 ) -> DataFrame:
     """Build one staging table from ``root``, overwrite it under ``out_dir`` and read it back.
 
-    ``max_files=-1`` uses the table's declared cap; ``None`` lets adaptive
-    execution size the files (what a large deployment wants).
+    ``max_files=-1`` uses the table's declared cap, unless the session sets
+    ``spark.nestlake.staging.fileCaps=false``; ``None`` lets adaptive
+    execution size the files (what a large deployment wants: a cap funnels
+    the final write into that many tasks).
     """
     spec = STAGING_SPECS[name]
-    cap = spec.max_files if max_files == -1 else max_files
+    cap = max_files
+    if max_files == -1:
+        caps_on = spark.conf.get(FILE_CAPS_CONF, "true").lower() != "false"
+        cap = spec.max_files if caps_on else None
     out_dir = out_dir or fresh_dir(spark, "staging")
     rows = staging_from_lake(spark, root, name, run_ts)
     return write_and_read(rows, f"{out_dir.rstrip('/')}/{name}", max_files=cap)

@@ -136,3 +136,13 @@ def test_questions_read_written_staging_tables(spark, sf001):
         in_plan = job(spark, raw_lake).collect()
         written = job(spark, raw_lake, staging_dir=f"{lake_dir}/staging").collect()
         assert in_plan == written
+
+
+def test_file_caps_can_be_switched_off(spark, sf001):
+    out = tempfile.mkdtemp(prefix="staging-nocap-")
+    spark.conf.set(staging.FILE_CAPS_CONF, "false")
+    try:
+        df = staging.build_staging_table(spark, sf001, "stg_types", out_dir=out)
+    finally:
+        spark.conf.unset(staging.FILE_CAPS_CONF)
+    assert df.count() == staging.staging_from_lake(spark, sf001, "stg_types").count()

@@ -38,3 +38,30 @@ def test_fetch_logs_every_attempt_and_retries(spark):
     assert last[13] == 503 and last[7] == 404 and last[2] == 200
     valid = classified(log).where((F.col("status") == 200) & F.col("problem").isNull()).count()
     assert valid == sum(1 for s in by_id.values() if s[-1] == 200)
+
+
+def test_fetched_log_lands_and_ingests(spark):
+    import tempfile
+
+    from nestlake.plans.fetches import land
+    from nestlake.sources.fetch_log import classified
+    from nestlake.sources.ingest import raw_rows
+
+    def fake_transport(url, timeout):
+        # Made-up type documents: id 4 is missing, id 5 answers with a truncated body.
+        rid = int(url.rstrip("/").split("/")[-1])
+        if rid == 4:
+            return 404, None
+        if rid == 5:
+            return 200, '{"id": 5, "name": "tru'
+        return 200, f'{{"id": {rid}, "name": "t{rid}", "damage_relations": {{"double_damage_to": []}}}}'
+
+    reqs = id_range_requests(spark, "type", 1, 8, partitions=3)
+    log = fetch_resources(reqs, "https://api.example.invalid/v2/{kind}/{id}/", fake_transport, backoff=0.0)
+    landing = tempfile.mkdtemp(prefix="rest-landing-")
+    # Fetching has side effects, so the fetched lines are materialised once before use.
+    lines = spark.createDataFrame(log.collect(), log.schema)
+    landed = land(spark, classified(lines), landing)
+    raw = raw_rows(landed, "type").collect()
+    assert sorted(r["id"] for r in raw) == [1, 2, 3, 6, 7]
+    assert all(r["damage_relations"]["double_damage_to"] == [] for r in raw)
