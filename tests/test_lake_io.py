@@ -146,3 +146,21 @@ def test_file_caps_can_be_switched_off(spark, sf001):
     finally:
         spark.conf.unset(staging.FILE_CAPS_CONF)
     assert df.count() == staging.staging_from_lake(spark, sf001, "stg_types").count()
+
+
+@pytest.mark.parametrize(
+    "job,kind",
+    [
+        (fetches.ingest_raw_types, "type"),
+        (fetches.ingest_raw_triggers, "evolution-trigger"),
+        (fetches.ingest_raw_chains, "evolution-chain"),
+    ],
+)
+def test_ingest_every_kind_round_trips(spark, lake, job, kind):
+    got = job(spark, lake)
+    docs = _valid_bodies(lake, kind)
+    want = sorted((d["id"], d.get("name") if kind != "evolution-chain" else None) for d in docs)
+    name = F.col("name") if "name" in got.columns else F.lit(None).cast("string")
+    have = sorted((r[0], r[1]) for r in got.select("id", name).collect())
+    assert have == want
+    assert got.select("dtinsert").distinct().count() <= 1
