@@ -2,7 +2,7 @@
 WITH current AS (
     SELECT DISTINCT c.* FROM creature_raw c
     JOIN (SELECT id, max(dtinsert) AS m FROM creature_raw GROUP BY id) l ON c.id = l.id AND c.dtinsert = l.m),
-p AS (SELECT DISTINCT id, name, height, unnest(types).type.name AS type_name FROM current WHERE height IS NOT NULL),
+p AS (SELECT id, name, height, unnest(types).type.name AS type_name FROM current WHERE height IS NOT NULL),
 r AS (SELECT *, row_number() OVER (PARTITION BY type_name ORDER BY height DESC, id, name NULLS LAST) AS position
       FROM p WHERE type_name IS NOT NULL)
 SELECT type_name, position::INTEGER AS position, id, name, round(height / 10, 2) AS height_m FROM r WHERE position <= 3
