@@ -34,14 +34,6 @@ def read_documents(spark: SparkSession, root: str, name: str, per_core: int = 2)
     return df
 
 
-def read_json_lines(spark: SparkSession, path: str, schema=None, mode: str = "PERMISSIVE") -> DataFrame:
-    """Scan JSON Lines.  With a schema there is no inference pass over the input."""
-    reader = spark.read.option("mode", mode)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def write_table(df: DataFrame, path: str, max_files: int | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet, replacing what is at ``path``.
 
