@@ -54,9 +54,8 @@ def chain_shape(spark: SparkSession, root: str) -> DataFrame:
     """Per chain: depth, size, leaves, widest branching, babies and rows."""
     raw = read_table(spark, root, "chain_raw")
     levels = chain_levels(raw)
-    nodes = levels[1].where(F.col("node").isNotNull()).select(
-        "evol_chain_id", F.lit(1).alias("depth"), url_id(F.col("node.species.url")).alias("sid")
-    )
+    # Every row has a root node; a row whose chain is null has a root with a null id.
+    nodes = levels[1].select("evol_chain_id", F.lit(1).alias("depth"), url_id(F.col("node.species.url")).alias("sid"))
     for depth in (2, 3):
         nodes = nodes.unionByName(
             levels[depth].select("evol_chain_id", F.lit(depth).alias("depth"), url_id(F.col("node.species.url")).alias("sid"))

@@ -5,7 +5,7 @@ er AS (SELECT id AS evol_chain_id, TRY_CAST(CASE WHEN regexp_full_match(string_s
               2 AS child_depth, node.evolution_details AS details FROM n2
        UNION ALL
        SELECT id, TRY_CAST(CASE WHEN regexp_full_match(string_split(ps.url, '/')[-2], '-?[0-9]+') THEN string_split(ps.url, '/')[-2] END AS BIGINT), TRY_CAST(CASE WHEN regexp_full_match(string_split(node.species.url, '/')[-2], '-?[0-9]+') THEN string_split(node.species.url, '/')[-2] END AS BIGINT), 3, node.evolution_details FROM n3),
-nodes AS (SELECT DISTINCT id AS evol_chain_id, 1 AS depth, TRY_CAST(CASE WHEN regexp_full_match(string_split(chain.species.url, '/')[-2], '-?[0-9]+') THEN string_split(chain.species.url, '/')[-2] END AS BIGINT) AS sid FROM chain_raw WHERE chain IS NOT NULL
+nodes AS (SELECT DISTINCT id AS evol_chain_id, 1 AS depth, TRY_CAST(CASE WHEN regexp_full_match(string_split(chain.species.url, '/')[-2], '-?[0-9]+') THEN string_split(chain.species.url, '/')[-2] END AS BIGINT) AS sid FROM chain_raw
           UNION SELECT DISTINCT evol_chain_id, child_depth, child_species_id FROM er),
 kids AS (SELECT evol_chain_id, child_depth - 1 AS depth, parent_species_id AS sid, count(DISTINCT coalesce(child_species_id::VARCHAR, '<null>')) AS k
          FROM er GROUP BY ALL),
