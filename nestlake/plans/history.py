@@ -14,7 +14,7 @@ from nestlake.operators.versions import (
     rows_as_of,
     validity_intervals,
 )
-from nestlake.sources.tables import read_documents
+from nestlake.sources.tables import read_documents, read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -26,10 +26,10 @@ def current_creatures(spark: SparkSession, root: str, columns: list[str] | None
     collapsed (for jobs counting distinct ids or building per-id sets);
     without, whole rows are returned, deduplicated.
     """
-    raw = read_documents(spark, root, "creature_raw")
     if columns is None:
-        return latest_rows(raw)
-    return latest_projection(raw, columns)
+        return latest_rows(read_documents(spark, root, "creature_raw"))
+    reader = read_documents if "moves" in columns else read_table
+    return latest_projection(reader(spark, root, "creature_raw"), columns)
 
 
 def entity_latest_version(spark: SparkSession, root: str) -> DataFrame:

@@ -69,7 +69,7 @@ def project_rename(spark: SparkSession, root: str) -> DataFrame:
 
 def nested_project(spark: SparkSession, root: str) -> DataFrame:
     """Read struct fields by dotted path: each creature row's species name and URL (null parent gives nulls)."""
-    raw = read_documents(spark, root, "creature_raw")
+    raw = read_table(spark, root, "creature_raw")
     return raw.select("id", F.col("species.name").alias("species_name"), F.col("species.url").alias("species_url"))
 
 
@@ -115,7 +115,7 @@ def filter_not_like(spark: SparkSession, root: str, pattern: str = "%-%") -> Dat
 
 def unnest_outer(spark: SparkSession, root: str) -> DataFrame:
     """One row per ability element; a null or empty array keeps one row with nulls."""
-    return staging.abilities_rows(read_documents(spark, root, "creature_raw"))
+    return staging.abilities_rows(read_table(spark, root, "creature_raw"))
 
 
 def unnest_inner(spark: SparkSession, root: str) -> DataFrame:
@@ -206,7 +206,7 @@ def join_aggregate(spark: SparkSession, root: str) -> DataFrame:
 
 def distinct_rows(spark: SparkSession, root: str) -> DataFrame:
     """Whole-row deduplication (nulls equal) of the unnested ability rows."""
-    return staging.abilities_rows(read_documents(spark, root, "creature_raw")).distinct()
+    return staging.abilities_rows(read_table(spark, root, "creature_raw")).distinct()
 
 
 def group_count(spark: SparkSession, root: str) -> DataFrame:

@@ -74,7 +74,10 @@ def all_links(spark: SparkSession, root: str, wanted: dict | None = None) -> Dat
     """
     tables = RAW_TABLE_NAMES if wanted is None else [t for t in RAW_TABLE_NAMES if t in wanted]
     frames = [
-        link_occurrences(read_documents(spark, root, t), wanted=None if wanted is None else wanted[t]).withColumn(
+        link_occurrences(
+            (read_documents if t == "creature_raw" else read_table)(spark, root, t),
+            wanted=None if wanted is None else wanted[t],
+        ).withColumn(
             "source_table", F.lit(t)
         )
         for t in tables
@@ -152,5 +155,5 @@ def repeated_key_audit(
     """Link (id, name) pairs occurring on more than one row of a staging bridge table."""
     from nestlake.plans.staging import STAGING_SPECS
 
-    rows = staging_frame(read_documents(spark, root, STAGING_SPECS[table].source), table)
+    rows = staging_frame(read_table(spark, root, STAGING_SPECS[table].source), table)
     return repeated_keys(rows, id_col, name_col)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from nestlake.functions.scalars import scale_round
 from nestlake.operators.ranking import asc, desc, top_k
-from nestlake.plans.staging import STAGING_SPECS, staging_frame
+from nestlake.plans.staging import HEAVY_TABLES, STAGING_SPECS, staging_frame
 from nestlake.sources.tables import read_documents, read_table
 
 
@@ -34,18 +34,19 @@ class StagingInputs:
         self.spark = spark
         self.root = root
         self.staging_dir = staging_dir
-        self._raw: dict[str, DataFrame] = {}
+        self._raw: dict[tuple[str, bool], DataFrame] = {}
 
-    def raw(self, name: str) -> DataFrame:
-        if name not in self._raw:
-            reader = read_documents if name == "creature_raw" else read_table
-            self._raw[name] = reader(self.spark, self.root, name)
-        return self._raw[name]
+    def raw(self, name: str, spread: bool = False) -> DataFrame:
+        if (name, spread) not in self._raw:
+            reader = read_documents if spread else read_table
+            self._raw[(name, spread)] = reader(self.spark, self.root, name)
+        return self._raw[(name, spread)]
 
     def stg(self, name: str) -> DataFrame:
         if self.staging_dir:
             return self.spark.read.parquet(f"{self.staging_dir.rstrip('/')}/{name}").drop("dtinsert")
-        return staging_frame(self.raw(STAGING_SPECS[name].source), name).drop("dtinsert")
+        raw = self.raw(STAGING_SPECS[name].source, spread=name in HEAVY_TABLES)
+        return staging_frame(raw, name).drop("dtinsert")
 
 
 def chain_roots(entity: DataFrame, level1: DataFrame) -> DataFrame:

@@ -211,6 +211,10 @@ def chain_root_rows(chain_raw: DataFrame) -> DataFrame:
 # declarations and jobs
 
 
+# Staging tables that unnest the large ``moves`` arrays; their raw scans are
+# spread over the cluster's cores before unnesting (see ``read_documents``).
+HEAVY_TABLES = {"stg_moves"}
+
 # Session setting that turns the per-table file caps off (e.g. on a large cluster).
 FILE_CAPS_CONF = "spark.nestlake.staging.fileCaps"
 
@@ -257,7 +261,7 @@ def staging_frame(raw: DataFrame, name: str, run_ts: dt.datetime | None = None)
 def staging_from_lake(spark: SparkSession, root: str, name: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Staging rows computed in-plan from the raw table in ``root``."""
     spec = STAGING_SPECS[name]
-    reader = read_documents if spec.source == "creature_raw" else read_table
+    reader = read_documents if name in HEAVY_TABLES else read_table
     return staging_frame(reader(spark, root, spec.source), name, run_ts)
 
 
