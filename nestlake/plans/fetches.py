@@ -202,3 +202,38 @@ def _incoming_with_tiebreak(landed: DataFrame) -> DataFrame:
     return docs.select(
         *[F.col("doc").getField(f.name).alias(f.name) for f in DOC_SCHEMAS["creature"].fields], "dtinsert", "__tiebreak"
     )
+
+
+def retry_recovery(lines: DataFrame) -> DataFrame:
+    """Per kind and hour of first failure: failing resources, how many recovered, attempts and delay.
+
+    A resource *fails* at its first 429 or 5xx line and *recovers* at its first
+    later line with a usable body.  Attempts count the lines from the first
+    failure up to the recovery (or all later lines when it never recovered).
+    Everything is a combinable aggregate keyed by resource, so a resource
+    polled very often is reduced on the map side.
+    """
+    keys = ["kind", "resource_id"]
+    first_fail = lines.where(is_failure("status")).groupBy(*keys).agg(F.min("fetched_at").alias("failed_at"))
+    after = lines.join(first_fail, keys).where(F.col("fetched_at") >= F.col("failed_at"))
+    usable = (F.col("status") == 200) & F.col("problem").isNull() & (F.col("fetched_at") > F.col("failed_at"))
+    per_resource = after.groupBy(*keys, "failed_at").agg(F.min(F.when(usable, F.col("fetched_at"))).alias("recovered_at"))
+    counted = after.join(per_resource, [*keys, "failed_at"]).where(
+        F.col("recovered_at").isNull() | (F.col("fetched_at") <= F.col("recovered_at"))
+    ).groupBy(*keys, "failed_at", "recovered_at").agg(F.count(F.lit(1)).alias("attempts"))
+    minutes = (F.unix_micros("recovered_at") - F.unix_micros("failed_at")) / F.lit(60_000_000.0)
+    per_hour = counted.groupBy("kind", F.window("failed_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n_failed"),
+        F.count("recovered_at").alias("n_recovered"),
+        F.avg(F.when(F.col("recovered_at").isNotNull(), F.col("attempts"))).alias("avg_attempts_to_recover"),
+        F.avg(minutes).alias("avg_minutes_to_recover"),
+    )
+    return per_hour.select(
+        F.col("w.start").alias("window_start"), "kind", "n_failed", "n_recovered", "avg_attempts_to_recover",
+        "avg_minutes_to_recover",
+    )
+
+
+def fetch_retry_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """How quickly resources that got a 429 or 5xx were later fetched successfully, per kind and hour."""
+    return retry_recovery(log_lines(spark, root))

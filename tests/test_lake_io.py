@@ -164,3 +164,25 @@ def test_ingest_every_kind_round_trips(spark, lake, job, kind):
     have = sorted((r[0], r[1]) for r in got.select("id", name).collect())
     assert have == want
     assert got.select("dtinsert").distinct().count() <= 1
+
+
+def test_retry_recovery_on_made_up_log(spark):
+    from nestlake.plans.fetches import retry_recovery
+
+    # Made-up log: resource 1 fails twice then recovers; resource 2 never recovers;
+    # resource 3 gets a 429, then an unusable 200, then a usable one; resource 4 never fails.
+    rows = [
+        (1, "creature", 1, 503, "2026-06-01 10:00:00", "x"), (2, "creature", 1, 503, "2026-06-01 10:10:00", "x"),
+        (3, "creature", 1, 200, "2026-06-01 10:30:00", '{"id": 1}'), (4, "creature", 1, 200, "2026-06-01 11:00:00", '{"id": 1}'),
+        (5, "creature", 2, 500, "2026-06-01 10:20:00", "x"), (6, "creature", 2, 404, "2026-06-01 12:00:00", None),
+        (7, "type", 3, 429, "2026-06-01 10:05:00", None), (8, "type", 3, 200, "2026-06-01 10:15:00", '{"id": "3"}'),
+        (9, "type", 3, 200, "2026-06-01 10:45:00", '{"id": 3}'), (10, "type", 4, 200, "2026-06-01 10:00:00", '{"id": 4}'),
+        (10, "type", 4, 200, "2026-06-01 10:00:00", '{"id": 4}'),
+    ]
+    df = spark.createDataFrame(rows, "response_id long, kind string, resource_id long, status int, fetched_at string, body string")
+    log = (df.withColumn("fetched_at", F.to_timestamp("fetched_at")).withColumn("landed_at", F.col("fetched_at"))
+           .withColumn("url", F.lit("u")).withColumn("elapsed_ms", F.lit(1)))
+    got = {(r["kind"], r["window_start"].hour): (r["n_failed"], r["n_recovered"], r["avg_attempts_to_recover"],
+                                                  r["avg_minutes_to_recover"])
+           for r in retry_recovery(classified(log)).collect()}
+    assert got == {("creature", 10): (2, 1, 3.0, 30.0), ("type", 10): (1, 1, 3.0, 40.0)}
