@@ -113,3 +113,53 @@ def with_neighbours(
         F.coalesce("__lag", "__carry_prev").alias(prev),
         F.coalesce("__lead", "__carry_next").alias(next_),
     )
+
+
+def with_next_flagged(
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: str,
+    flag: str,
+    tiebreak: str | None = None,
+    out: str = "next_flagged",
+    ordinal: str = "ordinal",
+    bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+) -> DataFrame:
+    """Add each row's 1-based position in its key's order and the key's next row whose ``flag`` holds.
+
+    ``out`` is a struct ``(order, tiebreak, ordinal)`` of the first later row
+    (by ``order``, then ``tiebreak``) of the same key with a true ``flag``, or
+    null when there is none.  Rows are ordered by ``order`` (a timestamp, not
+    null) and ``tiebreak``; keys may be null and count as one value.
+    """
+    keys = _keys(key)
+    sort = [order] + ([tiebreak] if tiebreak else [])
+    b = "__bucket"
+    data = df.withColumn(b, _bucket(order, bucket_seconds))
+    inner = Window.partitionBy(*keys, b).orderBy(*sort)
+    data = data.withColumn("__rn", F.row_number().over(inner))
+    marked = F.when(F.col(flag), F.struct(*[F.col(c) for c in sort], F.col("__rn").alias("rn")))
+    data = data.withColumn("__inner", F.min(marked).over(inner.rowsBetween(1, Window.unboundedFollowing)))
+    summary = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"), F.min(marked).alias("__first"))
+    outer = Window.partitionBy(*keys).orderBy(b)
+    summary = summary.select(
+        *[F.col(k).alias(f"__k{i}") for i, k in enumerate(keys)],
+        F.col(b).alias("__b"),
+        F.coalesce(F.sum("__n").over(outer.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__before"),
+        "__first",
+    )
+    carry = summary.select(
+        "*",
+        F.min(F.when(
+            F.col("__first").isNotNull(),
+            F.struct(*[F.col("__first")[c] for c in sort], (F.col("__before") + F.col("__first.rn")).alias("rn")),
+        ))
+        .over(Window.partitionBy(*[f"__k{i}" for i in range(len(keys))]).orderBy("__b").rowsBetween(1, Window.unboundedFollowing))
+        .alias("__carry"),
+    )
+    cond = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)] + [F.col(b) == F.col("__b")]
+    joined = data.join(carry, cond)
+    local = F.struct(*[F.col("__inner")[c].alias(c) for c in sort], (F.col("__before") + F.col("__inner.rn")).alias(ordinal))
+    carried = F.struct(*[F.col("__carry")[c].alias(c) for c in sort], F.col("__carry.rn").alias(ordinal))
+    nxt = F.when(F.col("__inner").isNotNull(), local).when(F.col("__carry.rn").isNotNull(), carried)
+    return joined.select(*df.columns, (F.col("__before") + F.col("__rn")).alias(ordinal), nxt.alias(out))

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestlake.operators.sequence import with_next_flagged
 from nestlake.operators.versions import upsert_latest
 from nestlake.schemas import DOC_SCHEMAS, RAW_TABLES
 from nestlake.session import fresh_dir
@@ -237,3 +238,51 @@ def retry_recovery(lines: DataFrame) -> DataFrame:
 def fetch_retry_recovery(spark: SparkSession, root: str) -> DataFrame:
     """How quickly resources that got a 429 or 5xx were later fetched successfully, per kind and hour."""
     return retry_recovery(log_lines(spark, root))
+
+
+def retry_episodes(lines: DataFrame) -> DataFrame:
+    """Per kind and hour: resources that failed (429 or 5xx), how many a later usable body recovered, and at what cost.
+
+    Unlike :func:`retry_recovery`, which follows each resource from its first
+    failure only, every hour in which a resource fails starts one episode, so
+    repeated outages of a resource polled all day each count.  The episode is
+    recovered by the resource's next line with a usable body after its first
+    failure in the hour (by ``fetched_at``, then ``response_id``);
+    ``retries`` counts the requests made after the failure up to and
+    including that line, and ``seconds`` the time between the two.  Lines without a ``fetched_at`` cannot be ordered and are left
+    out.  The next-success lookup runs per (resource, hour), so a resource
+    polled far more than others is spread over many tasks.
+    """
+    timed = lines.where(F.col("fetched_at").isNotNull()).select(
+        "kind", "resource_id", "response_id", "fetched_at",
+        ((F.col("status") == 200) & F.col("problem").isNull()).alias("ok"), is_failure("status").alias("failed"),
+    )
+    seq = with_next_flagged(
+        timed, ["kind", "resource_id"], "fetched_at", "ok",
+        tiebreak="response_id", out="recovery", ordinal="ordinal", bucket_seconds=3600,
+    )
+    episodes = (
+        seq.where("failed")
+        .groupBy("kind", "resource_id", F.date_trunc("hour", "fetched_at").alias("hour"))
+        .agg(F.min(F.struct("fetched_at", "response_id", "ordinal", "recovery")).alias("e"))
+    )
+    retries = F.col("e.recovery.ordinal") - F.col("e.ordinal")
+    seconds = (F.unix_micros("e.recovery.fetched_at") - F.unix_micros("e.fetched_at")) / F.lit(1_000_000.0)
+    agg = episodes.groupBy("kind", "hour").agg(
+        F.count(F.lit(1)).alias("failed_resources"),
+        F.count("e.recovery").alias("recovered"),
+        F.avg(retries).alias("avg_retries"),
+        F.max(retries).alias("max_retries"),
+        F.avg(seconds).alias("avg_seconds"),
+        F.max(seconds).alias("max_seconds"),
+    )
+    return agg.select(
+        "kind", "hour", "failed_resources", "recovered",
+        (F.col("failed_resources") - F.col("recovered")).alias("unrecovered"),
+        "avg_retries", "max_retries", "avg_seconds", "max_seconds",
+    )
+
+
+def fetch_retry_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Report per kind and hour how many failing resources were later recovered, after how many retries and how long."""
+    return retry_episodes(log_lines(spark, root))
