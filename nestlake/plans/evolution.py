@@ -106,6 +106,68 @@ def evolution_trigger_usage(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def level_condition_sets(chain_raw: DataFrame) -> DataFrame:
+    """Distinct condition sets of depth-2 and depth-3 nodes with the parent species, trigger and ``min_level``."""
+    levels = chain_levels(chain_raw)
+    sets = None
+    for depth in (2, 3):
+        rows = levels[depth].select(
+            "evol_chain_id",
+            F.lit(depth).alias("depth"),
+            url_id(F.col("parent.species.url")).alias("parent_species_id"),
+            url_id(F.col("node.species.url")).alias("species_id"),
+            F.explode_outer("node.evolution_details").alias("d"),
+        )
+        sets = rows if sets is None else sets.unionByName(rows)
+    return sets.distinct().select(
+        "evol_chain_id", "depth", "parent_species_id", "species_id",
+        url_id(F.col("d.trigger.url")).alias("trigger_id"),
+        F.col("d.trigger.name").alias("trigger_name"),
+        F.col("d.min_level").alias("min_level"),
+    )
+
+
+def level_profile(sets: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per depth and trigger: the spread of ``min_level`` and how many sets do not rise above the parent's level.
+
+    A depth-3 condition set does not rise when its ``min_level`` is at most
+    the lowest ``min_level`` among its parent's own condition sets in the
+    same chain; such chains need a look.  Quartiles come from a mergeable
+    sketch (rank error at most 1/accuracy), so no group's values are gathered
+    into one task.
+    """
+    parent_level = sets.where(F.col("depth") == 2).groupBy("evol_chain_id", "species_id").agg(
+        F.min("min_level").alias("parent_min_level")
+    )
+    p = parent_level.alias("p")
+    s = sets.alias("s")
+    on = (
+        (F.col("s.depth") == 3)
+        & (F.col("s.evol_chain_id") == F.col("p.evol_chain_id"))
+        & F.col("s.parent_species_id").eqNullSafe(F.col("p.species_id"))
+    )
+    joined = s.join(p, on, "left").select("s.*", "p.parent_min_level")
+    not_rising = F.col("min_level") <= F.col("parent_min_level")
+    agg = joined.groupBy("depth", "trigger_id", "trigger_name").agg(
+        F.count(F.lit(1)).alias("n_sets"),
+        F.count("min_level").alias("n_with_level"),
+        F.min("min_level").alias("min_level_min"),
+        F.percentile_approx("min_level", [0.25, 0.5, 0.75], accuracy).alias("q"),
+        F.max("min_level").alias("min_level_max"),
+        F.count(F.when(not_rising, 1)).alias("n_not_above_parent"),
+    )
+    return agg.select(
+        "depth", "trigger_id", "trigger_name", "n_sets", "n_with_level", "min_level_min",
+        F.col("q")[0].alias("min_level_p25"), F.col("q")[1].alias("min_level_median"),
+        F.col("q")[2].alias("min_level_p75"), "min_level_max", "n_not_above_parent",
+    )
+
+
+def evolution_level_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Profile level requirements per chain depth and trigger, counting sets whose level does not rise with depth."""
+    return level_profile(level_condition_sets(read_table(spark, root, "chain_raw")))
+
+
 def stat_gain_all_depths(spark: SparkSession, root: str) -> DataFrame:
     """Statistic gains along every evolution edge, from current creature documents."""
     edges = edge_rows(read_table(spark, root, "chain_raw")).where(
