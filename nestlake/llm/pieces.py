@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from nestlake.llm.textarrays import SpanHashes, add_text_columns, mix, slices, text_bytes
+from nestlake.llm.textarrays import SpanHashes, add_text_columns, by_slot, find_sorted, mix, text_bytes
 from nestlake.session import ship_with_tasks
 from nestlake.sources.tables import read_table
 
@@ -97,29 +97,6 @@ def load_pieces(path: str, sharpness: float = 1.0) -> PieceTable:
     )
 
 
-def _by_slot(hashes: np.ndarray) -> np.ndarray:
-    """For each value of the top 20 bits, the first of the sorted ``hashes`` with at least that value."""
-    return np.searchsorted(hashes >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64)).astype(np.int32)
-
-
-def _find(values: np.ndarray, hashes: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which values are among the sorted ``hashes``, and where they are there."""
-    slot = (values >> np.uint64(44)).astype(np.int32)
-    at, end = slots[slot], slots[slot + 1]
-    which = np.flatnonzero(at < end)
-    at, end = at[which], end[which]
-    found, places = [], []
-    while len(which):
-        ok = hashes[at] == values[which]
-        found.append(which[ok])
-        places.append(at[ok])
-        more = ~ok & (at + 1 < end)
-        which, at, end = which[more], at[more] + 1, end[more]
-    if not found:
-        return which, which
-    return np.concatenate(found), np.concatenate(places)
-
-
 @dataclass(frozen=True)
 class Lattices:
     """The ways to cut some chunks into pieces.
@@ -153,13 +130,13 @@ def _lattices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, table: Pi
     at = node + np.repeat(starts - origin, sizes)
     left = np.repeat(stops, sizes) - at
     lead = np.flatnonzero((data[at] & 0xC0) != 0x80)
-    slots = _by_slot(table.hashes)
+    slots = by_slot(table.hashes)
     edges: list[tuple] = []
     k, length = lead, 0
     while len(k):  # those that some piece begins with go on to the next length
         length += 1
         k = k[left[k] >= length]
-        which, found = _find(hashes.of(at[k], at[k] + length), table.hashes, slots)
+        which, found = find_sorted(hashes.of(at[k], at[k] + length), table.hashes, slots)
         k = k[which]
         piece = table.ids[found]
         ok = piece >= 0
@@ -168,7 +145,7 @@ def _lattices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, table: Pi
     # Characters without a piece of their own go byte by byte.
     width = np.diff(np.append(lead, len(at)))
     known = np.zeros(len(lead), bool)
-    known[_find(hashes.of(at[lead], at[lead] + width), table.characters, _by_slot(table.characters))[0]] = True
+    known[find_sorted(hashes.of(at[lead], at[lead] + width), table.characters, by_slot(table.characters))[0]] = True
     k = np.flatnonzero(np.repeat(~known, width))
     edges.append((node[k] + 1, node[k], table.byte_ids[data[at[k]]], np.full(len(k), table.byte_weight)))
     into, start, piece, weight = (np.concatenate(x) for x in zip(*edges, strict=True))

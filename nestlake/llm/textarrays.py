@@ -54,6 +54,11 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds - bounds[0]
 
 
+def lower_bytes(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z lower-cased."""
+    return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
+
+
 def find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where words start and stop, and the number of the first word of each text (one entry more).
 
@@ -85,6 +90,29 @@ class SpanHashes:
         return mix((self._sums[stops] - self._sums[starts]) * self._down[starts] + (stops - starts).astype(np.uint64))
 
 
+def by_slot(hashes: np.ndarray) -> np.ndarray:
+    """For each value of the top 20 bits, the first of the sorted ``hashes`` with at least that value."""
+    return np.searchsorted(hashes >> np.uint64(44), np.arange((1 << 20) + 1, dtype=np.uint64)).astype(np.int32)
+
+
+def find_sorted(values: np.ndarray, hashes: np.ndarray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which values are among the sorted ``hashes``, and where they are there."""
+    slot = (values >> np.uint64(44)).astype(np.int32)
+    at, end = slots[slot], slots[slot + 1]
+    which = np.flatnonzero(at < end)
+    at, end = at[which], end[which]
+    found, places = [], []
+    while len(which):
+        ok = hashes[at] == values[which]
+        found.append(which[ok])
+        places.append(at[ok])
+        more = ~ok & (at + 1 < end)
+        which, at, end = which[more], at[more] + 1, end[more]
+    if not found:
+        return which, which
+    return np.concatenate(found), np.concatenate(places)
+
+
 def ngram_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within a text, and the number of each text's first run (one entry more)."""
     counts = np.maximum(np.diff(first) - size + 1, 0)
