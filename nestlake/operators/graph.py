@@ -9,7 +9,7 @@ sees one count per round to decide whether to stop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.session import shared_dir
@@ -20,7 +20,7 @@ def _cut(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def shortest_path_lengths(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1_000) -> DataFrame:
+def shortest_path_lengths(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(src, dst, hops)`` for every pair joined by a directed path of one or more edges.
 
     Level-synchronous breadth-first search from all sources at once: round
@@ -35,7 +35,7 @@ def shortest_path_lengths(edges: DataFrame, src: str = "src", dst: str = "dst",
     frontier = _cut(e.select(F.col("mid").alias("src"), "dst"))
     reached = frontier.withColumn("hops", F.lit(1))
     hops = 1
-    while hops < max_rounds:
+    while True:
         hops += 1
         step = frontier.select("src", F.col("dst").alias("mid")).join(e, "mid").select("src", "dst").distinct()
         new = _cut(step.join(reached.select("src", "dst"), ["src", "dst"], "left_anti"))
@@ -46,29 +46,40 @@ def shortest_path_lengths(edges: DataFrame, src: str = "src", dst: str = "dst",
     return reached.select(F.col("src").alias(src), F.col("dst").alias(dst), F.col("hops").cast("int"))
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 1_000) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(vertex, component)``: the least vertex id of each vertex's component.
 
-    Min-label propagation over the undirected edges: every round each vertex
-    takes the least label among itself and its neighbours; the loop stops
-    when no label changes.  Each round is one join and one partial aggregate.
+    Contraction in random order: every round draws a priority for each vertex,
+    points each vertex to the first among itself and its neighbours, follows
+    the pointer once more, and replaces edges by those between the vertices
+    pointed to.  A constant share of the vertices goes in each round, so even a
+    long path takes few rounds, and each works on a smaller graph.
     """
-    und = edges.select(F.col(a).alias("v"), F.col(b).alias("n")).unionByName(
-        edges.select(F.col(b).alias("v"), F.col(a).alias("n"))
-    ).where(F.col("v").isNotNull() & F.col("n").isNotNull()).distinct()
-    und = _cut(und)
-    labels = _cut(und.groupBy("v").agg(F.least(F.min("n"), F.col("v")).alias("label")))
-    for _ in range(max_rounds):
-        proposed = und.join(labels.withColumnRenamed("v", "n").withColumnRenamed("label", "nl"), "n").groupBy("v").agg(
-            F.min("nl").alias("nl")
+    ends = edges.select(F.col(a).alias("v"), F.col(b).alias("n")).where(F.col("v").isNotNull() & F.col("n").isNotNull())
+    members = _cut(ends.unionByName(ends.select(F.col("n").alias("v"), F.col("v").alias("n"))).distinct())
+    left = members.where(F.col("v") != F.col("n"))
+    roots = members.select("v", F.col("v").alias("root")).distinct()
+    round_ = 0
+    while not left.isEmpty():
+        round_ += 1
+
+        def first(vertex: str, salt: int = round_) -> Column:
+            return F.struct(F.xxhash64(F.col(vertex), F.lit(salt)).alias("priority"), F.col(vertex).alias("id"))
+
+        best = left.groupBy("v").agg(F.min(first("n")).alias("n"))
+        step = _cut(best.select("v", F.least(first("v"), F.col("n"))["id"].alias("to")))
+        beyond = step.select(F.col("v").alias("to"), F.col("to").alias("next"))
+        step = _cut(step.join(beyond, "to").select("v", F.col("next").alias("to")))
+        roots = _cut(
+            roots.join(step.withColumnRenamed("v", "root"), "root", "left").select("v", F.coalesce("to", "root").alias("root"))
         )
-        updated = labels.join(proposed, "v", "left").select("v", F.least("label", F.coalesce("nl", "label")).alias("label"))
-        updated = _cut(updated)
-        changed = updated.join(labels.withColumnRenamed("label", "old"), "v").where(F.col("label") != F.col("old"))
-        labels = updated
-        if changed.isEmpty():
-            break
-    return labels.select(F.col("v").alias("vertex"), F.col("label").alias("component"))
+        other = step.select(F.col("v").alias("n"), F.col("to").alias("m"))
+        left = _cut(
+            left.join(step, "v").join(other, "n").select(F.col("to").alias("v"), F.col("m").alias("n"))
+            .where(F.col("v") != F.col("n")).distinct()
+        )
+    least = roots.groupBy("root").agg(F.min("v").alias("component"))
+    return roots.join(least, "root").select(F.col("v").alias("vertex"), "component")
 
 
 def pagerank(vertices: DataFrame, edges: DataFrame, damping: float = 0.85, doublings: int = 8) -> DataFrame:
