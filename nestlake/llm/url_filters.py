@@ -72,8 +72,8 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules:
     rule blocks or allows; without any, the URL is allowed.  A null URL, or one
     without ``://``, has an empty host and path and is allowed.
 
-    Rules are a list in the program, so their table is small; URLs with a very
-    common token are reduced to one row each in the task that joined them.
+    Tokens are counted before they are shuffled, and the index, which has a row
+    per rule, goes to every task.  So a token in most URLs makes no hot key.
     """
     spark = pages.sparkSession
     rest = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)^.*?://(.*)$", 1)
@@ -91,7 +91,7 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules:
         "id int, action string, pattern string, rule string, tokens array<string>",
     )
     anchors = listed.select("id", F.explode("tokens").alias("token"))
-    seen = tokens.join(anchors.select("token").distinct(), "token", "left_semi").groupBy("token").count()
+    seen = tokens.groupBy("token").count()
     rarest = (
         anchors.join(seen, "token", "left")
         .groupBy("id")
@@ -104,7 +104,7 @@ def judge_urls(pages: DataFrame, key: str = "page_id", url: str = "url", rules:
         fits, F.struct(F.coalesce(F.char_length("rule"), F.lit(-1)).alias("length"), -F.col("id"), "action", "rule")
     )
     return (
-        tokens.join(index, "token", "left")
+        tokens.join(F.broadcast(index), "token", "left")  # no larger than the list of rules
         .groupBy("key", "url", "host", "path")
         .agg(F.max(rank).alias("best"))
         .select(
