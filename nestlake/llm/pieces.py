@@ -24,6 +24,8 @@ from nestlake.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = 32
+#: Bytes of text that a task encodes at a time; a lattice takes many times the space of its text.
+SLICE_BYTES = 1 << 20
 _FRACTION = 1.0 / (1 << 53)
 
 
@@ -34,6 +36,7 @@ class PieceTable:
     ``data`` and ``bounds`` have the bytes of each id.  ``hashes`` has every
     beginning of an ordinary piece, sorted, with the id and log-weight of the
     piece that it is, if any.  ``characters`` has those of one character.
+    Both come with an index of slots.
     ``byte_ids`` and ``byte_weight`` belong to single bytes, and ``alone`` marks
     bytes that no ordinary piece holds.
     """
@@ -41,15 +44,17 @@ class PieceTable:
     data: np.ndarray
     bounds: np.ndarray
     hashes: np.ndarray
+    slots: np.ndarray
     ids: np.ndarray
     weights: np.ndarray
     characters: np.ndarray
+    character_slots: np.ndarray
     byte_ids: np.ndarray
     byte_weight: float
     alone: np.ndarray
 
 
-def load_pieces(path: str, sharpness: float = 1.0) -> PieceTable:
+def load_pieces(path: str, sharpness: float = 0.3) -> PieceTable:
     """The vocabulary in the model file at ``path``, with byte pieces for what it lacks.
 
     A vocabulary of merges has ranks for scores; a piece of rank r then weighs
@@ -92,8 +97,10 @@ def load_pieces(path: str, sharpness: float = 1.0) -> PieceTable:
     for i in ordinary:
         alone[list(texts[i])] = False
     single = np.array([len(texts[i].decode()) == 1 for i in ordinary])
+    characters = np.sort(whole[single])
     return PieceTable(
-        data, bounds, hashes, of_hash, weights, np.sort(whole[single]), byte_ids, float(sharpness * (scores.min() - 1)), alone
+        data, bounds, hashes, by_slot(hashes), of_hash, weights, characters, by_slot(characters), byte_ids,
+        float(sharpness * (scores.min() - 1)), alone,
     )
 
 
@@ -116,7 +123,7 @@ class Lattices:
     def with_more(self, other: Lattices) -> Lattices:
         nodes, edges = len(self.edges), len(self.piece)
         pairs = (
-            (self.origin, other.origin + nodes), (self.last, other.last + nodes), (self.edges, other.edges + edges),
+            (self.origin, other.origin + nodes), (self.last, other.last + nodes), (self.edges, other.edges + np.int32(edges)),
             (self.start, other.start + np.int32(nodes)), (self.piece, other.piece), (self.upper, other.upper),
         )
         return Lattices(*(np.concatenate(x) for x in pairs))
@@ -130,13 +137,12 @@ def _lattices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, table: Pi
     at = node + np.repeat(starts - origin, sizes)
     left = np.repeat(stops, sizes) - at
     lead = np.flatnonzero((data[at] & 0xC0) != 0x80)
-    slots = by_slot(table.hashes)
     edges: list[tuple] = []
     k, length = lead, 0
     while len(k):  # those that some piece begins with go on to the next length
         length += 1
         k = k[left[k] >= length]
-        which, found = find_sorted(hashes.of(at[k], at[k] + length), table.hashes, slots)
+        which, found = find_sorted(hashes.of(at[k], at[k] + length), table.hashes, table.slots)
         k = k[which]
         piece = table.ids[found]
         ok = piece >= 0
@@ -145,7 +151,7 @@ def _lattices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, table: Pi
     # Characters without a piece of their own go byte by byte.
     width = np.diff(np.append(lead, len(at)))
     known = np.zeros(len(lead), bool)
-    known[find_sorted(hashes.of(at[lead], at[lead] + width), table.characters, by_slot(table.characters))[0]] = True
+    known[find_sorted(hashes.of(at[lead], at[lead] + width), table.characters, table.character_slots)[0]] = True
     k = np.flatnonzero(np.repeat(~known, width))
     edges.append((node[k] + 1, node[k], table.byte_ids[data[at[k]]], np.full(len(k), table.byte_weight)))
     into, start, piece, weight = (np.concatenate(x) for x in zip(*edges, strict=True))
@@ -172,7 +178,7 @@ def _lattices(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, table: Pi
         later = later[later + 1 < len(into)] + 1
         later = later[into[later] == into[later - 1]]
     upper[ends[1:] - 1] = 2.0  # the last edge takes what rounding leaves
-    edges_of = np.zeros(n_nodes, np.int64)
+    edges_of = np.zeros(n_nodes, np.int32)
     edges_of[into[first]] = first
     return Lattices(origin, origin + sizes, edges_of, start.astype(np.int32), piece, upper)
 
@@ -184,7 +190,7 @@ class LatticeStore:
     The store starts afresh when it has grown to ``most`` nodes.
     """
 
-    def __init__(self, table: PieceTable, most: int = 6_000_000):
+    def __init__(self, table: PieceTable, most: int = 3_000_000):
         self.table, self._most = table, most
         self._hashes, self._kinds, self.paths = np.zeros(0, np.uint64), np.zeros(0, np.int64), None
 
@@ -281,7 +287,7 @@ def encode_texts(docs: DataFrame, table: PieceTable, key: str = "doc_id", text:
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces), mask=missing)]
 
     keyed = docs.withColumn("_key", F.coalesce(F.col(key).cast("string"), F.lit("")))
-    return add_text_columns(keyed, text, [T.StructField("pieces", T.ArrayType(T.IntegerType()))], compute).drop("_key")
+    return add_text_columns(keyed, text, [T.StructField("pieces", T.ArrayType(T.IntegerType()))], compute, SLICE_BYTES).drop("_key")
 
 
 def decode_texts(rows: DataFrame, table: PieceTable, pieces: str = "pieces", text: str = "decoded") -> DataFrame:

@@ -132,9 +132,10 @@ def sum_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def add_text_columns(
-    docs: DataFrame, text: str, columns: list[T.StructField], compute: Callable[[pa.Array, pa.RecordBatch], list]
+    docs: DataFrame, text: str, columns: list[T.StructField], compute: Callable[[pa.Array, pa.RecordBatch], list],
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
-    """``docs`` with columns that ``compute`` derives from slices of its text column.
+    """``docs`` with columns that ``compute`` derives from slices of its text column, of ``limit`` bytes each.
 
     A column of ``docs`` with the name of a new one gives way to it.
     """
@@ -144,7 +145,7 @@ def add_text_columns(
         raise ValueError("the text column can't be replaced")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, limit):
             kept = [part.column(part.schema.get_field_index(f.name)) for f in old]
             new = [pa.array(x) if isinstance(x, np.ndarray) else x for x in compute(part.column(text), part)]
             yield pa.RecordBatch.from_arrays([*kept, *new], names=[f.name for f in [*old, *columns]])
