@@ -268,7 +268,9 @@ def _with_prefix(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def encode_texts(docs: DataFrame, table: PieceTable, key: str = "doc_id", text: str = "text", seed: int = 0) -> DataFrame:
-    """``docs`` with ``pieces``, one sampled segmentation of each text into piece ids.
+    """``docs`` with ``pieces``, one sampled segmentation of each text into piece ids, and ``lossless``.
+
+    ``lossless`` tells that decoding the pieces gave the text again.
 
     A null text has null pieces, an empty one none.  Rows with equal key and text
     get equal pieces; ``seed`` draws another segmentation for all.
@@ -284,10 +286,14 @@ def encode_texts(docs: DataFrame, table: PieceTable, key: str = "doc_id", text:
         pieces, counts = encode(data, bounds, seeds, stores[0])
         offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
         missing = column.is_null() if column.null_count else None
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces), mask=missing)]
+        again = decode(pieces, table)
+        ends = np.concatenate([[0], np.cumsum(np.diff(table.bounds)[pieces])])[offsets]
+        same = [np.array_equal(data[a:b], again[c:d]) for a, b, c, d in zip(bounds[:-1], bounds[1:], ends[:-1], ends[1:], strict=True)]
+        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(pieces), mask=missing), pa.array(same, pa.bool_())]
 
     keyed = docs.withColumn("_key", F.coalesce(F.col(key).cast("string"), F.lit("")))
-    return add_text_columns(keyed, text, [T.StructField("pieces", T.ArrayType(T.IntegerType()))], compute, SLICE_BYTES).drop("_key")
+    new = [T.StructField("pieces", T.ArrayType(T.IntegerType())), T.StructField("lossless", T.BooleanType())]
+    return add_text_columns(keyed, text, new, compute, SLICE_BYTES).drop("_key")
 
 
 def decode_texts(rows: DataFrame, table: PieceTable, pieces: str = "pieces", text: str = "decoded") -> DataFrame:
@@ -321,12 +327,8 @@ def document_pieces(spark, root: str) -> DataFrame:
     """Every document's sampled pieces, and whether decoding them gives the text back."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     table = load_pieces(tokenizer_path())
-    return decode_texts(encode_texts(docs, table), table).select(
-        "doc_id",
-        "pieces",
-        F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("lossless"),
-    )
+    encoded = encode_texts(docs, table)
+    return encoded.select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"), "lossless")
 
 
 ship_with_tasks(__name__)

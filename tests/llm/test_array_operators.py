@@ -28,7 +28,7 @@ SCHEMA = "doc_id long, text string, score string, pieces string"
 # Made up for the tests: missing, empty, wordless, short, long, repeated and non-Latin texts.
 ODD = [
     None, "", " \n\t ", "a", "one two", "x" * 30_000, "again and " * 3_000, " ▁ tab\tand  spaces \n\r", "漢字 🎉 é ß Ж",
-    "same text here for you and me", "same text here for you and me", "12 345 6.7 %",
+    *["same text here for you and me, retold by unlikely neighbours every midwinter evening"] * 2, "12 345 6.7 %",
 ]
 
 
@@ -64,7 +64,7 @@ def test_pieces_round_trip_and_agree_with_the_library(spark, table):
     library = sentencepiece.SentencePieceProcessor(model_file=pieces.tokenizer_path())
     docs = frame(spark, ODD)
     rows = pieces.decode_texts(pieces.encode_texts(docs, table), table).collect()
-    assert [r.decoded for r in rows] == ODD
+    assert [r.decoded for r in rows] == ODD and all(r.lossless for r in rows)
     for r in rows:
         if r.text and "▁" not in r.text:
             assert library.decode(r.pieces) == r.text
