@@ -9,10 +9,11 @@ sees one count per round to decide whether to stop.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.session import shared_dir
+from nestlake.session import fresh_dir, shared_dir
+from nestlake.sources.tables import write_and_read
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -49,35 +50,32 @@ def shortest_path_lengths(edges: DataFrame, src: str = "src", dst: str = "dst")
 def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """``(vertex, component)``: the least vertex id of each vertex's component.
 
-    Contraction in random order: every round draws a priority for each vertex,
-    points each vertex to the first among itself and its neighbours, follows
-    the pointer once more, and replaces edges by those between the vertices
-    pointed to.  A constant share of the vertices goes in each round, so even a
-    long path takes few rounds, and each works on a smaller graph.
+    Contraction: every round points each vertex to the first among itself and
+    its neighbours, and replaces edges by those between the vertices pointed to.
+    The first round goes by id, which settles stars around their least vertex;
+    later ones go in random order, which about halves even a long path.  Each
+    round works on a smaller graph, written to the shared folder.
     """
+    spark = edges.sparkSession
+    folder = fresh_dir(spark, "components")
     ends = edges.select(F.col(a).alias("v"), F.col(b).alias("n")).where(F.col("v").isNotNull() & F.col("n").isNotNull())
-    members = _cut(ends.unionByName(ends.select(F.col("n").alias("v"), F.col("v").alias("n"))).distinct())
-    left = members.where(F.col("v") != F.col("n"))
+    both = ends.unionByName(ends.select(F.col("n").alias("v"), F.col("v").alias("n"))).distinct()
+    left = members = write_and_read(both, f"{folder}/edges-0")
     roots = members.select("v", F.col("v").alias("root")).distinct()
+    left = left.where(F.col("v") != F.col("n"))
     round_ = 0
     while not left.isEmpty():
         round_ += 1
-
-        def first(vertex: str, salt: int = round_) -> Column:
-            return F.struct(F.xxhash64(F.col(vertex), F.lit(salt)).alias("priority"), F.col(vertex).alias("id"))
-
-        best = left.groupBy("v").agg(F.min(first("n")).alias("n"))
-        step = _cut(best.select("v", F.least(first("v"), F.col("n"))["id"].alias("to")))
-        beyond = step.select(F.col("v").alias("to"), F.col("to").alias("next"))
-        step = _cut(step.join(beyond, "to").select("v", F.col("next").alias("to")))
-        roots = _cut(
-            roots.join(step.withColumnRenamed("v", "root"), "root", "left").select("v", F.coalesce("to", "root").alias("root"))
-        )
+        rank = F.lit(0) if round_ == 1 else F.xxhash64("id", F.lit(round_))
+        near = left.select("v", F.col("n").alias("id")).unionByName(left.select("v", F.col("v").alias("id")))
+        step = near.groupBy("v").agg(F.min(F.struct(rank.alias("rank"), "id"))["id"].alias("to"))
+        step = write_and_read(step, f"{folder}/step-{round_}")
+        moved = step.select(F.col("v").alias("root"), "to")
+        roots = roots.join(moved, "root", "left").select("v", F.coalesce("to", "root").alias("root"))
         other = step.select(F.col("v").alias("n"), F.col("to").alias("m"))
-        left = _cut(
-            left.join(step, "v").join(other, "n").select(F.col("to").alias("v"), F.col("m").alias("n"))
-            .where(F.col("v") != F.col("n")).distinct()
-        )
+        pairs = left.join(step, "v").join(other, "n").select(F.col("to").alias("v"), F.col("m").alias("n"))
+        left = write_and_read(pairs.where(F.col("v") != F.col("n")).distinct(), f"{folder}/edges-{round_}")
+    roots = write_and_read(roots, f"{folder}/roots")
     least = roots.groupBy("root").agg(F.min("v").alias("component"))
     return roots.join(least, "root").select(F.col("v").alias("vertex"), "component")
 
