@@ -57,7 +57,7 @@ class PieceTable:
 def load_pieces(path: str, sharpness: float = 0.3) -> PieceTable:
     """The vocabulary in the model file at ``path``, with byte pieces for what it lacks.
 
-    A vocabulary of merges has ranks for scores; a piece of rank r then weighs
+    A vocabulary of merges has whole numbers, its ranks, for scores; a piece of rank r then weighs
     1 / (r + 10), as frequencies fall with rank.  Otherwise scores are
     log-probabilities.  ``sharpness`` multiplies log-weights: 0 makes all paths
     equally likely, large values leave only the best.
@@ -80,7 +80,7 @@ def load_pieces(path: str, sharpness: float = 0.3) -> PieceTable:
     if any(b" " in texts[i].lstrip(b" ") for i in ordinary):
         raise ValueError("pieces that go on after a space aren't supported")
     scores = np.array([model.get_score(i) for i in ordinary])
-    if len(scores) > 2 and np.all(np.diff(np.sort(scores[scores > -1e8])) == 1):
+    if np.all(scores == np.round(scores)):
         scores = -np.log(10 + np.maximum(-scores, 0).clip(max=size))
     data, bounds = text_bytes(pa.array(texts, pa.binary()))
     ids = np.array(ordinary, np.int32)

@@ -29,6 +29,7 @@ SCHEMA = "doc_id long, text string, score string, pieces string"
 ODD = [
     None, "", " \n\t ", "a", "one two", "x" * 30_000, "again and " * 3_000, " ▁ tab\tand  spaces \n\r", "漢字 🎉 é ß Ж",
     *["same text here for you and me, retold by unlikely neighbours every midwinter evening"] * 2, "12 345 6.7 %",
+    *["extraordinarily unpredictable segmentations notwithstanding, " * 9] * 2,
 ]
 
 
@@ -71,7 +72,7 @@ def test_pieces_round_trip_and_agree_with_the_library(spark, table):
     again = {r.doc_id: r.pieces for r in pieces.encode_texts(docs.repartition(5), table).collect()}
     assert again == {r.doc_id: r.pieces for r in rows}
     other = {r.doc_id: r.pieces for r in pieces.encode_texts(docs, table, seed=1).collect()}
-    assert other[9] != again[9] and again[9] != again[10]  # rows draw for themselves
+    assert other[6] != again[6] and other[12] != again[12] != again[13]  # rows draw for themselves
     assert pieces.encode_texts(docs.limit(0), table).count() == 0
 
 
