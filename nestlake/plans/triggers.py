@@ -9,9 +9,6 @@ from nestlake.sources.tables import read_table
 
 DEFAULT_LANGUAGES = ("en", "fr", "de", "es", "ja")
 
-# Upper bound on triggers x languages for the combinations checked by missing_translations.
-MAX_COMBINATIONS = 1_000_000
-
 
 def trim_space(col: Column) -> Column:
     """Strip outer white space, Unicode spaces included (``F.trim`` strips only ASCII spaces)."""
@@ -46,10 +43,6 @@ def missing_translations(spark: SparkSession, root: str) -> DataFrame:
     present = lab.where(F.length(trim_space(F.col("label"))) > 0).select(
         F.col("id").alias("evol_trigger_id"), "language"
     ).distinct()
-    # Triggers and languages are small catalogues; every combination is a
-    # candidate.  Their sizes are checked before the product is formed.
-    n = triggers.count() * languages.count()
-    if n > MAX_COMBINATIONS:
-        raise ValueError(f"{n} trigger-language combinations exceed the bound of {MAX_COMBINATIONS}")
-    wanted = triggers.crossJoin(F.broadcast(languages))
+    # Every combination of a trigger and a language is a candidate for the result.
+    wanted = triggers.crossJoin(languages)
     return wanted.join(present, ["evol_trigger_id", "language"], "left_anti")

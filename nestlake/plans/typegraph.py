@@ -15,9 +15,6 @@ from nestlake.operators.graph import pagerank, shortest_path_lengths
 from nestlake.plans.history import current_creatures
 from nestlake.sources.tables import read_table
 
-# Upper bound on the number of types for jobs whose output is a full type-by-type matrix.
-MAX_TYPES = 10_000
-
 
 def damage_edges(type_raw: DataFrame) -> DataFrame:
     """Distinct edges ``src -> dst``: ``dst``'s URL id listed in ``src``'s double_damage_to."""
@@ -46,17 +43,14 @@ def type_effectiveness_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Attacker-by-defender damage multipliers, checking both sides of each relation agree."""
     raw = read_table(spark, root, "type_raw")
     ids = raw.select(F.col("id")).distinct()
-    n = ids.count()
-    if n > MAX_TYPES:
-        raise ValueError(f"{n} types exceed the bound of {MAX_TYPES} for a full damage matrix")
     to_side = damage_edges(raw).select(F.col("src").alias("attacker_id"), F.col("dst").alias("defender_id"))
     frm = raw.select(F.col("id").alias("defender_id"), F.explode("damage_relations.double_damage_from.url").alias("u"))
     from_side = frm.select(url_id("u").alias("attacker_id"), "defender_id").where(F.col("attacker_id").isNotNull()).distinct()
     stated = to_side.withColumn("t", F.lit(True)).join(
         from_side.withColumn("f", F.lit(True)), ["attacker_id", "defender_id"], "full"
     )
-    # The matrix has one cell per ordered pair of types; the type catalogue is bounded (checked above).
-    cells = F.broadcast(ids.select(F.col("id").alias("attacker_id"))).crossJoin(ids.select(F.col("id").alias("defender_id")))
+    # The matrix has one cell per ordered pair of types.
+    cells = ids.select(F.col("id").alias("attacker_id")).crossJoin(ids.select(F.col("id").alias("defender_id")))
     m = cells.join(stated, ["attacker_id", "defender_id"], "left")
     t = F.coalesce(F.col("t"), F.lit(False))
     f = F.coalesce(F.col("f"), F.lit(False))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import http.client
 import time
 import urllib.error
 import urllib.request
@@ -33,7 +34,13 @@ from nestlake.sources.fetch_log import LOG_SCHEMA
 
 Transport = Callable[[str, float], tuple[int, str | None]]
 
-RETRY_STATUSES = {429, 500, 502, 503, 504}
+#: Fetch-log lines that a task holds before it passes them on.
+LINES_PER_BATCH = 200
+
+
+def is_failure(status: int) -> bool:
+    """Whether a request is worth another try: too many requests, or any server error."""
+    return status == 429 or status >= 500
 
 
 def http_transport(url: str, timeout: float) -> tuple[int, str | None]:
@@ -53,6 +60,8 @@ def _response_id(kind: str, resource_id: int, attempt: int, at: dt.datetime) ->
 
 
 def _fetcher(url_template: str, transport: Transport, timeout: float, max_attempts: int, backoff: float):
+    columns = [f.name for f in LOG_SCHEMA.fields]
+
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lines = []
@@ -63,7 +72,7 @@ def _fetcher(url_template: str, transport: Transport, timeout: float, max_attemp
                     start = time.monotonic()
                     try:
                         status, body = transport(url, timeout)
-                    except (OSError, TimeoutError) as exc:
+                    except (OSError, http.client.HTTPException, UnicodeDecodeError) as exc:
                         status, body = 503, f"transport error: {exc}"
                     elapsed = int((time.monotonic() - start) * 1000)
                     now = dt.datetime.now(dt.timezone.utc)
@@ -80,11 +89,14 @@ def _fetcher(url_template: str, transport: Transport, timeout: float, max_attemp
                             "body": body if status != 404 else None,
                         }
                     )
-                    if status not in RETRY_STATUSES:
+                    if not is_failure(status):
                         break
                     if attempt + 1 < max_attempts:
                         time.sleep(backoff * (2**attempt))
-            yield pd.DataFrame(lines, columns=[f.name for f in LOG_SCHEMA.fields])
+                if len(lines) >= LINES_PER_BATCH:
+                    yield pd.DataFrame(lines, columns=columns)
+                    lines = []
+            yield pd.DataFrame(lines, columns=columns)
 
     return fetch
 
