@@ -139,7 +139,10 @@ def with_next_flagged(
     inner = Window.partitionBy(*keys, b).orderBy(*sort)
     data = data.withColumn("__rn", F.row_number().over(inner))
     marked = F.when(F.col(flag), F.struct(*[F.col(c) for c in sort], F.col("__rn").alias("rn")))
-    data = data.withColumn("__inner", F.min(marked).over(inner.rowsBetween(1, Window.unboundedFollowing)))
+    # Later rows are looked up in descending order: a frame that only grows costs
+    # one step a row, one that shrinks is computed anew for each.
+    later = Window.partitionBy(*keys, b).orderBy(F.desc("__rn")).rowsBetween(Window.unboundedPreceding, -1)
+    data = data.withColumn("__inner", F.min(marked).over(later))
     summary = data.groupBy(*keys, b).agg(F.count(F.lit(1)).alias("__n"), F.min(marked).alias("__first"))
     outer = Window.partitionBy(*keys).orderBy(b)
     summary = summary.select(
@@ -154,7 +157,7 @@ def with_next_flagged(
             F.col("__first").isNotNull(),
             F.struct(*[F.col("__first")[c] for c in sort], (F.col("__before") + F.col("__first.rn")).alias("rn")),
         ))
-        .over(Window.partitionBy(*[f"__k{i}" for i in range(len(keys))]).orderBy("__b").rowsBetween(1, Window.unboundedFollowing))
+        .over(Window.partitionBy(*[f"__k{i}" for i in range(len(keys))]).orderBy(F.desc("__b")).rowsBetween(Window.unboundedPreceding, -1))
         .alias("__carry"),
     )
     cond = [F.col(k).eqNullSafe(F.col(f"__k{i}")) for i, k in enumerate(keys)] + [F.col(b) == F.col("__b")]

@@ -87,13 +87,27 @@ def _fingerprint(value: F.Column) -> F.Column:
     return F.sha2(F.to_json(F.struct(value.alias("v")), {"ignoreNullFields": "false"}), 256)
 
 
+def _set_summary(digest: F.Column, among: F.Column) -> F.Column:
+    # Size and two independent hashes of a set of distinct digests; unlike a
+    # collected set, it stays a few bytes however many members there are.
+    first, second = F.xxhash64(digest), F.xxhash64(F.lit("second"), digest)
+    return F.struct(
+        F.count(F.when(among, 1)).alias("n"),
+        F.bit_xor(F.when(among, first)).alias("first"),
+        F.bit_xor(F.when(among, second)).alias("second"),
+    )
+
+
 def _value_sets(df: DataFrame, key: str, order: str, columns: list[str]) -> DataFrame:
-    # The set of each column's values per (key, stamp), reduced to a fingerprint
-    # right after the aggregate so later joins move digests, not documents.
-    # Values are wrapped in a struct so a null value is a member of the set;
-    # sorting makes equal sets serialise equally.
-    aggs = [_fingerprint(F.array_sort(F.collect_set(F.struct(F.col(c).alias("v"))))).alias(c) for c in columns]
-    return df.groupBy(key, order).agg(F.count(F.lit(1)).alias("n_rows_at_stamp"), *aggs)
+    # A summary of each column's set of values per (key, stamp).  Values become
+    # digests in the scan and repeats are combined before the shuffle.
+    values = F.array(*[F.struct(F.lit(c).alias("column"), _fingerprint(F.col(c)).alias("digest")) for c in columns])
+    distinct = df.select(key, order, F.explode(values).alias("__v")).select(
+        key, order, F.col("__v.column").alias("__column"), F.col("__v.digest").alias("__digest")
+    ).groupBy(key, order, "__column", "__digest").agg(F.count(F.lit(1)).alias("__n"))
+    rows = F.sum(F.when(F.col("__column") == columns[0], F.col("__n"))).alias("n_rows_at_stamp")
+    sets = [_set_summary(F.col("__digest"), F.col("__column") == c).alias(c) for c in columns]
+    return distinct.groupBy(key, order).agg(rows, *sets)
 
 
 def _renamed(df: DataFrame, suffix: str, keep: list[str]) -> DataFrame:
@@ -117,14 +131,13 @@ def validity_intervals(df: DataFrame, key: str = "id", order: str = "dtinsert")
     """Slowly changing history: one interval per run of loads with equal content.
 
     A load's content is the set of its distinct rows (ignoring the stamp),
-    kept as a fingerprint and a size; intervals start where the fingerprint
-    differs from the previous load's.
+    kept as a size and two hashes of the rows' digests; intervals start where
+    these differ from the previous load's.
     """
-    content_cols = [c for c in df.columns if c != order]
-    rows = F.array_sort(F.collect_set(F.struct(*content_cols)))
-    content = df.groupBy(key, order).agg(rows.alias("__rows")).select(
-        key, order, _fingerprint(F.col("__rows")).alias("__fp"), F.size("__rows").alias("__n_contents")
-    )
+    row = row_fingerprint(df.drop(order)).alias("__digest")
+    content = df.select(key, order, row).distinct().groupBy(key, order).agg(
+        _set_summary(F.col("__digest"), F.lit(True)).alias("__fp")
+    ).withColumn("__n_contents", F.col("__fp.n"))
     stamps = with_neighbours(content, key, order, prev="__prev", next_="__next")
     prev = content.select(key, F.col(order).alias("__prev"), F.col("__fp").alias("__prev_fp"))
     with_prev = stamps.join(prev, [key, "__prev"], "left")

@@ -24,7 +24,7 @@ from nestlake.sources.fetch_log import (
     valid_lines,
 )
 from nestlake.sources.ingest import raw_rows
-from nestlake.sources.tables import read_documents, read_table, write_and_read
+from nestlake.sources.tables import read_table, write_and_read
 
 
 def log_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -32,9 +32,13 @@ def log_lines(spark: SparkSession, root: str) -> DataFrame:
     return classified(read_table(spark, root, "api_responses"))
 
 
-def land(spark: SparkSession, lines: DataFrame, landing_dir: str, kinds=None) -> DataFrame:
+def land(
+    spark: SparkSession, lines: DataFrame, landing_dir: str, kinds=None, landed_before: DataFrame | None = None
+) -> DataFrame:
     """Check for unresolved failures, append valid bodies under ``landing_dir`` and return this run's lines.
 
+    Responses whose ``response_id`` is in ``landed_before`` are not landed again.
+
     Landing keeps every fetch: each run appends into its own ``run=<id>``
     folder (with one folder per kind inside), so later runs never re-read or
     re-ingest what earlier runs landed.
@@ -43,7 +47,10 @@ def land(spark: SparkSession, lines: DataFrame, landing_dir: str, kinds=None) ->
     assert_no_unresolved(scope)
     run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
     run_dir = f"{landing_dir.rstrip('/')}/run={run_id}"
-    append_landing(landed_rows(scope, kinds), run_dir)
+    rows = landed_rows(scope, kinds)
+    if landed_before is not None:
+        rows = rows.join(landed_before, "response_id", "left_anti")
+    append_landing(rows, run_dir)
     return read_landing(spark, run_dir, list(kinds) if kinds is not None else None)
 
 
@@ -186,7 +193,7 @@ def upsert_creature_raw(spark: SparkSession, root: str, out_dir: str | None = No
     so readers see either the old or the new table; rerunning with the same
     input produces the same rows.
     """
-    current = read_documents(spark, root, "creature_raw")
+    current = read_table(spark, root, "creature_raw")
     landed = landed_rows(log_lines(spark, root), ["creature"])
     incoming = _incoming_with_tiebreak(landed)
     merged = upsert_latest(current, incoming.select(*current.columns, "__tiebreak"), tiebreak="__tiebreak")

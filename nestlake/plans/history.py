@@ -14,7 +14,7 @@ from nestlake.operators.versions import (
     rows_as_of,
     validity_intervals,
 )
-from nestlake.sources.tables import read_documents, read_table
+from nestlake.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
@@ -27,9 +27,8 @@ def current_creatures(spark: SparkSession, root: str, columns: list[str] | None
     without, whole rows are returned, deduplicated.
     """
     if columns is None:
-        return latest_rows(read_documents(spark, root, "creature_raw"))
-    reader = read_documents if "moves" in columns else read_table
-    return latest_projection(reader(spark, root, "creature_raw"), columns)
+        return latest_rows(read_table(spark, root, "creature_raw"))
+    return latest_projection(read_table(spark, root, "creature_raw"), columns)
 
 
 def entity_latest_version(spark: SparkSession, root: str) -> DataFrame:
@@ -39,19 +38,19 @@ def entity_latest_version(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_snapshot_as_of(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """The creature table as it stood at ``as_of`` (time travel over load stamps)."""
-    return rows_as_of(read_documents(spark, root, "creature_raw"), as_of)
+    return rows_as_of(read_table(spark, root, "creature_raw"), as_of)
 
 
 def duplicate_document_report(spark: SparkSession, root: str) -> DataFrame:
     """Re-landing per creature id: rows, exact repeats, versions and loads."""
-    return duplicate_report(read_documents(spark, root, "creature_raw"))
+    return duplicate_report(read_table(spark, root, "creature_raw"))
 
 
 def entity_change_log(spark: SparkSession, root: str) -> DataFrame:
     """Which top-level fields changed at each load of each creature id."""
-    return change_log(read_documents(spark, root, "creature_raw"))
+    return change_log(read_table(spark, root, "creature_raw"))
 
 
 def entity_history_scd2(spark: SparkSession, root: str) -> DataFrame:
     """Validity intervals between content changes of each creature id."""
-    return validity_intervals(read_documents(spark, root, "creature_raw"))
+    return validity_intervals(read_table(spark, root, "creature_raw"))

@@ -21,7 +21,7 @@ from nestlake.plans.questions import StagingInputs, chain_roots
 from nestlake.session import fresh_dir
 from nestlake.sources.fetch_log import append_landing, landed_rows, read_landing
 from nestlake.sources.ingest import parse_documents
-from nestlake.sources.tables import read_documents, read_table, write_table
+from nestlake.sources.tables import read_table, write_table
 
 # ---------------------------------------------------------------------------
 # sources and sinks
@@ -128,7 +128,7 @@ def unnest_inner(spark: SparkSession, root: str) -> DataFrame:
 
 def unnest_chained(spark: SparkSession, root: str) -> DataFrame:
     """Unnest moves, then each move's learn details (rows before deduplication)."""
-    return staging.moves_rows(read_documents(spark, root, "creature_raw"))
+    return staging.moves_rows(read_table(spark, root, "creature_raw"))
 
 
 def unnest_siblings(spark: SparkSession, root: str) -> DataFrame:
@@ -262,7 +262,7 @@ def union_all(spark: SparkSession, root: str) -> DataFrame:
 
 def url_ids(spark: SparkSession, root: str) -> DataFrame:
     """Foreign keys from URLs: each distinct move URL in the raw creatures and its id (null when none)."""
-    raw = read_documents(spark, root, "creature_raw")
+    raw = read_table(spark, root, "creature_raw")
     urls = raw.select(F.explode("moves.move.url").alias("url")).distinct()
     return urls.select("url", url_id("url").alias("id"))
 

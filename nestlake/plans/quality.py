@@ -16,7 +16,7 @@ from nestlake.functions.links import url_id, url_kind
 from nestlake.operators.linkscan import link_occurrences
 from nestlake.plans.staging import staging_frame
 from nestlake.session import fresh_dir
-from nestlake.sources.tables import read_documents, read_table, write_table
+from nestlake.sources.tables import read_table, write_table
 
 RAW_TABLE_NAMES = ("creature_raw", "chain_raw", "type_raw", "trigger_raw")
 
@@ -59,7 +59,7 @@ def entity_validation_report(spark: SparkSession, root: str, out_dir: str | None
     Writes the report and, separately, the rows that break no rule, unchanged,
     so the load can continue with clean rows only.
     """
-    raw = read_documents(spark, root, "creature_raw")
+    raw = read_table(spark, root, "creature_raw")
     checked = with_violations(raw)
     out_dir = out_dir or fresh_dir(spark, "validation")
     write_table(checked.where(F.size("violations") == 0).select(*raw.columns), f"{out_dir}/creature_clean.parquet")
@@ -75,7 +75,7 @@ def all_links(spark: SparkSession, root: str, wanted: dict | None = None) -> Dat
     tables = RAW_TABLE_NAMES if wanted is None else [t for t in RAW_TABLE_NAMES if t in wanted]
     frames = [
         link_occurrences(
-            (read_documents if t == "creature_raw" else read_table)(spark, root, t),
+            read_table(spark, root, t),
             wanted=None if wanted is None else wanted[t],
         ).withColumn(
             "source_table", F.lit(t)

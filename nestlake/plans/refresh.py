@@ -1,8 +1,8 @@
 """Lake maintenance: the full refresh and table compaction.
 
-``refresh_lake`` is the entry point a scheduler runs: land the fetch log,
-append the new documents to the four raw tables under one run stamp, and
-rebuild every staging table from the result.  Each step writes its output
+``refresh_lake`` is the entry point a scheduler runs, again and again: land
+what is new in the fetch log, append the documents to the four raw tables
+under one run stamp, and rebuild every staging table from the result.  Each step writes its output
 and the next step reads what was written, so a failure can be resumed from
 the last completed table instead of from the sources.
 """
@@ -11,17 +11,17 @@ from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nestlake.functions.scalars import DEFAULT_RUN_TS
 from nestlake.plans.fetches import land, log_lines
 from nestlake.plans.staging import STAGING_SPECS, staging_frame
 from nestlake.schemas import RAW_TABLES
 from nestlake.session import fresh_dir, shared_dir
 from nestlake.sources.ingest import raw_rows
-from nestlake.sources.tables import read_documents, read_table, table_path, write_table
+from nestlake.sources.tables import read_if_written, read_table, table_path, write_and_read, write_table
 
 
 def compact_table(spark: SparkSession, path: str, max_files: int) -> DataFrame:
@@ -40,7 +40,7 @@ def compact_staging_table(spark: SparkSession, root: str, max_files: int = 10, o
     """Build the moves staging table with adaptive file sizing, then compact it to at most ``max_files`` files."""
     out_dir = out_dir or fresh_dir(spark, "compact")
     path = f"{out_dir}/stg_moves"
-    write_table(staging_frame(read_documents(spark, root, "creature_raw"), "stg_moves"), path)
+    write_table(staging_frame(read_table(spark, root, "creature_raw"), "stg_moves"), path)
     return compact_table(spark, path, max_files)
 
 
@@ -51,44 +51,60 @@ def refresh_lake(
     run_ts: dt.datetime | None = None,
     concurrent_writes: int = 4,
 ) -> DataFrame:
-    """Land the log, extend the raw tables, rebuild all staging tables; returns a row count per table.
-
-    ``root`` holds the fetch log and the current raw tables; the refreshed
-    lake is written under ``lake_dir`` (``landing/``, ``raw/``, ``staging/``).
-    Tables of one layer do not depend on each other, so up to
-    ``concurrent_writes`` of them are written at the same time: each staging
-    write ends in a stage of only as many tasks as its file cap, which alone
-    would leave most of a large cluster idle.
+    """Land new responses, add them to the raw tables, rebuild all staging tables.
+
+    ``root`` holds the fetch log and the raw tables that the lake starts from;
+    the lake itself lives under ``lake_dir`` (``landing/``, ``raw/``,
+    ``staging/``), which later refreshes are given again.  The first refresh
+    copies the raw tables there; each later one appends only documents of
+    responses that no earlier refresh has landed.  All new rows carry
+    ``run_ts``, by default the present.
+
+    Responses count as landed once all raw tables hold them.  A refresh that
+    was stopped before that adds its documents again under the next run's
+    stamp, as an ordinary repeated load; none is lost.
+
+    Returns one row per table: its rows after the run and, for raw tables, how
+    many this run added.  Tables of one layer do not depend on each other, so
+    up to ``concurrent_writes`` of them are written at the same time.
     """
-    run_ts = run_ts or DEFAULT_RUN_TS
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     lake_dir = lake_dir or fresh_dir(spark, "lake")
-    landed = land(spark, log_lines(spark, root), f"{lake_dir}/landing")
+    remembered = f"{lake_dir}/landed_responses"
+    landed = land(
+        spark, log_lines(spark, root), f"{lake_dir}/landing", landed_before=read_if_written(spark, remembered)
+    )
 
-    def write_raw(kind: str, table: str) -> tuple[str, str]:
-        current = read_table(spark, root, table)
-        new_rows = raw_rows(landed, kind, run_ts).select(*current.columns)
+    def write_raw(kind: str, table: str) -> DataFrame:
         path = table_path(f"{lake_dir}/raw", table)
-        write_table(current.unionByName(new_rows), path)
-        return f"raw/{table}", path
-
-    def write_staging(name: str) -> tuple[str, str]:
-        spec = STAGING_SPECS[name]
-        raw = spark.read.parquet(table_path(f"{lake_dir}/raw", spec.source))
+        given = read_table(spark, root, table)
+        new_rows = raw_rows(landed, kind, run_ts).select(*given.columns)
+        if read_if_written(spark, path) is None:
+            write_table(given.unionByName(new_rows), path)
+        else:
+            write_table(new_rows, path, mode="append")
+        n_added = landed.where(F.col("kind") == kind).agg(F.lit(0).alias("n_rows"), F.count(F.lit(1)).alias("n_added"))
+        return row_count(table, path).unionByName(n_added.withColumn("table_name", F.lit(table)))
+
+    def write_staging(name: str) -> DataFrame:
+        raw = read_table(spark, f"{lake_dir}/raw", STAGING_SPECS[name].source)
         path = f"{lake_dir}/staging/{name}"
-        write_table(staging_frame(raw, name, run_ts), path, max_files=spec.max_files)
-        return f"staging/{name}", path
+        write_table(staging_frame(raw, name, run_ts), path)
+        return row_count(name, path)
+
+    def row_count(table: str, path: str) -> DataFrame:
+        n_rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
+        return n_rows.select(F.lit(table).alias("table_name"), "n_rows", F.lit(None).cast("bigint").alias("n_added"))
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
-        written = dict(pool.map(lambda kv: write_raw(*kv), RAW_TABLES.items()))
-        written.update(pool.map(write_staging, STAGING_SPECS))
-    counts = [
-        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table"), "n_rows")
-        for name, path in written.items()
-    ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        counts = list(pool.map(lambda kv: write_raw(*kv), RAW_TABLES.items()))
+        write_table(landed.select("response_id"), remembered, mode="append")
+        counts += pool.map(write_staging, STAGING_SPECS)
+    report = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_added").alias("n_added")
+    )
+    # Written, since the next refresh replaces the staging files that it counts.
+    return write_and_read(report, f"{lake_dir}/reports/{run_ts:%Y%m%dT%H%M%S%f}")
 
 
 def lake_refresh(spark: SparkSession, root: str) -> DataFrame:

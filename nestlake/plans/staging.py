@@ -23,7 +23,7 @@ from nestlake.functions.links import link_columns, url_id
 from nestlake.operators.nested import flatten_tree, normalize
 from nestlake.schemas import CHAIN_MAX_DEPTH, EVOLUTION_DETAIL, LINK
 from nestlake.session import fresh_dir
-from nestlake.sources.tables import read_documents, read_table, write_and_read
+from nestlake.sources.tables import read_table, write_and_read
 
 # ---------------------------------------------------------------------------
 # creature documents
@@ -211,14 +211,6 @@ def chain_root_rows(chain_raw: DataFrame) -> DataFrame:
 # declarations and jobs
 
 
-# Staging tables that unnest the large ``moves`` arrays; their raw scans are
-# spread over the cluster's cores before unnesting (see ``read_documents``).
-HEAVY_TABLES = {"stg_moves"}
-
-# Session setting that turns the per-table file caps off (e.g. on a large cluster).
-FILE_CAPS_CONF = "spark.nestlake.staging.fileCaps"
-
-
 @dataclass(frozen=True)
 class StagingSpec:
     """One staging table: its raw source, its transform and its file cap."""
@@ -261,8 +253,7 @@ def staging_frame(raw: DataFrame, name: str, run_ts: dt.datetime | None = None)
 def staging_from_lake(spark: SparkSession, root: str, name: str, run_ts: dt.datetime | None = None) -> DataFrame:
     """Staging rows computed in-plan from the raw table in ``root``."""
     spec = STAGING_SPECS[name]
-    reader = read_documents if name in HEAVY_TABLES else read_table
-    return staging_frame(reader(spark, root, spec.source), name, run_ts)
+    return staging_frame(read_table(spark, root, spec.source), name, run_ts)
 
 
 def build_staging_table(
@@ -271,23 +262,14 @@ def build_staging_table(
     name: str,
     out_dir: str | None = None,
     run_ts: dt.datetime | None = None,
-    max_files: int | None = -1,
 ) -> DataFrame:
     """Build one staging table from ``root``, overwrite it under ``out_dir`` and read it back.
 
-    ``max_files=-1`` uses the table's declared cap, unless the session sets
-    ``spark.nestlake.staging.fileCaps=false``; ``None`` lets adaptive
-    execution size the files (what a large deployment wants: a cap funnels
-    the final write into that many tasks).
+    The table is written in at most its declared number of files.
     """
-    spec = STAGING_SPECS[name]
-    cap = max_files
-    if max_files == -1:
-        caps_on = spark.conf.get(FILE_CAPS_CONF, "true").lower() != "false"
-        cap = spec.max_files if caps_on else None
     out_dir = out_dir or fresh_dir(spark, "staging")
     rows = staging_from_lake(spark, root, name, run_ts)
-    return write_and_read(rows, f"{out_dir.rstrip('/')}/{name}", max_files=cap)
+    return write_and_read(rows, f"{out_dir.rstrip('/')}/{name}", max_files=STAGING_SPECS[name].max_files)
 
 
 def stg_entity(spark: SparkSession, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ Writes replace the whole table; the number of output files can be bounded.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,20 +19,14 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_documents(spark: SparkSession, root: str, name: str, per_core: int = 2) -> DataFrame:
-    """Scan a table of nested documents, spread over the cluster's cores.
-
-    One document row unnests into hundreds of rows, so the work per input row
-    is large.  A scan with fewer splits than cores (a small table written as
-    a few row groups) is rebalanced round-robin right after the scan; column
-    pruning and filters still reach the scan.  A large table already has
-    more splits than cores and is left as it is.
-    """
-    df = read_table(spark, root, name)
-    target = spark.sparkContext.defaultParallelism * per_core
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where no finished write has left one."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return None
 
 
 def write_table(df: DataFrame, path: str, max_files: int | None = None, mode: str = "overwrite") -> None:

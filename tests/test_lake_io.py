@@ -7,8 +7,10 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from nestlake.plans import fetches, quality, refresh, staging
+from nestlake.schemas import DOC_SCHEMAS
 from nestlake.sources.fetch_log import UnresolvedFetchError, assert_no_unresolved, classified
 from nestlake.sources.tables import read_table
 from tests.compare import duckdb_rows
@@ -29,6 +31,17 @@ def _valid_bodies(root, kind):
     return out
 
 
+def _as_declared(value, dtype):
+    """A parsed JSON value with exactly the fields of its declared type; missing ones are null."""
+    if value is None:
+        return None
+    if isinstance(dtype, StructType):
+        return {f.name: _as_declared(value.get(f.name), f.dataType) for f in dtype.fields}
+    if isinstance(dtype, ArrayType):
+        return [_as_declared(v, dtype.elementType) for v in value]
+    return value
+
+
 def test_ingest_reads_declared_schema(spark, lake):
     got = fetches.ingest_raw_creatures(spark, lake)
     docs = _valid_bodies(lake, "creature")
@@ -87,15 +100,27 @@ def test_validation_passes_clean_rows_on(spark, lake):
     assert report.agg(F.sum("n_rows")).first()[0] == checked.select(F.explode("violations")).count()
 
 
-def test_refresh_appends_landed_documents(spark, sf001):
+def test_refresh_adds_new_documents_once(spark, sf001):
     lake_dir = tempfile.mkdtemp(prefix="refresh-test-")
-    counts = {r["table"]: r["n_rows"] for r in refresh.refresh_lake(spark, sf001, lake_dir=lake_dir).collect()}
-    assert len(counts) == 4 + len(staging.STAGING_SPECS)
-    landed = {k: len(_valid_bodies(sf001, k)) for k in ["creature", "type", "evolution-trigger", "evolution-chain"]}
-    assert counts["raw/creature_raw"] == read_table(spark, sf001, "creature_raw").count() + landed["creature"]
-    assert counts["raw/chain_raw"] == read_table(spark, sf001, "chain_raw").count() + landed["evolution-chain"]
-    raw = spark.read.parquet(f"{lake_dir}/raw/creature_raw.parquet")
-    assert counts["staging/stg_entity"] == staging.staging_frame(raw, "stg_entity").count()
+    first = {r["table_name"]: r for r in refresh.refresh_lake(spark, sf001, lake_dir=lake_dir).collect()}
+    assert len(first) == 4 + len(staging.STAGING_SPECS)
+    kinds = {"creature_raw": "creature", "type_raw": "type", "trigger_raw": "evolution-trigger", "chain_raw": "evolution-chain"}
+    for table, kind in kinds.items():
+        assert first[table]["n_added"] == len(_valid_bodies(sf001, kind))
+        assert first[table]["n_rows"] == read_table(spark, sf001, table).count() + first[table]["n_added"]
+    raw = read_table(spark, f"{lake_dir}/raw", "creature_raw")
+    assert first["stg_entity"]["n_rows"] == staging.staging_frame(raw, "stg_entity").count()
+    assert first["stg_entity"]["n_added"] is None
+
+    # A landed document of a known id is the current one.
+    landed = {d["id"] for d in _valid_bodies(sf001, "creature")}
+    latest = raw.groupBy("id").agg(F.max("dtinsert").alias("stamp")).collect()
+    run_stamp = max(r["stamp"] for r in latest)
+    assert {r["id"] for r in latest if r["stamp"] == run_stamp} == landed
+
+    again = {r["table_name"]: r for r in refresh.refresh_lake(spark, sf001, lake_dir=lake_dir).collect()}
+    assert {t: r["n_rows"] for t, r in again.items()} == {t: r["n_rows"] for t, r in first.items()}
+    assert all(again[table]["n_added"] == 0 for table in kinds)
 
 
 def test_landing_fails_on_unresolved_last_attempt(spark):
@@ -138,19 +163,10 @@ def test_questions_read_written_staging_tables(spark, sf001):
         assert in_plan == written
 
 
-def test_file_caps_can_be_switched_off(spark, sf001):
-    out = tempfile.mkdtemp(prefix="staging-nocap-")
-    spark.conf.set(staging.FILE_CAPS_CONF, "false")
-    try:
-        df = staging.build_staging_table(spark, sf001, "stg_types", out_dir=out)
-    finally:
-        spark.conf.unset(staging.FILE_CAPS_CONF)
-    assert df.count() == staging.staging_from_lake(spark, sf001, "stg_types").count()
-
-
 @pytest.mark.parametrize(
     "job,kind",
     [
+        (fetches.ingest_raw_creatures, "creature"),
         (fetches.ingest_raw_types, "type"),
         (fetches.ingest_raw_triggers, "evolution-trigger"),
         (fetches.ingest_raw_chains, "evolution-chain"),
@@ -158,11 +174,10 @@ def test_file_caps_can_be_switched_off(spark, sf001):
 )
 def test_ingest_every_kind_round_trips(spark, lake, job, kind):
     got = job(spark, lake)
-    docs = _valid_bodies(lake, kind)
-    want = sorted((d["id"], d.get("name") if kind != "evolution-chain" else None) for d in docs)
-    name = F.col("name") if "name" in got.columns else F.lit(None).cast("string")
-    have = sorted((r[0], r[1]) for r in got.select("id", name).collect())
-    assert have == want
+    schema = DOC_SCHEMAS[kind]
+    want = sorted(json.dumps(_as_declared(d, schema), sort_keys=True) for d in _valid_bodies(lake, kind))
+    rows = got.drop("dtinsert").collect()
+    assert sorted(json.dumps(r.asDict(recursive=True), sort_keys=True) for r in rows) == want
     assert got.select("dtinsert").distinct().count() <= 1
 
 
