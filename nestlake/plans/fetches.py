@@ -212,33 +212,48 @@ def _incoming_with_tiebreak(landed: DataFrame) -> DataFrame:
     )
 
 
+def _first_failures(lines: DataFrame, *per: F.Column) -> DataFrame:
+    """Each resource's first 429 or 5xx line (per value of ``per``) and its next line with a usable body.
+
+    ``failure`` holds both with their positions in the resource's order by
+    ``fetched_at``, then ``response_id``; ``retries`` and ``seconds`` are the
+    requests and the time from the one to the other, null without a recovery.  Lines without a ``fetched_at``
+    cannot be ordered and are left out.  The lookup runs per resource and
+    hour, so a resource polled far more than others is spread over many tasks.
+    """
+    timed = lines.where(F.col("fetched_at").isNotNull()).select(
+        "kind", "resource_id", "response_id", "fetched_at",
+        ((F.col("status") == 200) & F.col("problem").isNull()).alias("ok"), is_failure("status").alias("failed"),
+    )
+    seq = with_next_flagged(
+        timed, ["kind", "resource_id"], "fetched_at", "ok",
+        tiebreak="response_id", out="recovery", ordinal="ordinal", bucket_seconds=3600,
+    )
+    first = seq.where("failed").groupBy("kind", "resource_id", *per).agg(
+        F.min(F.struct("fetched_at", "response_id", "ordinal", "recovery")).alias("failure")
+    )
+    elapsed = F.unix_micros("failure.recovery.fetched_at") - F.unix_micros("failure.fetched_at")
+    return first.withColumns({
+        "retries": F.col("failure.recovery.ordinal") - F.col("failure.ordinal"),
+        "seconds": elapsed / F.lit(1_000_000.0),
+    })
+
+
 def retry_recovery(lines: DataFrame) -> DataFrame:
     """Per kind and hour of first failure: failing resources, how many recovered, attempts and delay.
 
-    A resource *fails* at its first 429 or 5xx line and *recovers* at its first
-    later line with a usable body.  Attempts count the lines from the first
-    failure up to the recovery (or all later lines when it never recovered).
-    Everything is a combinable aggregate keyed by resource, so a resource
-    polled very often is reduced on the map side.
+    A resource *fails* at its first 429 or 5xx line and *recovers* at its next
+    line with a usable body.  Attempts count the lines from the failure up to
+    and including the recovery.
     """
-    keys = ["kind", "resource_id"]
-    first_fail = lines.where(is_failure("status")).groupBy(*keys).agg(F.min("fetched_at").alias("failed_at"))
-    after = lines.join(first_fail, keys).where(F.col("fetched_at") >= F.col("failed_at"))
-    usable = (F.col("status") == 200) & F.col("problem").isNull() & (F.col("fetched_at") > F.col("failed_at"))
-    per_resource = after.groupBy(*keys, "failed_at").agg(F.min(F.when(usable, F.col("fetched_at"))).alias("recovered_at"))
-    counted = after.join(per_resource, [*keys, "failed_at"]).where(
-        F.col("recovered_at").isNull() | (F.col("fetched_at") <= F.col("recovered_at"))
-    ).groupBy(*keys, "failed_at", "recovered_at").agg(F.count(F.lit(1)).alias("attempts"))
-    minutes = (F.unix_micros("recovered_at") - F.unix_micros("failed_at")) / F.lit(60_000_000.0)
-    per_hour = counted.groupBy("kind", F.window("failed_at", "1 hour").alias("w")).agg(
+    per_hour = _first_failures(lines).groupBy("kind", F.date_trunc("hour", "failure.fetched_at").alias("window_start")).agg(
         F.count(F.lit(1)).alias("n_failed"),
-        F.count("recovered_at").alias("n_recovered"),
-        F.avg(F.when(F.col("recovered_at").isNotNull(), F.col("attempts"))).alias("avg_attempts_to_recover"),
-        F.avg(minutes).alias("avg_minutes_to_recover"),
+        F.count("failure.recovery").alias("n_recovered"),
+        F.avg(F.col("retries") + 1).alias("avg_attempts_to_recover"),
+        F.avg(F.col("seconds") / 60).alias("avg_minutes_to_recover"),
     )
     return per_hour.select(
-        F.col("w.start").alias("window_start"), "kind", "n_failed", "n_recovered", "avg_attempts_to_recover",
-        "avg_minutes_to_recover",
+        "window_start", "kind", "n_failed", "n_recovered", "avg_attempts_to_recover", "avg_minutes_to_recover"
     )
 
 
@@ -256,32 +271,16 @@ def retry_episodes(lines: DataFrame) -> DataFrame:
     recovered by the resource's next line with a usable body after its first
     failure in the hour (by ``fetched_at``, then ``response_id``);
     ``retries`` counts the requests made after the failure up to and
-    including that line, and ``seconds`` the time between the two.  Lines without a ``fetched_at`` cannot be ordered and are left
-    out.  The next-success lookup runs per (resource, hour), so a resource
-    polled far more than others is spread over many tasks.
+    including that line, and ``seconds`` the time between the two.
     """
-    timed = lines.where(F.col("fetched_at").isNotNull()).select(
-        "kind", "resource_id", "response_id", "fetched_at",
-        ((F.col("status") == 200) & F.col("problem").isNull()).alias("ok"), is_failure("status").alias("failed"),
-    )
-    seq = with_next_flagged(
-        timed, ["kind", "resource_id"], "fetched_at", "ok",
-        tiebreak="response_id", out="recovery", ordinal="ordinal", bucket_seconds=3600,
-    )
-    episodes = (
-        seq.where("failed")
-        .groupBy("kind", "resource_id", F.date_trunc("hour", "fetched_at").alias("hour"))
-        .agg(F.min(F.struct("fetched_at", "response_id", "ordinal", "recovery")).alias("e"))
-    )
-    retries = F.col("e.recovery.ordinal") - F.col("e.ordinal")
-    seconds = (F.unix_micros("e.recovery.fetched_at") - F.unix_micros("e.fetched_at")) / F.lit(1_000_000.0)
+    episodes = _first_failures(lines, F.date_trunc("hour", "fetched_at").alias("hour"))
     agg = episodes.groupBy("kind", "hour").agg(
         F.count(F.lit(1)).alias("failed_resources"),
-        F.count("e.recovery").alias("recovered"),
-        F.avg(retries).alias("avg_retries"),
-        F.max(retries).alias("max_retries"),
-        F.avg(seconds).alias("avg_seconds"),
-        F.max(seconds).alias("max_seconds"),
+        F.count("failure.recovery").alias("recovered"),
+        F.avg("retries").alias("avg_retries"),
+        F.max("retries").alias("max_retries"),
+        F.avg("seconds").alias("avg_seconds"),
+        F.max("seconds").alias("max_seconds"),
     )
     return agg.select(
         "kind", "hour", "failed_resources", "recovered",
