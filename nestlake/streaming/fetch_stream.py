@@ -15,6 +15,7 @@ still open are finalised by a batch pass over the log's tail (the last
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -128,8 +129,12 @@ def run_windowed(
     run: WindowedRun,
     max_files_per_trigger: int | None = None,
     with_late_table: bool = True,
-) -> None:
-    """Process everything available in the source folder, then stop (restartable)."""
+) -> dt.datetime | None:
+    """Process everything available in the source folder, then stop (restartable).
+
+    Returns the event time up to which all windows have been emitted, or None
+    where the run had nothing to process.
+    """
     agg, _ = WINDOWED[what]
     stream = log_stream(spark, run.source_dir, max_files_per_trigger)
     q = (
@@ -149,21 +154,25 @@ def run_windowed(
         query.awaitTermination()
         if query.exception():
             raise query.exception()
+    progress = q.lastProgress
+    reached = progress and progress["eventTime"].get("watermark")
+    return dt.datetime.fromisoformat(reached) if reached else None
 
 
-def close_windows(spark: SparkSession, what: str, run: WindowedRun, lateness: str = LATENESS) -> DataFrame:
+def close_windows(
+    spark: SparkSession, what: str, run: WindowedRun, watermark: dt.datetime | None = None, lateness: str = LATENESS
+) -> DataFrame:
     """Finalise windows still open when the log is closed; returns all windows of the run.
 
-    Only the tail of the log (lines fetched after the earliest still-open
-    window could start) is read in batch; windows already emitted by the
-    stream are left as they are.
+    Only lines of windows that end after ``watermark`` (what the last
+    :func:`run_windowed` returned) are read in batch, or the whole log where it
+    is None; windows already emitted by the stream are left as they are.
     """
     agg, keys = WINDOWED[what]
     empty = agg(spark.createDataFrame([], LOG_SCHEMA))
     emitted = _read_or_empty(spark, run.emitted, empty.schema)
     log = spark.read.schema(LOG_SCHEMA).parquet(run.source_dir)
-    last = emitted.agg(F.max("window_start").alias("m")).first()["m"]
-    tail = log if last is None else log.where(F.col("fetched_at") >= F.lit(last))
+    tail = log if watermark is None else log.where(F.col("fetched_at") >= F.date_trunc("hour", F.lit(watermark)))
     lines = tail.where(~_is_late(lateness)).dropDuplicates(["response_id"])
     pending = agg(lines).join(emitted.select(*keys), keys, "left_anti")
     pending.write.mode("overwrite").parquet(run.closed)
@@ -188,9 +197,6 @@ BODY_FIELDS = StructType(
     ]
 )
 
-STATE_BUCKETS = 16
-
-
 def newest_creature_lines(lines: DataFrame) -> DataFrame:
     """Per creature id, the valid line with the greatest (fetched_at, response_id) seen so far."""
     valid = lines.where((F.col("kind") == "creature") & (F.col("status") == 200)).where(
@@ -212,7 +218,7 @@ def newest_creature_lines(lines: DataFrame) -> DataFrame:
     return newest.select("id", "s.*")
 
 
-def upsert_by_id(batch: DataFrame, table_dir: str, buckets: int = STATE_BUCKETS) -> None:
+def upsert_by_id(batch: DataFrame, table_dir: str, buckets: int = 16) -> None:
     """Merge rows into a table bucketed by id, rewriting only the touched buckets.
 
     For each id the row with the greatest ``(fetched_at, response_id)`` wins, so
@@ -239,15 +245,20 @@ def upsert_by_id(batch: DataFrame, table_dir: str, buckets: int = STATE_BUCKETS)
 
 
 def run_latest_state(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, max_files_per_trigger: int | None = None,
+    buckets: int = 16,
 ) -> DataFrame:
-    """Keep ``table_dir`` holding each creature's newest valid document line; returns the table."""
+    """Keep ``table_dir`` holding each creature's newest valid document line; returns the table.
+
+    The table is split into ``buckets`` by id, and a batch rewrites those that
+    it touches; choose more for a larger table, and keep the number.
+    """
     stream = log_stream(spark, source_dir, max_files_per_trigger)
     lines = stream.withWatermark("landed_at", LATENESS).dropDuplicatesWithinWatermark(["response_id"])
     q = (
         newest_creature_lines(lines).writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(lambda df, epoch: upsert_by_id(df, table_dir))
+        .foreachBatch(lambda df, epoch: upsert_by_id(df, table_dir, buckets))
         .trigger(availableNow=True).start()
     )
     q.awaitTermination()

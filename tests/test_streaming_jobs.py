@@ -50,8 +50,9 @@ def test_windows_late_lines_and_restart(spark):
     _deliver(spark, part1, f"{root}/src/p1")
     fs.run_windowed(spark, "status", run)
     _deliver(spark, part2, f"{root}/src/p2")
-    fs.run_windowed(spark, "status", run)
-    got = {(r["window_start"], r["kind"], r["status"]): r["n"] for r in fs.close_windows(spark, "status", run).collect()}
+    watermark = fs.run_windowed(spark, "status", run)
+    windows = fs.close_windows(spark, "status", run, watermark)
+    got = {(r["window_start"], r["kind"], r["status"]): r["n"] for r in windows.collect()}
     def h(k):
         return T0 + dt.timedelta(hours=k)
 
