@@ -2,59 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from nestlake.session import shared_dir, ship_with_tasks
+from nestlake.session import shared_dir
 
 # ---------------------------------------------------------------------------
 # heavy hitters
 
 
-def _misra_gries(k: int):
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        n = 0
-        for batch in batches:
-            values = batch["item"]
-            n += len(values)
-            for item, c in values.value_counts(dropna=True).items():
-                counters[item] = counters.get(item, 0) + int(c)
-            if len(counters) > k:
-                # Subtract the (k+1)-th largest count from all counters; keep the positive ones.
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {i: c - cut for i, c in counters.items() if c > cut}
-        items = list(counters)
-        yield pd.DataFrame({"item": items + [None], "count": [counters[i] for i in items] + [0], "rows": [0] * len(items) + [n]})
-
-    return summarize
-
-
 def heavy_hitters(df: DataFrame, item: str, min_share: float = 0.01, max_error: float = 0.005) -> DataFrame:
     """Items whose share of rows is at least ``min_share``, with estimated counts.
 
-    Each partition keeps a Misra-Gries summary of ``k`` counters in one pass
-    over its rows; summaries are merged by a combinable sum.  Estimates never
-    exceed the true count and undercount by at most ``N / (k + 1)``, so with
-    ``k >= 2 / max_error`` every reported estimate is within ``max_error·N``,
+    One pass with a mergeable frequent-items sketch.  It tracks enough items
+    that estimates are within ``max_error / 2`` of the ``N`` non-null rows, so
     every item at ``min_share`` is reported, and no item below
     ``min_share - max_error`` is.
     """
-    k = int(2 / max_error) + 1
-    schema = StructType(
-        [StructField("item", df.schema[item].dataType), StructField("count", LongType()), StructField("rows", LongType())]
+    tracked = math.ceil(7 / max_error)
+    reported = min(tracked, math.ceil(1 / (min_share - max_error)))
+    items = df.select(F.col(item).alias("item")).where(F.col("item").isNotNull())
+    summary = items.agg(F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k(item, {reported}, {tracked})").alias("top"))
+    top = summary.select("n", F.explode("top").alias("t"))
+    return top.where(F.col("t.count") >= (min_share - max_error / 2) * F.col("n")).select(
+        F.col("t.item").alias(item), F.col("t.count").cast("bigint").alias("est_rows")
     )
-    partial = df.select(F.col(item).alias("item")).where(F.col("item").isNotNull()).mapInPandas(_misra_gries(k), schema)
-    merged = partial.groupBy("item").agg(F.sum("count").alias("est"), F.sum("rows").alias("rows"))
-    total = merged.agg(F.sum("rows").alias("n"))
-    threshold = (min_share - max_error / 2) * F.col("n")
-    # Attach the single-row total to the (bounded) merged summary.
-    est = merged.where(F.col("item").isNotNull()).crossJoin(F.broadcast(total))
-    return est.where(F.col("est") >= threshold).select(F.col("item").alias(item), F.col("est").cast("bigint").alias("est_rows"))
 
 
 # ---------------------------------------------------------------------------
@@ -132,6 +106,3 @@ def jaccard_pairs(sets: DataFrame, key: str, items: str, threshold: float = 0.9,
     return pairs.select(
         F.least("ka", "kb").alias(f"{key}_a"), F.greatest("ka", "kb").alias(f"{key}_b"), "jaccard"
     ).distinct()
-
-
-ship_with_tasks(__name__)

@@ -156,8 +156,10 @@ def type_pair_counts(spark: SparkSession, root: str) -> DataFrame:
     current = current_creatures(spark, root, ["id", "types"])
     names = current.select("id", F.explode("types.type.name").alias("t")).where(F.col("t").isNotNull())
     baskets = names.groupBy("id").agg(F.array_sort(F.collect_set("t")).alias("items"))
-    return cooccurrence_counts(baskets).select(
-        F.col("item_a").alias("type_a"), F.col("item_b").alias("type_b"), F.col("n").alias("n_creatures")
+    # A creature holds a few types, so its pairs are few as well.
+    pairs = baskets.select("items", F.explode("items").alias("type_a")).select("type_a", F.explode("items").alias("type_b"))
+    return pairs.where(F.col("type_a") < F.col("type_b")).groupBy("type_a", "type_b").agg(
+        F.count(F.lit(1)).alias("n_creatures")
     )
 
 
