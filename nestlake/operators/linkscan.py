@@ -1,10 +1,7 @@
 """Every resource link inside nested documents, with its field path.
 
-The schema is walked once on the Spark driver to build a single column
-expression that gathers, per row, an array of ``(path, name, url)`` structs
-for all links at any depth (arrays become ``transform``/``flatten``); one
-``explode`` then yields one row per link occurrence.  It is a narrow,
-codegen-friendly projection: no shuffle, no per-row Python.
+The schema is walked once to list the paths of all links at any depth.  Each
+path then reads its own leaves only and unnests its arrays one after another.
 
 Paths use ``.`` between fields and ``[]`` after arrays, e.g.
 ``moves[].version_group_details[].version_group``.
@@ -12,77 +9,41 @@ Paths use ``.`` between fields and ``[]`` after arrays, e.g.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from nestlake.schemas import LINK
 
-OCCURRENCE = StructType(
-    [StructField("path", StringType()), StructField("name", StringType()), StructField("url", StringType())]
-)
-_OCC_ARRAY = ArrayType(OCCURRENCE)
-
-
-def _is_link(dtype: DataType) -> bool:
-    return isinstance(dtype, StructType) and [(f.name, f.dataType) for f in dtype.fields] == [
-        (f.name, f.dataType) for f in LINK.fields
-    ]
-
 
-def _has_link(dtype: DataType) -> bool:
-    if _is_link(dtype):
-        return True
-    if isinstance(dtype, StructType):
-        return any(_has_link(f.dataType) for f in dtype.fields)
+def link_paths(dtype: DataType, path: str = "") -> Iterator[str]:
+    """The paths of all links within a type."""
     if isinstance(dtype, ArrayType):
-        return _has_link(dtype.elementType)
-    return False
-
-
-def _empty() -> Column:
-    return F.array().cast(_OCC_ARRAY)
-
-
-def _gather(value: Column, dtype: DataType, path: str, wanted=None) -> list[Column]:
-    """Non-null arrays of occurrences found under ``value`` (of type ``dtype``)."""
-    if _is_link(dtype):
-        if wanted is not None and not wanted(path):
-            return []
-        occ = F.struct(F.lit(path).alias("path"), value.getField("name").alias("name"), value.getField("url").alias("url"))
-        return [F.when(value.isNotNull(), F.array(occ)).otherwise(_empty())]
-    if isinstance(dtype, StructType):
-        out: list[Column] = []
-        for f in dtype.fields:
-            if _has_link(f.dataType):
-                out.extend(_gather(value.getField(f.name), f.dataType, f"{path}.{f.name}" if path else f.name, wanted))
-        return out
-    if isinstance(dtype, ArrayType) and _has_link(dtype.elementType):
-        elem = dtype.elementType
-
-        if not _gather(F.lit(None).cast(elem), elem, path + "[]", wanted):
-            return []
-
-        def per_element(x: Column) -> Column:
-            parts = _gather(x, elem, path + "[]", wanted)
-            return parts[0] if len(parts) == 1 else F.concat(*parts)
-
-        return [F.coalesce(F.flatten(F.transform(value, per_element)), _empty())]
-    return []
-
-
-def link_occurrences(df: DataFrame, keep: list[str] | None = None, wanted=None) -> DataFrame:
-    """One row per non-null link anywhere in ``df``: ``keep`` columns, ``path``, ``name``, ``url``.
-
-    ``wanted`` (a predicate on the path) limits the scan to some link paths;
-    the others are not even read, since only the needed columns are projected.
-    """
-    keep = keep or []
-    parts: list[Column] = []
-    for f in df.schema.fields:
-        if _has_link(f.dataType):
-            parts.extend(_gather(F.col(f"`{f.name}`"), f.dataType, f.name, wanted))
-    if not parts:
-        return df.sparkSession.createDataFrame([], StructType([df.schema[k] for k in keep] + OCCURRENCE.fields))
-    all_links = parts[0] if len(parts) == 1 else F.concat(*parts)
-    return df.select(*keep, F.explode(all_links).alias("o")).select(*keep, "o.path", "o.name", "o.url")
+        yield from link_paths(dtype.elementType, f"{path}[]")
+    elif isinstance(dtype, StructType):
+        if [(f.name, f.dataType) for f in dtype.fields] == [(f.name, f.dataType) for f in LINK.fields]:
+            yield path
+        else:
+            for f in dtype.fields:
+                yield from link_paths(f.dataType, f"{path}.{f.name}" if path else f.name)
+
+
+def links_at(df: DataFrame, path: str) -> DataFrame:
+    """``(path, name, url)`` for each non-null link at one path."""
+    top, *nested = path.split("[]")
+    df = df.select(F.col(top).alias("x"))
+    for below in nested:
+        fields = [name for name in below.split(".") if name]
+        df = df.select(F.explode(reduce(lambda value, name: value.getField(name), fields, F.col("x"))).alias("x"))
+    return df.where(F.col("x").isNotNull()).select(F.lit(path).alias("path"), "x.name", "x.url")
+
+
+def link_occurrences(df: DataFrame, wanted: Callable[[str], bool] | None = None) -> DataFrame:
+    """``(path, name, url)`` for each non-null link anywhere in ``df`` at the ``wanted`` paths or all."""
+    frames = [links_at(df, path) for path in link_paths(df.schema) if wanted is None or wanted(path)]
+    if not frames:
+        return df.sparkSession.createDataFrame([], "path string, name string, url string")
+    return reduce(DataFrame.unionByName, frames)

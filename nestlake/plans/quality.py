@@ -2,7 +2,7 @@
 
 Reports are ordinary aggregates over the raw tables; link-level checks use
 :func:`~nestlake.operators.linkscan.link_occurrences`, which finds every link
-at any nesting depth in one narrow pass.
+at any nesting depth and reads nothing else.
 """
 
 from __future__ import annotations
@@ -74,12 +74,7 @@ def all_links(spark: SparkSession, root: str, wanted: dict | None = None) -> Dat
     """
     tables = RAW_TABLE_NAMES if wanted is None else [t for t in RAW_TABLE_NAMES if t in wanted]
     frames = [
-        link_occurrences(
-            read_table(spark, root, t),
-            wanted=None if wanted is None else wanted[t],
-        ).withColumn(
-            "source_table", F.lit(t)
-        )
+        link_occurrences(read_table(spark, root, t), None if wanted is None else wanted[t]).withColumn("source_table", F.lit(t))
         for t in tables
     ]
     out = frames[0]
