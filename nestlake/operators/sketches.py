@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.session import shared_dir
@@ -62,47 +62,47 @@ def stratified_sample(units: DataFrame, stratum: str, fraction: float, seed: int
 # set-similarity join
 
 
-def jaccard_pairs(sets: DataFrame, key: str, items: str, threshold: float = 0.9, min_size: int = 1) -> DataFrame:
-    """Pairs of keys whose item sets have Jaccard similarity >= ``threshold``, exactly.
+def _band_hashes(items: F.Column, bands: int, rows: int) -> F.Column:
+    """One hash per band of ``rows`` MinHash values of an item array."""
+
+    def smallest(seed: int) -> F.Column:
+        return F.array_min(F.transform(items, lambda x: F.xxhash64(x, F.lit(seed))))
+
+    return F.array(*(F.xxhash64(*(smallest(b * rows + r) for r in range(rows))) for b in range(bands)))
+
+
+def jaccard_pairs(
+    sets: DataFrame, key: str, items: str, threshold: float = 0.9, min_size: int = 1, rows: int = 8, recall: float = 0.999
+) -> DataFrame:
+    """Pairs of keys whose item sets have Jaccard similarity >= ``threshold``, with the exact similarity.
 
     Keys with identical sets are paired directly (similarity 1).  Distinct sets
-    are matched by prefix filtering: items are ordered rarest first, and two
-    sets with similarity >= t must share an item among their first
-    ``|A| - ceil(t·|A|) + 1`` items, so only sets sharing such a rare item
-    become candidates; candidates are then verified exactly.  No all-pairs
-    product is formed; the item ranking is computed over the distinct items,
-    a bounded catalogue.
+    are matched by MinHash: two sets are compared if they agree on a band of
+    ``rows`` hashes, and there are enough bands to find a pair at the threshold
+    with probability ``recall``.  More rows propose fewer dissimilar pairs, so
+    the work follows the number of similar sets, however common single items are.
     """
+    bands = math.ceil(math.log(1 - recall) / math.log(1 - min(threshold, 0.99) ** rows))
     s = sets.select(F.col(key).alias("k"), F.array_sort(F.array_distinct(items)).alias("items")).where(
         F.size("items") >= min_size
     )
     # The sets feed several branches below; checkpoint them once (one row per key).
     shared_dir(sets.sparkSession)
     s = s.checkpoint(eager=True)
-    distinct_sets = s.select("items").distinct()
-    freq = distinct_sets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("f"))
-    ranked = freq.select("item", F.row_number().over(Window.orderBy("f", "item")).alias("r"))
-    toks = distinct_sets.select("items", F.explode("items").alias("item")).join(ranked, "item")
-    n = F.size("items")
-    prefix_len = n - F.ceil(F.lit(threshold) * n) + 1
-    prefixes = toks.groupBy("items").agg(F.array_sort(F.collect_list("r")).alias("ranks")).select(
-        "items", F.slice("ranks", 1, prefix_len.cast("int")).alias("prefix")
-    )
-    posting = prefixes.select("items", F.explode("prefix").alias("r"))
-    a = posting.select(F.col("items").alias("a"), "r")
-    b = posting.select(F.col("items").alias("b"), "r")
-    cands = a.join(b, "r").where(F.col("a") < F.col("b")).select("a", "b").distinct()
-    size_ok = (F.size("b") >= F.lit(threshold) * F.size("a")) & (F.size("a") >= F.lit(threshold) * F.size("b"))
-    inter = F.size(F.array_intersect("a", "b"))
-    jac = inter / (F.size("a") + F.size("b") - inter)
-    similar = cands.where(size_ok).select("a", "b", jac.alias("jaccard")).where(F.col("jaccard") >= threshold)
-    members_a = s.select(F.col("items").alias("a"), F.col("k").alias("ka"))
-    members_b = s.select(F.col("items").alias("b"), F.col("k").alias("kb"))
-    across = similar.join(members_a, "a").join(members_b, "b").select("ka", "kb", "jaccard")
+    distinct_sets = s.groupBy("items").agg(F.min("k").alias("rep")).checkpoint(eager=True)
+    buckets = distinct_sets.select("rep", F.posexplode(_band_hashes(F.col("items"), bands, rows)).alias("band", "hash"))
+    a, b = (buckets.withColumnRenamed("rep", x) for x in "ab")
+    cands = a.join(b, ["band", "hash"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
+    items_a, items_b = (distinct_sets.select(F.col("rep").alias(x), F.col("items").alias(f"items_{x}")) for x in "ab")
+    inter = F.size(F.array_intersect("items_a", "items_b"))
+    jaccard = inter / (F.size("items_a") + F.size("items_b") - inter)
+    similar = cands.join(items_a, "a").join(items_b, "b").select("a", "b", jaccard.alias("jaccard"))
+    members = s.join(distinct_sets, "items").select("k", "rep")
+    members_a, members_b = (members.select(F.col("rep").alias(x), F.col("k").alias(f"k{x}")) for x in "ab")
+    across = similar.where(F.col("jaccard") >= threshold).join(members_a, "a").join(members_b, "b").select("ka", "kb", "jaccard")
     same = members_a.join(members_b, F.col("a") == F.col("b")).where(F.col("ka") < F.col("kb")).select(
         "ka", "kb", F.lit(1.0).alias("jaccard")
     )
-    pairs = across.unionByName(same)
-    return pairs.select(
+    return across.unionByName(same).select(
         F.least("ka", "kb").alias(f"{key}_a"), F.greatest("ka", "kb").alias(f"{key}_b"), "jaccard"
     ).distinct()

@@ -28,7 +28,7 @@ def approx_top_moves(spark: SparkSession, root: str, min_share: float = 0.01, ma
 
 
 def moveset_near_duplicates(spark: SparkSession, root: str, threshold: float = 0.9, min_moves: int = 5) -> DataFrame:
-    """Pairs of current creatures with nearly identical move sets (Jaccard >= 0.9, exact)."""
+    """Pairs of current creatures with nearly identical move sets (Jaccard >= 0.9); one in a thousand may be missed."""
     sets = move_sets(current_creatures(spark, root, ["id", "moves"]))
     return jaccard_pairs(sets, "id", "items", threshold, min_size=min_moves)
 
