@@ -5,6 +5,11 @@ where the distribution of its next token diverges enough from that of the
 shorter context that it ends in.  A token is predicted by the longest kept
 context before it; what that context has rarely or never seen is left, in
 proportion, to the shorter one, and at last to the counts of single tokens.
+
+The log-probability of a token is a sum: a weight for the token itself, one for
+each kept context before it, and one for the token after that context.  So the
+tree is a table of weights by hash, which grows with the text, and a text's
+score is the sum of the weights that it finds there.
 """
 
 from __future__ import annotations
@@ -23,6 +28,8 @@ from nestlake.llm.textarrays import (
     by_slot,
     find_sorted,
     find_words,
+    hash_bitmap,
+    in_bitmap,
     lower_bytes,
     mix,
     slices,
@@ -33,30 +40,32 @@ from nestlake.session import fresh_dir, ship_with_tasks
 from nestlake.sources.tables import read_table, write_and_read
 
 DEPTH = 2
-#: Shares of all tokens that a word needs to be looked up within the scoring
-#: tasks, a context to be tried as a state, and a context with its next token to
-#: be stored there.  At most 1 / share of each can exist, which bounds the model.
+#: Weights of what makes up this share of all tokens go to every scoring task; the others are joined.
 FREQUENT_SHARE = 2.0**-21
-STATE_SHARE = 2.0**-13
-ENTRY_SHARE = 2.0**-17
+#: Occurrences that a next token needs to be stored, and a context to be tried, in texts of any size.
 LEAST_COUNT = 3
+LEAST_CONTEXT = 10 * LEAST_COUNT
 #: Taken off every stored count and left to the shorter context.
 DISCOUNT = 0.5
+#: Grams that a task counts before it sends them, and grams per bucket, about.
+GRAMS = 1 << 20
 #: Stands for the end of a text, and as a context for the start of one.
 END = np.uint64(0x6A09E667F3BCC909)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
+_REST = np.uint64(0xBB67AE8584CAA73B)
 
 
-def _state(*tokens: np.ndarray | np.uint64) -> np.ndarray:
-    """A number for the context of the given tokens, the farthest first."""
-    total = np.array([len(tokens)], np.uint64)
-    for t in tokens:
+def _gram(*tokens: np.ndarray) -> np.ndarray:
+    """A number for tokens in a row; that of a single token is its hash."""
+    total = tokens[0]
+    for t in tokens[1:]:
         total = mix(total * _ODD + t)
     return total
 
 
-def _entry(state: np.ndarray, token: np.ndarray) -> np.ndarray:
-    return mix(state * _ODD + token)
+def _rest(context: np.ndarray) -> np.ndarray:
+    """The number of the weight that a context gives to the shorter one."""
+    return mix(context ^ _REST)
 
 
 @dataclass(frozen=True)
@@ -66,18 +75,15 @@ class Tokens:
     hashes: np.ndarray
     first: np.ndarray
 
-    def contexts(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Per context length, where it fits into the text and the contexts there.
+    def grams(self, size: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Which tokens have ``size - 1`` tokens before them, and those tokens and themselves, the farthest first.
 
-        A text begins after an end, which counts as a token of the context.
+        A text begins after an end, which counts as a token before it.
         """
-        before = np.concatenate([[END], self.hashes[:-1]])[: len(self.hashes)]
-        place = np.arange(len(before)) - np.repeat(self.first[:-1], np.diff(self.first))
-        out = [(np.arange(len(before)), _state(before) if len(before) else before)]
-        for k in range(2, DEPTH + 1):
-            at = np.flatnonzero(place >= k - 1)
-            out.append((at, _state(*(before[at - j] for j in range(k - 1, -1, -1))) if len(at) else before[:0]))
-        return out
+        padded = np.concatenate([[END], self.hashes])
+        place = np.arange(len(self.hashes)) - np.repeat(self.first[:-1], np.diff(self.first))
+        at = np.flatnonzero(place >= size - 2)
+        return at, [padded[at + 1 - k] for k in range(size - 1, -1, -1)]
 
 
 def tokenise(column: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarray]:
@@ -90,120 +96,132 @@ def tokenise(column: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarr
     return Tokens(hashes, begin + np.arange(len(begin))), data, starts, stops
 
 
-@dataclass(frozen=True)
-class SuffixTree:
-    """Natural logs by sorted hash: of single tokens, of next tokens in a state, and of what a state leaves over."""
-
-    tokens: np.ndarray
-    token_logs: np.ndarray
-    entries: np.ndarray
-    entry_logs: np.ndarray
-    states: np.ndarray
-    rests: np.ndarray
-
-    def predict(self, hashes: np.ndarray, contexts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Log-probability of each token, the part of it due to single tokens, and which tokens that part is missing for."""
-        entry_slots, state_slots = by_slot(self.entries), by_slot(self.states)
-        alone, logs = np.zeros(len(hashes)), np.zeros(len(hashes))
-        which, at = find_sorted(hashes, self.tokens, by_slot(self.tokens))
-        alone[which] = self.token_logs[at]
-        unknown = np.ones(len(hashes), bool)
-        unknown[which] = False
-        open_ = np.ones(len(hashes), bool)
-        for places, states in reversed(contexts):
-            left = open_[places]
-            places, states = places[left], states[left]
-            which, at = find_sorted(states, self.states, state_slots)
-            places, states, rests = places[which], states[which], self.rests[at]
-            logs[places] += rests
-            which, at = find_sorted(_entry(states, hashes[places]), self.entries, entry_slots)
-            logs[places[which]] += self.entry_logs[at] - rests[which]
-            open_[places[which]] = False
-        return logs + np.where(open_, alone, 0), alone, unknown
-
-
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``(word, n)``: the hash of every distinct word of all texts, A-Z lower-cased, and its count."""
+def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``(gram, n)``: the hash of every distinct word of all texts, A-Z lower-cased, and of their ends, and its count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            tokens = tokenise(part.column(text))[0].hashes
-            hashes, n = np.unique(tokens[tokens != END], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["word", "n"])
-
-    return docs.select(text).mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
+            hashes, n = np.unique(tokenise(part.column(text))[0].hashes, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
-def _sorted(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    return keys[order], values[order]
+    return docs.select(text).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _count_next(docs: DataFrame, text: str, length: int, states: np.ndarray, tokens: np.ndarray) -> DataFrame:
-    """``(state, token, n)`` for the given tokens after the given contexts of one length."""
+def _count_grams(docs: DataFrame, text: str, size: int, shorter: DataFrame, total: int) -> DataFrame:
+    """``(gram, context, suffix, n)`` for grams of ``size`` tokens that occur often enough.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state_slots, token_slots = by_slot(states), by_slot(tokens)
+    ``context`` is the gram without its last token and ``suffix`` without its
+    first.  A bitmap of the ``shorter`` grams sifts out most whose context is too
+    rare before they travel; what it lets through by mistake finds no context later.
+    """
+    contexts = hash_bitmap(shorter.where(F.col("n") >= LEAST_CONTEXT), "gram")
+    n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // GRAMS))
+
+    def pack(parts: list[np.ndarray]) -> pa.RecordBatch:
+        tokens = np.concatenate(parts, axis=1)
+        grams, at, n = np.unique(_gram(*tokens), return_index=True, return_counts=True)
+        bucket, tokens = (grams % np.uint64(n_buckets)).astype(np.int32), tokens[:, at]
+        order = np.lexsort((tokens[0], bucket))
+        bucket, tokens, n = bucket[order], tokens[:, order], n[order].astype(np.int32)
+        cuts = np.flatnonzero(np.append(True, np.diff(bucket) > 0)) if len(bucket) else order
+        ends = np.append(cuts[1:], len(bucket))
+        blobs = [tokens[:, a:b].tobytes() + n[a:b].tobytes() for a, b in zip(cuts, ends)]
+        return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), pa.array(blobs, pa.binary())], names=["bucket", "grams"])
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
         for part in slices(batches, text):
-            found = tokenise(part.column(text))[0]
-            places, contexts = found.contexts()[length - 1]
-            which, state = find_sorted(contexts, states, state_slots)
-            after, token = find_sorted(found.hashes[places[which]], tokens, token_slots)
-            pairs, n = np.unique(state[after] * np.int64(len(tokens)) + token, return_counts=True)
-            state, token = np.divmod(pairs, len(tokens))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(states[state].view(np.int64)), pa.array(tokens[token].view(np.int64)), pa.array(n)], names=["state", "token", "n"]
-            )
+            tokens = np.stack(tokenise(part.column(text))[0].grams(size)[1])
+            parts.append(tokens[:, in_bitmap(contexts, _gram(*tokens[:-1]))])
+            if sum(x.shape[1] for x in parts) >= GRAMS:
+                yield pack(parts)
+                parts = []
+        if parts:
+            yield pack(parts)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blobs = [x for b in batches for x in b.column("grams").to_pylist()]
+        if not blobs:
+            return
+        sizes = [len(x) // (8 * size + 4) for x in blobs]
+        tokens = np.concatenate([np.frombuffer(x, np.uint64, size * k).reshape(size, k) for x, k in zip(blobs, sizes)], axis=1)
+        n = np.concatenate([np.frombuffer(x, np.int32, k, 8 * size * k) for x, k in zip(blobs, sizes)])
+        grams, at, which = np.unique(_gram(*tokens), return_index=True, return_inverse=True)
+        n = np.bincount(which, n, len(grams)).astype(np.int64)
+        enough = n >= LEAST_COUNT
+        tokens = tokens[:, at[enough]]
+        columns = [grams[enough], _gram(*tokens[:-1]), _gram(*tokens[1:])]
+        yield pa.RecordBatch.from_arrays(
+            [*(pa.array(x.view(np.int64)) for x in columns), pa.array(n[enough])], names=["gram", "context", "suffix", "n"]
+        )
+
+    sent = docs.select(text).mapInArrow(send, "bucket int, grams binary")
+    return sent.repartitionById(n_buckets, F.col("bucket")).mapInArrow(add_up, "gram long, context long, suffix long, n long")
 
-    pairs = docs.select(text).mapInArrow(run, "state long, token long, n long")
-    return pairs.groupBy("state", "token").agg(F.sum("n").alias("n"))
 
+def grow_tree(docs: DataFrame, text: str, words: DataFrame, total: int, kinds: int) -> list[DataFrame]:
+    """The tree's weights, as tables ``(gram, context, n, seen, rest, weight)`` for each length of context.
 
-def grow_tree(docs: DataFrame, text: str, frequent: tuple[np.ndarray, np.ndarray], total: int, kinds: int) -> SuffixTree:
-    """The tree over counts of all texts; ``frequent`` has the tokens with at least ``ENTRY_SHARE``, sorted, and more.
+    ``words`` are the counts of single tokens.  ``rest`` is the weight of the
+    context, which occurs ``seen`` times, and ``weight`` that of its next token;
+    both are natural logs and null where the tree has none.
 
-    A context is kept if the log-likelihood that it gains over its suffix is
-    more than half the log of all tokens for each next token that it stores, or
-    if a longer kept one ends in it.
+    A next token is stored if its count diverges from what the shorter context
+    expects by more than half the log of all tokens, as log-likelihood.  A
+    context is kept if it gains more than that for each token that it stores.
     """
-    tokens, counts = frequent
-    least = max(LEAST_COUNT, total * ENTRY_SHARE)
-    stored = tokens[counts >= least]
-    none = np.zeros(0, np.uint64), np.zeros(0)
-    tree = SuffixTree(tokens, np.log((counts + 1) / (total + kinds + 1)), *none, *none)
-    enough = counts >= max(10 * LEAST_COUNT, total * STATE_SHARE)
-    # The contexts to try: their tokens, farthest first, and how often each occurs.
-    names, seen = tokens[enough][:, None], counts[enough]
-    for length in range(1, DEPTH + 1):
-        if not len(names) or not len(stored):
-            break
-        states = _state(*names.T)
-        order = np.argsort(states)
-        states, names, seen = states[order], names[order], seen[order]
-        rows = _count_next(docs, text, length, states, stored).where(F.col("n") >= least).toPandas()
-        if rows.empty:
-            break
-        state = np.searchsorted(states, rows["state"].to_numpy().view(np.uint64))
-        token, n = rows["token"].to_numpy().view(np.uint64), rows["n"].to_numpy()
-        shorter = [(np.arange(len(token)), _state(*names[state, -k:].T)) for k in range(1, length)]
-        below = tree.predict(token, shorter)[0]
-        logs = np.log((n - DISCOUNT) / seen[state])
-        inside = np.bincount(state, np.exp(logs), len(states)).clip(0, 1 - 1e-6)
-        covered = np.bincount(state, np.exp(below), len(states)).clip(0, 1 - 1e-6)
-        rests = np.log((1 - inside) / (1 - covered))
-        entries = np.bincount(state, minlength=len(states))
-        gain = np.bincount(state, n * (logs - below), len(states)) + (seen - np.bincount(state, n, len(states))).clip(0) * rests
-        kept = (entries > 0) & (gain > 0.5 * np.log(total) * entries)
-        kept_rows = kept[state]
-        tree = SuffixTree(
-            tree.tokens,
-            tree.token_logs,
-            *_sorted(np.append(tree.entries, _entry(states[state], token)[kept_rows]), np.append(tree.entry_logs, logs[kept_rows])),
-            *_sorted(np.append(tree.states, states[kept]), np.append(tree.rests, rests[kept])),
+    spark, cost = docs.sparkSession, 0.5 * float(np.log(max(total, 1)))
+    shorter = words.select("gram", "n", (F.log(F.col("n") + 1) - float(np.log(total + kinds + 1))).alias("log_p"))
+    levels = []
+    for size in range(2, DEPTH + 2):
+        counted = _count_grams(docs, text, size, shorter, total)
+        seen = shorter.where(F.col("n") >= LEAST_CONTEXT).select(F.col("gram").alias("context"), F.col("n").alias("seen"))
+        below = shorter.select(F.col("gram").alias("suffix"), F.col("log_p").alias("below"))
+        expected = F.col("seen") * F.exp("below")
+        logs = F.log((F.col("n") - DISCOUNT) / F.col("seen"))
+        diverges = F.col("n") * F.log(F.col("n") / expected) - F.col("n") + expected > cost
+        rows = counted.join(seen, "context").join(below, "suffix").select("gram", "context", "n", "seen", "below", F.when(diverges, logs).alias("log"))
+        rows = write_and_read(rows, fresh_dir(spark, "grams"))
+        left = [F.greatest(1 - F.sum(F.exp(x)), F.lit(1e-6)) for x in ("log", "below")]
+        states = (
+            rows.where(F.col("log").isNotNull())
+            .groupBy("context")
+            .agg(
+                F.log(left[0] / left[1]).alias("rest"),
+                F.sum(F.col("n") * (F.col("log") - F.col("below"))).alias("gain"),
+                F.greatest(F.first("seen") - F.sum("n"), F.lit(0)).alias("others"),
+                F.count("n").alias("stored"),
+            )
+            .where(F.col("gain") + F.col("others") * F.col("rest") > cost * F.col("stored"))
+            .select("context", "rest")
+        )
+        weight = F.col("log") - F.col("below") - F.col("rest")
+        level = rows.join(states, "context", "left").select(
+            "gram", "context", "n", "seen", "rest", weight.alias("weight"),
+            (F.col("below") + F.coalesce("rest", F.lit(0.0)) + F.coalesce(weight, F.lit(0.0))).alias("log_p"),
         )
-        longer = (n >= max(10 * LEAST_COUNT, total * STATE_SHARE)) & kept_rows & (token != END)
-        names, seen = np.column_stack([names[state[longer]], token[longer]]), n[longer]
-    return tree
+        shorter = write_and_read(level, fresh_dir(spark, "tree"))
+        levels.append(shorter.drop("log_p"))
+    return levels
+
+
+def tree_weights(levels: list[DataFrame]) -> DataFrame:
+    """``(feature, n, known, weight)`` of all contexts and next tokens that a tree keeps; ``known`` is 0."""
+
+    def rests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            hashes = _rest(part.column("context").to_numpy().view(np.uint64))
+            yield part.set_column(0, "context", pa.array(hashes.view(np.int64)))
+
+    none = F.lit(0).cast("long").alias("known")
+    out = None
+    for level in levels:
+        kept = level.where(F.col("rest").isNotNull())
+        states = kept.groupBy("context").agg(F.first("seen").alias("n"), F.first("rest").alias("weight"))
+        states = states.mapInArrow(rests, "context long, n long, weight double").select(F.col("context").alias("feature"), "n", none, "weight")
+        after = kept.where(F.col("weight").isNotNull()).select(F.col("gram").alias("feature"), "n", none, "weight")
+        out = states.unionByName(after) if out is None else out.unionByName(states).unionByName(after)
+    return out
 
 
 def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -215,37 +233,61 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
     lower-cased, and one end.  A null text is empty.  Rows with the same key are
     scored as one text with several ends.
 
-    The tree and the frequent words go to every task; their number is bounded by
-    shares of all tokens.  All other words are joined with their counts.  None of
-    them is frequent, so that join has no hot key.
+    The weights of frequent words, contexts and next tokens go to every task;
+    their number is bounded by a share of all tokens.  All other weights are
+    joined.  None of them is frequent, so that join has no hot key.
     """
     spark = docs.sparkSession
-    words = write_and_read(count_words(training, text), fresh_dir(spark, "word-counts"))
-    n_texts = training.count()
-    n_words, distinct = words.agg(F.sum("n"), F.count("n")).first()
-    total, kinds = (n_words or 0) + n_texts, distinct + (n_texts > 0)
+    words = write_and_read(count_tokens(training, text), fresh_dir(spark, "word-counts"))
+    total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    weights = words.select(F.col("gram").alias("feature"), "n", F.lit(1).cast("long").alias("known"), F.log(F.col("n") + 1).alias("weight"))
+    weights = weights.unionByName(tree_weights(grow_tree(training, text, words, total, kinds)))
+    weights = write_and_read(weights, fresh_dir(spark, "weights"))
     limit = max(1.0, total * FREQUENT_SHARE)
-    top = words.where(F.col("n") >= limit).toPandas()
-    frequent = _sorted(np.append(top["word"].to_numpy(np.int64).view(np.uint64), END), np.append(top["n"].to_numpy(np.int64), n_texts))
-    tree = grow_tree(training, text, frequent, total, kinds)
-    names = ["k", "word", "times", "n_tokens", "n_known", "base", "model"]
+    top = weights.where(F.col("n") >= limit).select("feature", "known", "weight").toPandas()
+    features = top["feature"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(features)
+    features, known, logs = features[order], top["known"].to_numpy(bool)[order], top["weight"].to_numpy(np.float64)[order]
+    rare = weights.where(F.col("n") < limit)
+    rare_bits = hash_bitmap(rare.where(F.col("known") == 0), "feature")
+    unseen = -float(np.log(total + kinds + 1))
+    names = ["k", "part", "times", "n_tokens", "n_known", "base", "model"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slots = by_slot(features)
         for part in slices(batches, text):
             tokens = tokenise(part.column(text))[0]
-            logs, alone, rare = tree.predict(tokens.hashes, tokens.contexts())
-            sums = sum_by_text(np.stack([~rare, alone, logs], axis=1) / [1, np.log(10), np.log(10)], tokens.first)
+            sums = np.zeros((len(tokens.hashes), 3))
+            sums[:, 1:] = unseen
+            doc_of = np.repeat(np.arange(part.num_rows), np.diff(tokens.first))
+            docs_, others = [], []
+            for size in range(1, DEPTH + 2):
+                places, row = tokens.grams(size)
+                for context in [False] if size == 1 else [True, False]:
+                    hashes = _rest(_gram(*row[:-1])) if context else _gram(*row)
+                    which, at = find_sorted(hashes, features, slots)
+                    sums[places[which], 2] += logs[at]
+                    if size == 1:
+                        sums[places[which], 0] = known[at]
+                        sums[places[which], 1] += logs[at]
+                    left = in_bitmap(rare_bits, hashes) if size > 1 else np.ones(len(hashes), bool)
+                    kept = left.copy()
+                    kept[which] = True
+                    left[which] = False
+                    docs_.append(doc_of[places[left]])
+                    others.append(hashes[left])
+                    if context:  # no next token is stored without it
+                        places, row = places[kept], [x[kept] for x in row]
+            sums = sum_by_text(sums / [1, np.log(10), np.log(10)], tokens.first)
             ids, n = part.column(key), part.num_rows
-            known = sums[:, 0].astype(np.int64) - (n_texts == 0)
             spread = mix(np.arange(n, dtype=np.uint64)).view(np.int64)  # joins nothing, and not all in one task
             yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(spread), pa.array(np.zeros(n, np.int64)), pa.array(np.diff(tokens.first)), pa.array(known),
-                 pa.array(sums[:, 1]), pa.array(sums[:, 2])],
+                [ids, pa.array(spread), pa.array(np.zeros(n, np.int64)), pa.array(np.diff(tokens.first)),
+                 pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2])],
                 names=names,
             )
-            doc = np.repeat(np.arange(n), np.diff(tokens.first))[rare]
-            kinds_here, kind = np.unique(tokens.hashes[rare], return_inverse=True)
-            pairs, times = np.unique(doc * np.int64(max(len(kinds_here), 1)) + kind, return_counts=True)
+            kinds_here, kind = np.unique(np.concatenate(others), return_inverse=True)
+            pairs, times = np.unique(np.concatenate(docs_) * np.int64(max(len(kinds_here), 1)) + kind, return_counts=True)
             doc, kind = np.divmod(pairs, max(len(kinds_here), 1))
             zero, nothing = pa.array(np.zeros(len(doc), np.int64)), pa.array(np.zeros(len(doc)))
             yield pa.RecordBatch.from_arrays(
@@ -254,19 +296,20 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
 
     kind = docs.schema[key].dataType.simpleString()
     parts = docs.select(key, text).mapInArrow(
-        run, f"k {kind}, word long, times long, n_tokens long, n_known long, base double, model double"
+        run, f"k {kind}, part long, times long, n_tokens long, n_known long, base double, model double"
     )
-    counts = words.where(F.col("n") < limit).select(F.col("word").alias("counted"), "n")
-    alone = F.col("times") * F.log10((F.coalesce("n", F.lit(0)) + 1) / F.lit(float(total + kinds + 1)))
+    rare = rare.select("feature", "known", (F.col("weight") / float(np.log(10))).alias("weight"))
+    found = F.col("times") * F.coalesce("known", F.lit(0))
+    weight = F.coalesce("weight", F.lit(0.0))
     return (
-        parts.join(counts, (F.col("word") == F.col("counted")) & (F.col("times") > 0), "left")
+        parts.join(rare, (F.col("part") == F.col("feature")) & (F.col("times") > 0), "left")
         .groupBy("k")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(F.col("n") > 0, F.col("times")).otherwise(0)).alias("n_known"),
+            F.sum(F.col("n_known") + found).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            F.sum(F.col("base") + alone).alias("base_score"),
-            F.sum(F.col("model") + alone).alias("score"),
+            F.sum(F.col("base") + found * weight).alias("base_score"),
+            F.sum(F.col("model") + F.col("times") * weight).alias("score"),
         )
         .withColumnRenamed("k", key)
     )

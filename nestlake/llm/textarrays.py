@@ -13,11 +13,14 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from nestlake.session import ship_with_tasks
 
 SLICE_BYTES = 4 << 20
+#: Size of the bitmaps of hashes, as a power of two.
+BITMAP_BITS = 24
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -113,6 +116,25 @@ def find_sorted(values: np.ndarray, hashes: np.ndarray, slots: np.ndarray) -> tu
     return np.concatenate(found), np.concatenate(places)
 
 
+def hash_bitmap(rows: DataFrame, column: str) -> np.ndarray:
+    """A bitmap of fixed size with the leading bits of all hashes in a column, to sift others out before a join."""
+    slot = F.shiftrightunsigned(column, 64 - BITMAP_BITS)
+    marks = (
+        rows.groupBy(F.shiftright(slot, 6).alias("word"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned({column}, {64 - BITMAP_BITS}) & 63 as int)))").alias("bits"))
+        .toPandas()
+    )
+    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    bitmap[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    return bitmap.view(np.uint64)
+
+
+def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which hashes may be among those of the bitmap; the others aren't."""
+    place = hashes >> np.uint64(64 - BITMAP_BITS)
+    return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
+
+
 def ngram_hashes(words: np.ndarray, first: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words within a text, and the number of each text's first run (one entry more)."""
     counts = np.maximum(np.diff(first) - size + 1, 0)

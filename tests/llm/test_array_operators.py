@@ -202,18 +202,26 @@ def test_likelihoods_of_odd_texts(spark, monkeypatch):
 def test_probabilities_after_a_state_sum_to_one(spark):
     # Made-up texts in which "b" nearly always follows "a".
     docs = spark.createDataFrame([(i, "a b c a b a d " * 40) for i in range(30)], "doc_id long, text string")
-    words = suffix_tree_lm.count_words(docs).toPandas()
-    total = int(words["n"].sum()) + 30
-    known = np.append(words["word"].to_numpy(np.int64).view(np.uint64), suffix_tree_lm.END)
-    order = np.argsort(known)
-    frequent = known[order], np.append(words["n"].to_numpy(), 30)[order]
-    tree = suffix_tree_lm.grow_tree(docs, "text", frequent, total, len(known))
-    assert len(tree.states)
-    found = suffix_tree_lm.tokenise(pa.array(["a b a"]))[0]
-    context = [(np.arange(len(known)), np.repeat(state[at : at + 1], len(known))) for at, state in [(1, found.contexts()[0][1])]]
-    logs = tree.predict(frequent[0], context)[0]
-    rest = 1 / (total + len(known) + 1)  # what single tokens leave to unseen ones
-    assert np.exp(logs).sum() == pytest.approx(1, abs=5 * rest + 0.01)
+    words = suffix_tree_lm.count_tokens(docs)
+    counts = {r.gram: r.n for r in words.collect()}
+    total = sum(counts.values())
+    levels = suffix_tree_lm.grow_tree(docs, "text", words, total, len(counts))
+    rest = 1 / (total + len(counts) + 1)  # what single tokens leave to unseen ones
+    a = int(suffix_tree_lm.tokenise(pa.array(["a"]))[0].hashes.view(np.int64)[0])
+    after = [r for r in levels[0].collect() if r.context == a and r.rest is not None]
+    assert after
+    grams = {int(suffix_tree_lm._gram(np.array([a, t]).view(np.uint64)[:1], np.array([t]).view(np.uint64)).view(np.int64)[0]): t for t in counts}
+    weights = {grams[r.gram]: r.weight or 0 for r in after}
+    assert sum((n + 1) * rest * math.exp(after[0].rest + weights.get(t, 0)) for t, n in counts.items()) == pytest.approx(1, abs=5 * rest + 0.01)
+
+
+def test_rare_contexts_count_in_large_corpora(spark):
+    # Made-up texts: "left" is followed by "right" 40 times, among 800,000 other words.
+    filler = " ".join(f"w{i * i % 997}" for i in range(20_000))
+    texts = [filler] * 40 + ["left right"] * 40
+    docs = frame(spark, texts)
+    rows = {r.doc_id: r for r in suffix_tree_lm.score_texts(docs, docs).collect()}
+    assert rows[40].score > rows[40].base_score + 3
 
 
 # Near-duplicates
