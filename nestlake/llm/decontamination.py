@@ -4,6 +4,10 @@ Texts become templates: numbers, names and units turn into typed slots.  Windows
 of template words that a document and an item share are found by hash.  A match
 counts only if the slots agree: wherever the item has one value, the document
 must have one value too.
+
+Whether a capitalised word is a name can't be told where a sentence begins, and
+where one begins depends on what stands before.  So texts are compared in three
+readings: such words are names except at the beginning, everywhere, or nowhere.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ LEAST_SHARE = 0.5
 #: Windows of documents are first looked up in a bitmap of this many bits, as a power of two.
 BITMAP_BITS = 22
 
+#: Where capitalised words are names.
+INSIDE, EVERYWHERE, NOWHERE = READINGS = range(3)
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 #: Words that name a unit when they follow a number.
 UNITS = """
@@ -49,11 +55,13 @@ class Template:
     first: np.ndarray
 
 
-def template_of(column: pa.Array) -> Template:
-    """Words are compared without outer punctuation and without regard to the case of A-Z and À-Þ.
+def templates_of(column: pa.Array) -> list[Template]:
+    """The template of each reading.
+
+    Words are compared without outer punctuation and without regard to the case of A-Z and À-Þ.
 
-    A number has digits and signs only.  A name begins with a capital, goes on
-    in small letters and doesn't begin a sentence or line.  A unit follows a number.
+    A number has digits and signs only.  A name begins with a capital and
+    goes on in small letters; the reading says where.  A unit follows a number.
     Words of punctuation alone are left out.
     """
     data, bounds = text_bytes(column)
@@ -80,49 +88,52 @@ def template_of(column: pa.Array) -> Template:
     capitals = np.concatenate([[0], np.cumsum(capital)])
     wide = (data[starts] == 0xC3).astype(int) if len(starts) else starts
     number = numeral[stops] - numeral[starts] == stops - starts
-    name = ~begins & (capitals[starts + wide + 1] > capitals[starts]) & (capitals[stops] == capitals[starts] + 1) & (stops - starts > 1 + wide)
+    name = (capitals[starts + wide + 1] > capitals[starts]) & (capitals[stops] == capitals[starts] + 1) & (stops - starts > 1 + wide)
     listed, edges = text_bytes(pa.array(UNITS))
     unit = np.isin(words, SpanHashes(listed).of(edges[:-1], edges[1:]))
     unit[1:] &= number[:-1]
     unit[first[:-1][first[:-1] < len(unit)]] = False
-    kinds = np.where(number, NUMBER, np.where(name, NAME, np.where(unit, UNIT, np.uint64(0))))
-    return Template(np.where(kinds > 0, kinds, words), np.where(kinds > 0, words, np.uint64(0)), first)
+    out = []
+    for names in (name & ~begins, name, np.zeros(len(name), bool)):
+        kinds = np.where(number, NUMBER, np.where(names, NAME, np.where(unit, UNIT, np.uint64(0))))
+        out.append(Template(np.where(kinds > 0, kinds, words), np.where(kinds > 0, words, np.uint64(0)), first))
+    return out
 
 
 def _windows(part: pa.Array, lengths: list[int], bitmap: np.ndarray | None = None):
-    """Per length, the texts, places, hashes and slot values of windows with enough other words."""
-    found = template_of(part)
-    literal = np.concatenate([[0], np.cumsum(found.values == 0)])
-    for length in lengths:
-        hashes, begin = ngram_hashes(found.words, found.first, length)
-        text = np.repeat(np.arange(len(part)), np.diff(begin))
-        at = np.arange(len(hashes)) + (found.first[:-1] - begin[:-1])[text]
-        ok = literal[at + length] - literal[at] >= LEAST_LITERALS
-        if bitmap is not None:
-            ok &= bitmap[hashes >> np.uint64(64 - BITMAP_BITS)]
-        text, at, hashes = text[ok], at[ok], hashes[ok]
-        slots = found.values[at[:, None] + np.arange(length)] if len(at) else np.zeros((0, length), np.uint64)
-        yield length, text, at - found.first[text], hashes, slots, np.diff(found.first)
+    """Per reading and length, the texts, places, hashes and slot values of windows with enough other words."""
+    for reading, found in zip(READINGS, templates_of(part)):
+        literal = np.concatenate([[0], np.cumsum(found.values == 0)])
+        for length in lengths:
+            hashes, begin = ngram_hashes(found.words, found.first, length)
+            text = np.repeat(np.arange(len(part)), np.diff(begin))
+            at = np.arange(len(hashes)) + (found.first[:-1] - begin[:-1])[text]
+            ok = literal[at + length] - literal[at] >= LEAST_LITERALS
+            if bitmap is not None:
+                ok &= bitmap[hashes >> np.uint64(64 - BITMAP_BITS)]
+            text, at, hashes = text[ok], at[ok], hashes[ok]
+            slots = found.values[at[:, None] + np.arange(length)] if len(at) else np.zeros((0, length), np.uint64)
+            yield reading, length, text, at - found.first[text], hashes, slots, np.diff(found.first)
 
 
 def _window_rows(table: DataFrame, key: str, text: str, lengths: list[int], bitmap: np.ndarray | None, whole: bool) -> DataFrame:
-    """``(id, place, length, hash, slots)`` for windows; with ``whole``, shorter ones only where they are the whole text."""
+    """``(id, reading, place, length, hash, slots)`` for windows; with ``whole``, shorter ones only where they are the whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, text):
-            for length, owner, place, hashes, slots, sizes in _windows(part.column(text), lengths, bitmap):
+            for reading, length, owner, place, hashes, slots, sizes in _windows(part.column(text), lengths, bitmap):
                 if whole and length < WINDOW:
                     ok = sizes[owner] == length
                     owner, place, hashes, slots = owner[ok], place[ok], hashes[ok], slots[ok]
                 offsets = np.arange(len(owner) + 1, dtype=np.int32) * length
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(key).take(pa.array(owner)), pa.array(place.astype(np.int64)), pa.array(np.full(len(owner), length)),
+                    [part.column(key).take(pa.array(owner)), pa.array(np.full(len(owner), reading)), pa.array(place.astype(np.int64)), pa.array(np.full(len(owner), length)),
                      pa.array(hashes.view(np.int64)), pa.ListArray.from_arrays(pa.array(offsets), pa.array(slots.ravel().view(np.int64)))],
-                    names=["id", "place", "length", "hash", "slots"],
+                    names=["id", "reading", "place", "length", "hash", "slots"],
                 )
 
     kind = table.schema[key].dataType.simpleString()
-    return table.select(key, text).mapInArrow(run, f"id {kind}, place long, length long, hash long, slots array<long>")
+    return table.select(key, text).mapInArrow(run, f"id {kind}, reading long, place long, length long, hash long, slots array<long>")
 
 
 def find_contamination(
@@ -132,7 +143,7 @@ def find_contamination(
     """``(key, item, n_windows, share, n_changed)`` for documents that hold a benchmark item.
 
     ``share`` is the part of the item's windows that the document has with
-    consistent slots, and ``n_changed`` how many slot values differ from the
+    consistent slots, in the reading with the largest share, and ``n_changed`` how many slot values differ from the
     item's.  Items shorter than a window are sought as a whole; those with fewer
     than four words outside slots can't be told from other text and are never
     found.  Null texts hold nothing; rows that repeat a key count as one text.
@@ -142,7 +153,7 @@ def find_contamination(
     """
     spark = docs.sparkSession
     lengths = list(range(LEAST_LITERALS, WINDOW + 1))
-    known = _window_rows(benchmark, item, text, lengths, None, whole=True).dropDuplicates(["id", "place", "length"])
+    known = _window_rows(benchmark, item, text, lengths, None, whole=True).dropDuplicates(["id", "reading", "place", "length"])
     known = write_and_read(known, fresh_dir(spark, "benchmark-windows"))
     buckets = known.select(F.shiftrightunsigned("hash", 64 - BITMAP_BITS).alias("b")).distinct().toPandas()["b"].to_numpy(np.int64)
     bitmap = np.zeros(1 << BITMAP_BITS, bool)
@@ -151,29 +162,31 @@ def find_contamination(
     hits = _window_rows(docs, key, text, used or [WINDOW], bitmap, whole=False)
 
     items = known.select(
-        F.col("id").alias("item"), F.col("place").alias("item_place"), "length", "hash", F.col("slots").alias("item_slots")
+        F.col("id").alias("item"), "reading", F.col("place").alias("item_place"), "length", "hash", F.col("slots").alias("item_slots")
     )
-    totals = known.groupBy(F.col("id").alias("item")).agg(F.count(F.lit(1)).alias("total"))
+    totals = known.groupBy(F.col("id").alias("item"), "reading").agg(F.count(F.lit(1)).alias("total"))
     pairs = F.filter(
         F.zip_with("item_slots", "slots", lambda a, b: F.when(a != 0, F.struct(a.alias("item"), b.alias("doc")))), lambda x: x.isNotNull()
     )
     # Windows in line with each other belong to one copy of the item, whose slots are checked together.
     copies = (
-        hits.join(items, ["hash", "length"])
-        .groupBy("id", "item", (F.col("place") - F.col("item_place")).alias("shift"))
+        hits.join(items, ["hash", "length", "reading"])
+        .groupBy("id", "item", "reading", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.collect_set("item_place").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots"))
         .where(F.size(F.array_distinct("slots.item")) == F.size("slots"))
     )
     return (
-        copies.groupBy("id", "item")
+        copies.groupBy("id", "item", "reading")
         .agg(
             F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("n_windows"),
             F.min(F.size(F.filter("slots", lambda x: x["item"] != x["doc"]))).cast("long").alias("n_changed"),
         )
-        .join(totals, "item")
+        .join(totals, ["item", "reading"])
         .withColumn("share", F.col("n_windows") / F.col("total"))
         .where(F.col("share") >= least_share)
-        .select(F.col("id").alias(key), F.col("item").alias(item), "n_windows", "share", "n_changed")
+        .groupBy("id", "item")
+        .agg(F.max(F.struct("share", "n_windows", (-F.col("n_changed")).alias("same"))).alias("best"))
+        .select(F.col("id").alias(key), F.col("item").alias(item), "best.n_windows", "best.share", (-F.col("best.same")).alias("n_changed"))
     )
 
 

@@ -308,6 +308,16 @@ def test_reworded_questions(spark):
     assert decontamination.find_contamination(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_items_whose_sentences_begin_with_names_or_follow_other_text(spark):
+    # Made-up questions.
+    tom = ("Tom has 12 red apples in his old basket. Tom gives 3 of them to his younger sister. "
+           "Tom then buys 7 more at the market near home.")
+    benchmark = spark.createDataFrame([(0, tom), (1, "Who wrote the famous old novel?")], "item_id long, text string")
+    texts = [tom.replace("Tom", "Anna"), "12) Who wrote the famous old novel?", "First of all, Who wrote the famous old novel?", "Nobody knows."]
+    found = decontamination.find_contamination(frame(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id): (r.share, r.n_changed) for r in found} == {(0, 0): (1, 1), (1, 1): (1, 0), (2, 1): (1, 0)}
+
+
 # Repeated strings
 
 
