@@ -51,17 +51,23 @@ def word_rule(action: str, *words: str) -> UrlRule:
     return UrlRule(action, rf"^([^/]*[.-])?{'-'.join(map(re.escape, words))}([.-]|/|$)", words)
 
 
+#: Words that, as a whole part of a host's name, mark it as one of these.
+BLOCKED_WORDS = {
+    "pharmacy": "pharmacy pharma pills viagra cialis drugstore",
+    "advertising": "ads adserver adservice advertising banners popunder",
+    "tracking": "tracker trackers tracking telemetry",
+    "gambling": "casino casinos bet bets betting gambling poker jackpot lottery",
+    "adult": "adult porn porno xxx escorts camgirls",
+    "spam": "spam",
+}
+
 RULES = (
     host_rule("allow", "org/"),
     host_rule("block", "example.org/es/"),
     host_rule("block", "example.org/en/1"),
     host_rule("allow", "com/fr/"),
     host_rule("block", "com/de/"),
-    # Hosts that name gambling, adult content or spam.
-    word_rule("block", "casino"),
-    word_rule("block", "bets"),
-    word_rule("block", "adult"),
-    word_rule("block", "spam"),
+    *(word_rule("block", word) for words in BLOCKED_WORDS.values() for word in words.split()),
 )
 
 

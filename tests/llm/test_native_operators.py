@@ -143,7 +143,11 @@ def expected_verdict(url):
             best = (action, rule)
     if best:
         return host, path, best[1], best[0]
-    spam = re.search(r"(^|[.-])(casino|bets|adult|spam)([.-]|$)", host)
+    words = (
+        "pharmacy|pharma|pills|viagra|cialis|drugstore|ads|adserver|adservice|advertising|banners|popunder|tracker|trackers|tracking|telemetry"
+        "|casino|casinos|bet|bets|betting|gambling|poker|jackpot|lottery|adult|porn|porno|xxx|escorts|camgirls|spam"
+    )
+    spam = re.search(rf"(^|[.-])({words})([.-]|$)", host)
     return host, path, None, "block" if spam else "allow"
 
 
@@ -166,6 +170,14 @@ def test_odd_urls(spark):
     assert url_filters.judge_urls(pages.limit(0)).count() == 0
 
 
+def test_hosts_of_blocked_categories(spark):
+    # Made-up hosts.
+    hosts = {"buy-pills.net": "block", "ads.shop.net": "block", "my-tracker.net": "block", "poker.net": "block", "xxx.net": "block",
+             "uploads.net": "allow", "alphabet.net": "allow", "pillswood.net": "allow"}
+    pages = spark.createDataFrame([(h, f"http://{h}/") for h in hosts], "page_id string, url string")
+    assert {r.page_id: r.verdict for r in url_filters.judge_urls(pages).collect()} == hosts
+
+
 def test_rule_without_a_whole_token_is_refused():
     with pytest.raises(ValueError):
         url_filters.UrlRule("block", "x", ())
