@@ -134,18 +134,14 @@ def stat_totals_ranked(spark: SparkSession, root: str) -> DataFrame:
 def tallest_per_type(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     """The k tallest current creatures of each type.
 
-    Every types element of a distinct current row is one candidate, so a row
-    listing a type twice is a candidate twice.  Distinct current rows are told
-    apart by a whole-row fingerprint; only a few columns are shuffled.
+    A creature is one candidate per type name, with its greatest height among
+    the current rows that list the type, and the least name at that height.
     """
-    raw = read_table(spark, root, "creature_raw")
-    current = latest_projection(raw, raw.columns).select(
-        "id", "name", "height", "types", row_fingerprint(raw).alias("fp")
-    ).where(F.col("height").isNotNull()).dropDuplicates(["fp"])
-    pairs = current.select("id", "name", "height", F.explode("types.type.name").alias("type_name")).where(
-        F.col("type_name").isNotNull()
-    )
-    ranked = top_k_per_group(pairs, ["type_name"], [desc("height"), asc("id"), asc("name")], k)
+    current = current_creatures(spark, root, ["id", "name", "height", "types"]).where(F.col("height").isNotNull())
+    rows = current.select("id", "name", "height", F.explode("types.type.name").alias("type_name")).where(F.col("type_name").isNotNull())
+    heights = rows.groupBy("type_name", "id", "height").agg(F.min("name").alias("name"))
+    candidates = heights.groupBy("type_name", "id").agg(F.max_by("name", "height").alias("name"), F.max("height").alias("height"))
+    ranked = top_k_per_group(candidates, ["type_name"], [desc("height"), asc("id")], k)
     return ranked.select(
         "type_name", F.col("position").cast("int"), "id", "name", scale_round("height", 10, 2).alias("height_m")
     )
