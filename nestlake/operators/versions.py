@@ -127,26 +127,34 @@ def change_log(df: DataFrame, key: str = "id", order: str = "dtinsert") -> DataF
     return joined.select(key, order, prev_order, changed.alias("changed_fields"), "n_rows_at_stamp")
 
 
-def validity_intervals(df: DataFrame, key: str = "id", order: str = "dtinsert") -> DataFrame:
-    """Slowly changing history: one interval per run of loads with equal content.
+def content_runs(df: DataFrame, key: str = "id", order: str = "dtinsert") -> DataFrame:
+    """Every load of each key with the start of its run of loads with equal content.
 
     A load's content is the set of its distinct rows (ignoring the stamp),
-    kept as a size and two hashes of the rows' digests; intervals start where
-    these differ from the previous load's.
+    kept as a size and two hashes of the rows' digests; a run starts where
+    these differ from the previous load's.  Returns the key, the load's stamp,
+    ``next`` (the stamp after it), ``valid_from`` (the run's first stamp),
+    ``n_contents`` (distinct rows) and ``n_rows``.
     """
     row = row_fingerprint(df.drop(order)).alias("__digest")
-    content = df.select(key, order, row).distinct().groupBy(key, order).agg(
-        _set_summary(F.col("__digest"), F.lit(True)).alias("__fp")
-    ).withColumn("__n_contents", F.col("__fp.n"))
-    stamps = with_neighbours(content, key, order, prev="__prev", next_="__next")
+    content = df.select(key, order, row).groupBy(key, order, "__digest").agg(F.count(F.lit(1)).alias("__n")).groupBy(key, order).agg(
+        _set_summary(F.col("__digest"), F.lit(True)).alias("__fp"), F.sum("__n").alias("n_rows")
+    )
+    stamps = with_neighbours(content, key, order, prev="__prev", next_="next")
     prev = content.select(key, F.col(order).alias("__prev"), F.col("__fp").alias("__prev_fp"))
     with_prev = stamps.join(prev, [key, "__prev"], "left")
     changed = F.col("__prev").isNull() | (F.col("__fp") != F.col("__prev_fp"))
-    starts = with_prev.select(key, order, "__next", "__n_contents", F.when(changed, F.col(order)).alias("__start"))
-    starts = with_running_max(starts, key, order, "__start", out="valid_from")
-    return starts.groupBy(key, "valid_from").agg(
-        F.max_by("__next", order).alias("valid_to"),
-        F.max("__n_contents").cast("bigint").alias("n_contents"),
+    starts = with_prev.select(
+        key, order, "next", F.col("__fp.n").alias("n_contents"), "n_rows", F.when(changed, F.col(order)).alias("__start")
+    )
+    return with_running_max(starts, key, order, "__start", out="valid_from").drop("__start")
+
+
+def validity_intervals(df: DataFrame, key: str = "id", order: str = "dtinsert") -> DataFrame:
+    """Slowly changing history: one interval per run of loads with equal content."""
+    return content_runs(df, key, order).groupBy(key, "valid_from").agg(
+        F.max_by("next", order).alias("valid_to"),
+        F.max("n_contents").cast("bigint").alias("n_contents"),
         F.count(F.lit(1)).alias("n_stamps"),
     ).select(
         key, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), "n_contents", "n_stamps"

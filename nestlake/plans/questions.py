@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nestlake.functions.scalars import scale_round
 from nestlake.operators.ranking import asc, desc, top_k
 from nestlake.plans.staging import STAGING_SPECS, staging_frame
-from nestlake.sources.tables import read_table
+from nestlake.sources.tables import read_if_written, read_table
 
 
 class StagingInputs:
@@ -43,7 +43,10 @@ class StagingInputs:
 
     def stg(self, name: str) -> DataFrame:
         if self.staging_dir:
-            return self.spark.read.parquet(f"{self.staging_dir.rstrip('/')}/{name}").drop("dtinsert")
+            written = read_if_written(self.spark, f"{self.staging_dir.rstrip('/')}/{name}")
+            if written is None:
+                written = read_table(self.spark, self.staging_dir, name)
+            return written.drop("dtinsert")
         return staging_frame(self.raw(STAGING_SPECS[name].source), name).drop("dtinsert")
 
 

@@ -1,10 +1,10 @@
-"""Lake maintenance: the full refresh and table compaction.
+"""Lake maintenance: the full refresh, compaction and thinning of raw history.
 
 ``refresh_lake`` is the entry point a scheduler runs, again and again: land
 what is new in the fetch log, append the documents to the four raw tables
-under one run stamp, and rebuild every staging table from the result.  Each step writes its output
-and the next step reads what was written, so a failure can be resumed from
-the last completed table instead of from the sources.
+under one run stamp, and rebuild every staging table from the result.  Tables
+are replaced by commits (see :mod:`nestlake.sources.tables`), so a job that
+stops at any moment leaves whole tables.
 """
 
 from __future__ import annotations
@@ -16,32 +16,63 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nestlake.operators.versions import content_runs
 from nestlake.plans.fetches import land, log_lines
 from nestlake.plans.staging import STAGING_SPECS, staging_frame
 from nestlake.schemas import RAW_TABLES
-from nestlake.session import fresh_dir, shared_dir
+from nestlake.session import fresh_dir
 from nestlake.sources.ingest import raw_rows
-from nestlake.sources.tables import read_if_written, read_table, table_path, write_and_read, write_table
+from nestlake.sources.tables import commit_parts, read_table, read_version, table_parts, write_and_read, write_part
 
+#: The table of responses whose documents the raw tables hold, kept beside them.
+LANDED = "landed_responses"
 
-def compact_table(spark: SparkSession, path: str, max_files: int) -> DataFrame:
-    """Rewrite the Parquet table at ``path`` into at most ``max_files`` files, rows unchanged.
 
-    The rows are first checkpointed to the shared checkpoint folder, so the
-    overwrite never reads the files it is replacing.
+def compact_table(spark: SparkSession, folder: str, name: str, max_files: int) -> DataFrame:
+    """Rewrite a table kept in versions into at most ``max_files`` files, rows unchanged.
+
+    The files are written beside the old ones and take their place by one
+    commit, so a stop at any moment leaves a whole table.
     """
-    shared_dir(spark)
-    rows = spark.read.parquet(path).checkpoint(eager=True)
-    write_table(rows, path, max_files=max_files)
-    return spark.read.parquet(path)
+    part = write_part(read_table(spark, folder, name), folder, name, max_files=max_files)
+    commit_parts(spark, folder, {name: [part]})
+    return read_table(spark, folder, name)
 
 
 def compact_staging_table(spark: SparkSession, root: str, max_files: int = 10, out_dir: str | None = None) -> DataFrame:
     """Build the moves staging table with adaptive file sizing, then compact it to at most ``max_files`` files."""
-    out_dir = out_dir or fresh_dir(spark, "compact")
-    path = f"{out_dir}/stg_moves"
-    write_table(staging_frame(read_table(spark, root, "creature_raw"), "stg_moves"), path)
-    return compact_table(spark, path, max_files)
+    folder = out_dir or fresh_dir(spark, "compact")
+    part = write_part(staging_frame(read_table(spark, root, "creature_raw"), "stg_moves"), folder, "stg_moves")
+    commit_parts(spark, folder, {"stg_moves": [part]})
+    return compact_table(spark, folder, "stg_moves", max_files)
+
+
+def prune_raw_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Drop repeated rows and loads that changed nothing from the four raw tables.
+
+    A load of a document is dropped if its rows, apart from the stamp, are those
+    of the load before it.  What is valid at any instant stays the same, and
+    pruning the result again drops nothing.  The pruned tables are written to
+    ``out_dir`` and take effect together; where ``root`` keeps its tables in
+    versions, it may be ``root`` itself.
+
+    Returns, for every load kept, how many rows were kept and how many dropped:
+    repeats, and all rows of the dropped loads that follow it.
+    """
+    out_dir = out_dir or fresh_dir(spark, "pruned")
+    parts, reports = {}, []
+    for table in RAW_TABLES.values():
+        raw = read_table(spark, root, table)
+        runs = write_and_read(content_runs(raw), fresh_dir(spark, "runs"))
+        kept = runs.where(F.col("dtinsert") == F.col("valid_from")).select("id", "dtinsert")
+        parts[table] = [write_part(raw.join(kept, ["id", "dtinsert"], "left_semi").distinct(), out_dir, table)]
+        n_kept = F.max("n_contents")
+        reports.append(
+            runs.groupBy("id", "valid_from").agg(n_kept.alias("n_kept"), (F.sum("n_rows") - n_kept).alias("n_dropped"))
+            .select(F.lit(table).alias("table_name"), "id", F.col("valid_from").alias("dtinsert"), "n_kept", "n_dropped")
+        )
+    commit_parts(spark, out_dir, parts)
+    return reduce(DataFrame.unionByName, reports)
 
 
 def refresh_lake(
@@ -56,13 +87,14 @@ def refresh_lake(
     ``root`` holds the fetch log and the raw tables that the lake starts from;
     the lake itself lives under ``lake_dir`` (``landing/``, ``raw/``,
     ``staging/``), which later refreshes are given again.  The first refresh
-    copies the raw tables there; each later one appends only documents of
+    copies the raw tables there; each later one adds only documents of
     responses that no earlier refresh has landed.  All new rows carry
     ``run_ts``, by default the present.
 
-    Responses count as landed once all raw tables hold them.  A refresh that
-    was stopped before that adds its documents again under the next run's
-    stamp, as an ordinary repeated load; none is lost.
+    New documents of all kinds, and the note that their responses have landed,
+    take effect by one commit; so do all staging tables.  A refresh that is
+    stopped before leaves the tables as they were, and the next one
+    adds what it would have added.
 
     Returns one row per table: its rows after the run and, for raw tables, how
     many this run added.  Tables of one layer do not depend on each other, so
@@ -70,41 +102,36 @@ def refresh_lake(
     """
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc)
     lake_dir = lake_dir or fresh_dir(spark, "lake")
-    remembered = f"{lake_dir}/landed_responses"
-    landed = land(
-        spark, log_lines(spark, root), f"{lake_dir}/landing", landed_before=read_if_written(spark, remembered)
-    )
-
-    def write_raw(kind: str, table: str) -> DataFrame:
-        path = table_path(f"{lake_dir}/raw", table)
-        given = read_table(spark, root, table)
-        new_rows = raw_rows(landed, kind, run_ts).select(*given.columns)
-        if read_if_written(spark, path) is None:
-            write_table(given.unionByName(new_rows), path)
-        else:
-            write_table(new_rows, path, mode="append")
-        n_added = landed.where(F.col("kind") == kind).agg(F.lit(0).alias("n_rows"), F.count(F.lit(1)).alias("n_added"))
-        return row_count(table, path).unionByName(n_added.withColumn("table_name", F.lit(table)))
-
-    def write_staging(name: str) -> DataFrame:
-        raw = read_table(spark, f"{lake_dir}/raw", STAGING_SPECS[name].source)
-        path = f"{lake_dir}/staging/{name}"
-        write_table(staging_frame(raw, name, run_ts), path)
-        return row_count(name, path)
-
-    def row_count(table: str, path: str) -> DataFrame:
-        n_rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
-        return n_rows.select(F.lit(table).alias("table_name"), "n_rows", F.lit(None).cast("bigint").alias("n_added"))
+    raw_dir, staging_dir = f"{lake_dir}/raw", f"{lake_dir}/staging"
+    before = table_parts(spark, raw_dir)
+    landed_before = read_version(spark, raw_dir, LANDED)
+    landed = land(spark, log_lines(spark, root), f"{lake_dir}/landing", landed_before=landed_before)
+    added = {row.kind: row["count"] for row in landed.groupBy("kind").count().collect()}  # a row for each kind
+
+    def add_raw(kind: str, table: str) -> list[str]:
+        columns = read_table(spark, root, table).columns
+        parts = before.get(table) or [write_part(read_table(spark, root, table), raw_dir, table)]
+        if added.get(kind):
+            parts = [*parts, write_part(raw_rows(landed, kind, run_ts).select(*columns), raw_dir, table)]
+        return parts
+
+    def write_staging(name: str) -> list[str]:
+        raw = read_table(spark, raw_dir, STAGING_SPECS[name].source)
+        return [write_part(staging_frame(raw, name, run_ts), staging_dir, name)]
+
+    def row_count(folder: str, table: str, n_added: int | None) -> DataFrame:
+        n_rows = read_table(spark, folder, table).agg(F.count(F.lit(1)).alias("n_rows"))
+        return n_rows.select(F.lit(table).alias("table_name"), "n_rows", F.lit(n_added).cast("bigint").alias("n_added"))
 
     with ThreadPoolExecutor(max_workers=max(1, concurrent_writes)) as pool:
-        counts = list(pool.map(lambda kv: write_raw(*kv), RAW_TABLES.items()))
-        write_table(landed.select("response_id"), remembered, mode="append")
-        counts += pool.map(write_staging, STAGING_SPECS)
-    report = reduce(DataFrame.unionByName, counts).groupBy("table_name").agg(
-        F.sum("n_rows").alias("n_rows"), F.sum("n_added").alias("n_added")
-    )
-    # Written, since the next refresh replaces the staging files that it counts.
-    return write_and_read(report, f"{lake_dir}/reports/{run_ts:%Y%m%dT%H%M%S%f}")
+        raw_parts = dict(zip(RAW_TABLES.values(), pool.map(lambda kv: add_raw(*kv), RAW_TABLES.items())))
+        if added or LANDED not in before:
+            raw_parts[LANDED] = [*before.get(LANDED, []), write_part(landed.select("response_id"), raw_dir, LANDED)]
+        commit_parts(spark, raw_dir, raw_parts)
+        commit_parts(spark, staging_dir, dict(zip(STAGING_SPECS, pool.map(write_staging, STAGING_SPECS))))
+    counts = [row_count(raw_dir, table, added.get(kind, 0)) for kind, table in RAW_TABLES.items()]
+    counts += [row_count(staging_dir, name, None) for name in STAGING_SPECS]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def lake_refresh(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,6 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
@@ -30,7 +29,8 @@ from nestlake.sources.fetch_log import (
     body_problem_col,
     is_failure,
 )
-from nestlake.session import shared_dir
+from nestlake.session import fresh_dir, shared_dir
+from nestlake.sources.tables import commit_parts, read_parts, table_parts, write_and_read, write_part
 
 WINDOW = "1 hour"
 LATENESS = "2 hours"
@@ -197,6 +197,10 @@ BODY_FIELDS = StructType(
     ]
 )
 
+#: Columns of the table of newest creature lines.
+STATE_SCHEMA = "id long, response_id long, fetched_at timestamp, name string, base_experience long, n_moves int"
+
+
 def newest_creature_lines(lines: DataFrame) -> DataFrame:
     """Per creature id, the valid line with the greatest (fetched_at, response_id) seen so far."""
     valid = lines.where((F.col("kind") == "creature") & (F.col("status") == 200)).where(
@@ -219,29 +223,27 @@ def newest_creature_lines(lines: DataFrame) -> DataFrame:
 
 
 def upsert_by_id(batch: DataFrame, table_dir: str, buckets: int = 16) -> None:
-    """Merge rows into a table bucketed by id, rewriting only the touched buckets.
+    """Merge rows into a table bucketed by id, writing only the touched buckets anew.
 
     For each id the row with the greatest ``(fetched_at, response_id)`` wins, so
-    replaying a batch leaves the table unchanged.
+    replaying a batch leaves the table unchanged.  The new buckets replace the
+    old ones by one commit; a stop before it leaves the table as it was.
     """
     spark = batch.sparkSession
-    shared_dir(spark)
-    incoming = batch.withColumn("bucket", F.pmod(F.col("id"), F.lit(buckets)).cast("int"))
-    touched = [r["bucket"] for r in incoming.select("bucket").distinct().collect()]
+    bucket = F.pmod(F.col("id"), F.lit(buckets)).cast("int").alias("bucket")
+    # Written first, since the stream would compute the batch again for every use.
+    incoming = write_and_read(batch.select("*", bucket), fresh_dir(spark, "state-batch"))
+    touched = [str(r["bucket"]) for r in incoming.select("bucket").distinct().collect()]
     if not touched:
         return
-    try:
-        existing = spark.read.parquet(table_dir).where(F.col("bucket").isin(touched))
-        both = existing.unionByName(incoming)
-    except AnalysisException:  # first batch: the table does not exist yet
-        both = incoming
+    before = table_parts(spark, table_dir)
+    old = [part for name in touched for part in before.get(name, [])]
+    both = incoming.unionByName(read_parts(spark, table_dir, old).select("*", bucket)) if old else incoming
     order = F.struct("fetched_at", "response_id")
     merged = both.groupBy("bucket", "id").agg(F.max_by(F.struct(*[c for c in batch.columns if c != "id"]), order).alias("s"))
-    merged = merged.select("bucket", "id", "s.*").checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(table_dir)
-    )
+    merged = merged.select("bucket", "id", "s.*").repartition("bucket")
+    part = write_part(merged, table_dir, "state", partition_by="bucket")
+    commit_parts(spark, table_dir, {name: [f"{part}/bucket={name}"] for name in touched})
 
 
 def run_latest_state(
@@ -264,7 +266,8 @@ def run_latest_state(
     q.awaitTermination()
     if q.exception():
         raise q.exception()
-    return spark.read.parquet(table_dir).drop("bucket")
+    parts = [part for bucket in table_parts(spark, table_dir).values() for part in bucket]
+    return read_parts(spark, table_dir, parts) if parts else spark.createDataFrame([], STATE_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StructType
 from nestlake.plans import fetches, quality, refresh, staging
 from nestlake.schemas import DOC_SCHEMAS
 from nestlake.sources.fetch_log import UnresolvedFetchError, assert_no_unresolved, classified
-from nestlake.sources.tables import read_table
+from nestlake.sources.tables import commit_parts, read_table, write_part
 from tests.compare import duckdb_rows
 
 
@@ -76,8 +76,7 @@ def test_upsert_keeps_newest_per_id_and_is_idempotent(spark, lake):
 def test_compaction_bounds_files_and_keeps_rows(spark, sf001):
     out = tempfile.mkdtemp(prefix="compact-test-")
     got = refresh.compact_staging_table(spark, sf001, max_files=3, out_dir=out)
-    files = glob.glob(os.path.join(out, "stg_moves", "*.parquet"))
-    assert 1 <= len(files) <= 3
+    assert 1 <= len(got.inputFiles()) <= 3
     want = staging.staging_from_lake(spark, sf001, "stg_moves")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -123,6 +122,61 @@ def test_refresh_adds_new_documents_once(spark, sf001):
     assert all(again[table]["n_added"] == 0 for table in kinds)
 
 
+def test_a_stopped_write_leaves_whole_tables(spark, sf001, tmp_path, monkeypatch):
+    folder = str(tmp_path / "lake")
+    refresh.refresh_lake(spark, sf001, lake_dir=folder).collect()
+
+    def table(kind, name):
+        return sorted(map(repr, read_table(spark, f"{folder}/{kind}", name).collect()))
+
+    types, triggers, moves = table("raw", "type_raw"), table("raw", "trigger_raw"), read_table(spark, f"{folder}/staging", "stg_moves").count()
+    # More documents arrive, here as if their responses had not landed yet, and each job is stopped before its commit.
+    part = write_part(spark.createDataFrame([], "response_id long"), f"{folder}/raw", refresh.LANDED)
+    commit_parts(spark, f"{folder}/raw", {refresh.LANDED: [part]})
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as stopped:
+        stopped.setattr(refresh, "commit_parts", stop)
+        for job in (
+            lambda: refresh.refresh_lake(spark, sf001, lake_dir=folder),
+            lambda: refresh.compact_table(spark, f"{folder}/staging", "stg_moves", 2),
+            lambda: refresh.prune_raw_history(spark, f"{folder}/raw", out_dir=f"{folder}/raw"),
+        ):
+            with pytest.raises(KeyboardInterrupt):
+                job()
+    assert table("raw", "type_raw") == types and table("raw", "trigger_raw") == triggers
+    assert read_table(spark, f"{folder}/staging", "stg_moves").count() == moves
+    # The stopped refresh counts for nothing: the next one adds its documents, once.
+    added = {r.table_name: r.n_added for r in refresh.refresh_lake(spark, sf001, lake_dir=folder).collect()}
+    assert added["type_raw"] == len(_valid_bodies(sf001, "type"))
+    assert len(table("raw", "type_raw")) == len(types) + added["type_raw"]
+
+
+def test_pruning_keeps_every_change(spark, lake, tmp_path):
+    out = str(tmp_path / "pruned")
+    report = refresh.prune_raw_history(spark, lake, out_dir=out).collect()
+    want = []
+    for name in refresh.RAW_TABLES.values():
+        loads, kept_rows = {}, []
+        for r in read_table(spark, lake, name).collect():
+            row = r.asDict()
+            loads.setdefault((row["id"], row.pop("dtinsert")), []).append(repr(sorted(row.items())))
+        last = {}
+        for (i, stamp), rows in sorted(loads.items()):
+            if i in last and last[i][0] == set(rows):
+                last[i][1][4] += len(rows)
+                continue
+            last[i] = set(rows), [name, i, stamp, len(set(rows)), len(rows) - len(set(rows))]
+            want.append(last[i][1])
+            kept_rows += [(i, stamp, x) for x in set(rows)]
+        found = [r.asDict() for r in read_table(spark, out, name).collect()]
+        assert sorted((r["id"], r.pop("dtinsert"), repr(sorted(r.items()))) for r in found) == sorted(kept_rows)
+    assert sorted(map(tuple, report)) == sorted(map(tuple, want))
+    assert {r.n_dropped for r in refresh.prune_raw_history(spark, out, out_dir=out).collect()} == {0}
+
+
 def test_landing_fails_on_unresolved_last_attempt(spark):
     # Made-up log: resource 2's last attempt is a 503, so nothing may be landed.
     rows = [
