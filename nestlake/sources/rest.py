@@ -8,8 +8,10 @@ times with exponential back-off; every attempt is logged, so a resource whose
 last attempt still failed is visible to the landing job, which refuses to
 land over it.  404 answers are logged and not retried.
 
-The transport is injectable: a function ``(url, timeout) -> (status, body)``.
-The default uses the standard library's HTTP client.
+The transport is injectable: a function ``(url, timeout) -> (status, body)``,
+which may add the URL that answered.  The default uses the standard library's
+HTTP client.  With ``connect`` every request gets a transport of its own, made
+from its row; :func:`replay` makes one that gives recorded answers.
 
 Fetching has side effects, so a retried task would call the API again: land
 the resulting log (write it) once, then work from the written lines.
@@ -28,16 +30,36 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from nestlake.session import ship_with_tasks
 from nestlake.sources.fetch_log import LOG_SCHEMA
 
-Transport = Callable[[str, float], tuple[int, str | None]]
+Transport = Callable[[str, float], tuple]
+
+#: The columns of the fetch log, with the number of the attempt after the resource.
+FETCHED_SCHEMA = StructType([*LOG_SCHEMA.fields[:3], StructField("attempt", IntegerType()), *LOG_SCHEMA.fields[3:]])
 
 #: Fetch-log lines that a task holds before it passes them on.
 LINES_PER_BATCH = 200
 
 
+class NoAnswerLeft(Exception):
+    """A recording has no further answer for a resource."""
+
+
+def replay(request: dict) -> Transport:
+    """A transport that gives the answers ``(url, status, body)`` in a request's ``answers``, one after another."""
+    answers = iter(request["answers"] if request["answers"] is not None else ())
+
+    def transport(url: str, timeout: float) -> tuple:
+        for answer in answers:
+            return answer["status"], answer["body"], answer["url"]
+        raise NoAnswerLeft
+
+    return transport
+
+
 def is_failure(status: int) -> bool:
     """Whether a request is worth another try: too many requests, or any server error."""
     return status == 429 or status >= 500
@@ -59,28 +81,35 @@ def _response_id(kind: str, resource_id: int, attempt: int, at: dt.datetime) ->
     return int.from_bytes(hashlib.blake2b(key, digest_size=8).digest(), "big") & ((1 << 63) - 1)
 
 
-def _fetcher(url_template: str, transport: Transport, timeout: float, max_attempts: int, backoff: float):
-    columns = [f.name for f in LOG_SCHEMA.fields]
+def _fetcher(url_template: str, connect: Callable[[dict], Transport], timeout: float, max_attempts: int, backoff: float):
+    columns = [f.name for f in FETCHED_SCHEMA.fields]
 
     def fetch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             lines = []
-            for kind, rid in zip(batch["kind"], batch["resource_id"]):
-                rid = int(rid)
-                url = url_template.format(kind=kind, id=rid)
+            for request in batch.to_dict("records"):
+                kind, rid, last = request["kind"], int(request["resource_id"]), None
+                asked, transport = url_template.format(kind=kind, id=rid), connect(request)
                 for attempt in range(max_attempts):
-                    start = time.monotonic()
+                    start, url = time.monotonic(), asked
                     try:
-                        status, body = transport(url, timeout)
+                        status, body, *answered = transport(asked, timeout)
+                        url = answered[0] if answered else asked
+                    except NoAnswerLeft:
+                        break
                     except (OSError, http.client.HTTPException, UnicodeDecodeError) as exc:
                         status, body = 503, f"transport error: {exc}"
                     elapsed = int((time.monotonic() - start) * 1000)
                     now = dt.datetime.now(dt.timezone.utc)
+                    if last is not None:  # attempts keep their order even within the clock's resolution
+                        now = max(now, last + dt.timedelta(microseconds=1))
+                    last = now
                     lines.append(
                         {
                             "response_id": _response_id(kind, rid, attempt, now),
                             "kind": kind,
                             "resource_id": rid,
+                            "attempt": attempt + 1,
                             "url": url,
                             "status": int(status),
                             "fetched_at": now,
@@ -109,16 +138,19 @@ def fetch_resources(
     max_attempts: int = 3,
     backoff: float = 0.5,
     partitions: int | None = None,
+    connect: Callable[[dict], Transport] | None = None,
 ) -> DataFrame:
     """Fetch every ``(kind, resource_id)`` of ``requests``; one fetch-log line per attempt.
 
     ``url_template`` is formatted with ``kind`` and ``id``.  ``partitions``
-    sets how many partitions (and so concurrent callers) fetch.
+    sets how many partitions (and so concurrent callers) fetch.  ``connect``
+    makes a transport for each request from all columns of its row.
     """
-    reqs = requests.select("kind", F.col("resource_id").cast("bigint"))
+    reqs = requests.withColumn("resource_id", F.col("resource_id").cast("bigint"))
     if partitions:
         reqs = reqs.repartition(partitions)
-    return reqs.mapInPandas(_fetcher(url_template, transport, timeout, max_attempts, backoff), LOG_SCHEMA)
+    connect = connect or (lambda request: transport)
+    return reqs.mapInPandas(_fetcher(url_template, connect, timeout, max_attempts, backoff), FETCHED_SCHEMA)
 
 
 def id_range_requests(spark, kind: str, start: int, end: int, partitions: int | None = None) -> DataFrame:
