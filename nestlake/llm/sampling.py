@@ -26,3 +26,15 @@ def bounded_sample(rows: DataFrame, key: str, most: int, by: str | None = None)
         if n > most:
             share = F.when(F.col(by).eqNullSafe(F.lit(value)), int(1_000_000 * most / n)).otherwise(share)
     return rows.where(lot < share)
+
+
+def frequent_from(counts: DataFrame, most: int, n: str = "n") -> int:
+    """The least power of two that at most ``most`` rows have for a count ``n``."""
+    power = F.floor(F.log2(n)).cast("int").alias("power")
+    total, least = 0, 1 << 62
+    for row in counts.groupBy(power).count().orderBy(F.desc("power")).collect():  # a row for each power of two
+        total += row["count"]
+        if total > most:
+            break
+        least = 1 << row.power
+    return least

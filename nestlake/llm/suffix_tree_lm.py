@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nestlake.llm.sampling import key_remainder
+from nestlake.llm.sampling import frequent_from, key_remainder
 from nestlake.llm.textarrays import (
     SpanHashes,
     by_slot,
@@ -40,8 +40,8 @@ from nestlake.session import fresh_dir, ship_with_tasks
 from nestlake.sources.tables import read_table, write_and_read
 
 DEPTH = 2
-#: Weights of what makes up this share of all tokens go to every scoring task; the others are joined.
-FREQUENT_SHARE = 2.0**-21
+#: Weights that go to every scoring task at most, the most frequent first; the others are joined.
+FREQUENT = 1 << 20
 #: Occurrences that a next token needs to be stored, and a context to be tried, in texts of any size.
 LEAST_COUNT = 3
 LEAST_CONTEXT = 10 * LEAST_COUNT
@@ -111,10 +111,12 @@ def _count_grams(docs: DataFrame, text: str, size: int, shorter: DataFrame, tota
     """``(gram, context, suffix, n)`` for grams of ``size`` tokens that occur often enough.
 
     ``context`` is the gram without its last token and ``suffix`` without its
-    first.  A bitmap of the ``shorter`` grams sifts out most whose context is too
-    rare before they travel; what it lets through by mistake finds no context later.
+    first.  Bitmaps of the ``shorter`` grams sift out most whose context is too
+    rare, or whose suffix is rarer than a stored gram can be, before they travel;
+    what they let through by mistake is dropped later.
     """
     contexts = hash_bitmap(shorter.where(F.col("n") >= LEAST_CONTEXT), "gram")
+    suffixes = hash_bitmap(shorter.where(F.col("n") >= LEAST_COUNT), "gram")
     n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // GRAMS))
 
     def pack(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -132,7 +134,8 @@ def _count_grams(docs: DataFrame, text: str, size: int, shorter: DataFrame, tota
         parts = []
         for part in slices(batches, text):
             tokens = np.stack(tokenise(part.column(text))[0].grams(size)[1])
-            parts.append(tokens[:, in_bitmap(contexts, _gram(*tokens[:-1]))])
+            tokens = tokens[:, in_bitmap(contexts, _gram(*tokens[:-1]))]
+            parts.append(tokens[:, in_bitmap(suffixes, _gram(*tokens[1:]))])
             if sum(x.shape[1] for x in parts) >= GRAMS:
                 yield pack(parts)
                 parts = []
@@ -224,43 +227,68 @@ def tree_weights(levels: list[DataFrame]) -> DataFrame:
     return out
 
 
-def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _buckets(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order that puts hashes into their buckets, the buckets in use, and the bounds of each."""
+    bucket = (hashes % np.uint64(n_buckets)).astype(np.int32)
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    return order, used, np.append(first, len(order))
+
+
+def score_texts(
+    docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", frequent: int = FREQUENT
+) -> DataFrame:
     """Log-probabilities (base 10) of all texts under a model of the training texts.
 
     Returns ``key``, ``n_tokens``, ``n_known`` (tokens with a count),
     ``train_tokens``, ``base_score`` (single tokens, one added to each count)
-    and ``score`` (the suffix tree's).  A text's tokens are its words, A-Z
-    lower-cased, and one end.  A null text is empty.  Rows with the same key are
-    scored as one text with several ends.
+    and ``score`` (the suffix tree's), one row for each row of ``docs``.  A
+    text's tokens are its words, A-Z lower-cased, and one end.  A null text is empty.
 
-    The weights of frequent words, contexts and next tokens go to every task;
-    their number is bounded by a share of all tokens.  All other weights are
-    joined.  None of them is frequent, so that join has no hot key.
+    The ``frequent`` most common weights go to every task.  For all others a
+    task sends the hashes that it looks for, packed, to the bucket that has
+    their weights, and each bucket sends back one sum for each text.  None of
+    those is frequent, so no bucket is hot.
     """
-    spark = docs.sparkSession
+    spark, ln10 = docs.sparkSession, float(np.log(10))
     words = write_and_read(count_tokens(training, text), fresh_dir(spark, "word-counts"))
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
     weights = words.select(F.col("gram").alias("feature"), "n", F.lit(1).cast("long").alias("known"), F.log(F.col("n") + 1).alias("weight"))
     weights = weights.unionByName(tree_weights(grow_tree(training, text, words, total, kinds)))
     weights = write_and_read(weights, fresh_dir(spark, "weights"))
-    limit = max(1.0, total * FREQUENT_SHARE)
-    top = weights.where(F.col("n") >= limit).select("feature", "known", "weight").toPandas()
+    limit = frequent_from(weights, frequent)
+    top = weights.where(F.col("n") >= limit).select("feature", F.col("known").cast("boolean").alias("known"), "weight").toPandas()
     features = top["feature"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(features)
     features, known, logs = features[order], top["known"].to_numpy(bool)[order], top["weight"].to_numpy(np.float64)[order]
     rare = weights.where(F.col("n") < limit)
     rare_bits = hash_bitmap(rare.where(F.col("known") == 0), "feature")
     unseen = -float(np.log(total + kinds + 1))
-    names = ["k", "part", "times", "n_tokens", "n_known", "base", "model"]
+    n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // GRAMS))
+    kind = docs.schema[key].dataType.simpleString()
+    # Either packed hashes or weights for a bucket, or what is known of a text.
+    names = ["bucket", "looked_up", "stored", "row", "k", "n_tokens", "n_known", "base", "model"]
+    schema = f"bucket int, looked_up binary, stored binary, row long, k {kind}, n_tokens long, n_known long, base double, model double"
+
+    def rows(n: int, key_type: pa.DataType, **columns: pa.Array) -> pa.RecordBatch:
+        types = [pa.int32(), pa.binary(), pa.binary(), pa.int64(), key_type, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
+        return pa.RecordBatch.from_arrays([columns.get(c, pa.nulls(n, t)) for c, t in zip(names, types)], names=names)
+
+    def ask(parts: list[tuple[np.ndarray, np.ndarray]], k: pa.DataType) -> pa.RecordBatch:
+        hashes, row = (np.concatenate(x) for x in zip(*parts))
+        order, used, cuts = _buckets(hashes, n_buckets)
+        hashes, row = hashes[order], row[order]
+        # Rows of a task differ in their last 32 bits only.
+        blobs = [row[:1].tobytes() + hashes[a:b].tobytes() + (row[a:b] & 0xFFFFFFFF).astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+        return rows(len(used), k, bucket=pa.array(used), looked_up=pa.array(blobs, pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slots = by_slot(features)
+        slots, asked, held = by_slot(features), [], 0
         for part in slices(batches, text):
             tokens = tokenise(part.column(text))[0]
             sums = np.zeros((len(tokens.hashes), 3))
             sums[:, 1:] = unseen
-            doc_of = np.repeat(np.arange(part.num_rows), np.diff(tokens.first))
-            docs_, others = [], []
+            row_of = np.repeat(part.column("row").to_numpy(), np.diff(tokens.first))
             for size in range(1, DEPTH + 2):
                 places, row = tokens.grams(size)
                 for context in [False] if size == 1 else [True, False]:
@@ -274,45 +302,69 @@ def score_texts(docs: DataFrame, training: DataFrame, key: str = "doc_id", text:
                     kept = left.copy()
                     kept[which] = True
                     left[which] = False
-                    docs_.append(doc_of[places[left]])
-                    others.append(hashes[left])
+                    asked.append((hashes[left], row_of[places[left]]))
+                    held += len(asked[-1][0])
                     if context:  # no next token is stored without it
                         places, row = places[kept], [x[kept] for x in row]
-            sums = sum_by_text(sums / [1, np.log(10), np.log(10)], tokens.first)
-            ids, n = part.column(key), part.num_rows
-            spread = mix(np.arange(n, dtype=np.uint64)).view(np.int64)  # joins nothing, and not all in one task
-            yield pa.RecordBatch.from_arrays(
-                [ids, pa.array(spread), pa.array(np.zeros(n, np.int64)), pa.array(np.diff(tokens.first)),
-                 pa.array(sums[:, 0].astype(np.int64)), pa.array(sums[:, 1]), pa.array(sums[:, 2])],
-                names=names,
-            )
-            kinds_here, kind = np.unique(np.concatenate(others), return_inverse=True)
-            pairs, times = np.unique(np.concatenate(docs_) * np.int64(max(len(kinds_here), 1)) + kind, return_counts=True)
-            doc, kind = np.divmod(pairs, max(len(kinds_here), 1))
-            zero, nothing = pa.array(np.zeros(len(doc), np.int64)), pa.array(np.zeros(len(doc)))
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(doc)), pa.array(kinds_here[kind].view(np.int64)), pa.array(times), zero, zero, nothing, nothing], names=names
+            sums = sum_by_text(sums / [1, ln10, ln10], tokens.first)
+            row = part.column("row").to_numpy()
+            yield rows(
+                len(row), part.column(key).type, bucket=pa.array((mix(row.view(np.uint64)) % np.uint64(n_buckets)).astype(np.int32)),
+                row=pa.array(row), k=part.column(key), n_tokens=pa.array(np.diff(tokens.first)), n_known=pa.array(sums[:, 0].astype(np.int64)),
+                base=pa.array(sums[:, 1]), model=pa.array(sums[:, 2]),
             )
+            if held >= 2 * GRAMS:
+                yield ask(asked, part.column(key).type)
+                asked, held = [], 0
+        if held:
+            yield ask(asked, part.column(key).type)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = batch.column("feature").to_numpy().view(np.uint64)
+            order, used, cuts = _buckets(hashes, n_buckets)
+            columns = [hashes[order], *(batch.column(c).to_numpy()[order].astype(t) for c, t in (("weight", np.float64), ("known", np.uint8)))]
+            blobs = [b"".join(x[a:b].tobytes() for x in columns) for a, b in zip(cuts[:-1], cuts[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(blobs, pa.binary())], names=["bucket", "stored"])
 
-    kind = docs.schema[key].dataType.simpleString()
-    parts = docs.select(key, text).mapInArrow(
-        run, f"k {kind}, part long, times long, n_tokens long, n_known long, base double, model double"
-    )
-    rare = rare.select("feature", "known", (F.col("weight") / float(np.log(10))).alias("weight"))
-    found = F.col("times") * F.coalesce("known", F.lit(0))
-    weight = F.coalesce("weight", F.lit(0.0))
-    return (
-        parts.join(rare, (F.col("part") == F.col("feature")) & (F.col("times") > 0), "left")
-        .groupBy("k")
-        .agg(
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + found).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            F.sum(F.col("base") + found * weight).alias("base_score"),
-            F.sum(F.col("model") + F.col("times") * weight).alias("score"),
-        )
-        .withColumnRenamed("k", key)
-    )
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored, asked, k = [], [], None
+        for batch in batches:
+            k = batch.column("k").type
+            stored += batch.column("stored").drop_null().to_pylist()
+            asked += batch.column("looked_up").drop_null().to_pylist()
+            yield batch.filter(batch.column("row").is_valid()).select(names[3:])
+        if not stored or not asked:
+            return
+        sizes = [len(x) // 17 for x in stored]
+        found = [np.concatenate([np.frombuffer(x, t, n, at * n) for x, n in zip(stored, sizes)]) for t, at in ((np.uint64, 0), (np.float64, 8), (np.uint8, 16))]
+        order = np.argsort(found[0])
+        hashes, weight, is_word = (x[order] for x in found)
+        slots, parts = by_slot(hashes), []
+        for blob in asked:
+            n = (len(blob) - 8) // 12
+            row = np.frombuffer(blob, np.int64, 1) >> 32 << 32 | np.frombuffer(blob, np.uint32, n, 8 + 8 * n)
+            which, at = find_sorted(np.frombuffer(blob, np.uint64, n, 8), hashes, slots)
+            row, text_of = np.unique(row[which], return_inverse=True)
+            sums = [np.bincount(text_of, x[at], len(row)) for x in (is_word, weight * is_word, weight)]
+            parts.append((row, *sums))
+        row, *sums = (np.concatenate(x) for x in zip(*parts))
+        row, text_of = np.unique(row, return_inverse=True)
+        n_known, base, model = (np.bincount(text_of, x, len(row)) for x in sums)
+        yield rows(
+            len(row), k, row=pa.array(row), n_tokens=pa.array(np.zeros(len(row), np.int64)), n_known=pa.array(n_known.astype(np.int64)),
+            base=pa.array(base / ln10), model=pa.array(model / ln10),
+        ).select(names[3:])
+
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), key, text)
+    sent = numbered.mapInArrow(run, schema)
+    weights = rare.select("feature", "weight", "known").mapInArrow(store, "bucket int, stored binary")
+    both = sent.unionByName(weights, allowMissingColumns=True).repartitionById(n_buckets, F.col("bucket"))
+    sums = both.mapInArrow(add_up, ", ".join(schema.split(", ")[3:]))
+    return sums.groupBy("row").agg(
+        F.max("k").alias(key), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+        F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("model").alias("score"),
+    ).drop("row")
 
 
 def document_likelihoods(spark, root: str) -> DataFrame:

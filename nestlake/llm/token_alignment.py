@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 
 from nestlake.llm.byte_pairs import Merger, Ranks, load_ranks, ranks_path
 from nestlake.llm.pieces import tokenizer_path
+from nestlake.llm.sampling import frequent_from
 from nestlake.llm.textarrays import add_text_columns, by_slot, find_sorted, mix, text_bytes
 from nestlake.session import fresh_dir, ship_with_tasks
 from nestlake.sources.tables import read_table, write_and_read
@@ -222,20 +223,6 @@ def count_pairs(aligned: DataFrame, both: Vocabularies) -> DataFrame:
     return aligned.select("pairs").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
-def _frequent(counts: DataFrame, most: int) -> int:
-    """The least power of two that at most ``most`` pairs have for a count."""
-    power = F.floor(F.log2("n")).cast("int").alias("power")
-    total = 0
-    rows = counts.groupBy(power).count().orderBy(F.desc("power")).collect()  # a row for each power of two
-    least = 1 << 62
-    for row in rows:
-        total += row["count"]
-        if total > most:
-            break
-        least = 1 << row.power
-    return least
-
-
 def weigh_links(aligned: DataFrame, both: Vocabularies, key: str, frequent: int = FREQUENT) -> DataFrame:
     """``(key, n_best, count_sum)`` for each row of ``align_texts``' result; ``key`` is different in every row.
 
@@ -252,7 +239,7 @@ def weigh_links(aligned: DataFrame, both: Vocabularies, key: str, frequent: int
     highest = counts.groupBy(F.expr(f"pair div {both.width}").alias("a")).agg(F.max("n").alias("n")).toPandas()  # a row for each A id
     best = np.zeros(len(both.twin), np.int64)
     best[highest["a"].to_numpy(np.int64)] = highest["n"].to_numpy(np.int64)
-    least = _frequent(counts, frequent)
+    least = frequent_from(counts, frequent)
     top = counts.where(F.col("n") >= least).toPandas()
     hashes = mix(top["pair"].to_numpy(np.int64).view(np.uint64))
     order = np.argsort(hashes)

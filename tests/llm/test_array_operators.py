@@ -191,10 +191,72 @@ def test_likelihoods_of_whole_table(spark, lake):
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
 
 
-def test_likelihoods_of_odd_texts(spark, monkeypatch):
+def plain_scores(texts, training):
+    """Log-probabilities under the same tree, built with dictionaries."""
+
+    def tokens(text):
+        return [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in WORD.findall(text or "")] + [None]  # None ends a text, and stands before it
+
+    counts = [Counter(), Counter(), Counter()]
+    for text in training:
+        row = tokens(text)
+        for size, count in enumerate(counts, 1):
+            padded = ([None] if size > 1 else []) + row
+            count.update(tuple(padded[i : i + size]) for i in range(len(padded) - size + 1))
+    total, kinds = sum(counts[0].values()), len(counts[0])
+    cost = 0.5 * math.log(total)
+    shorter = {g: (n, math.log((n + 1) / (total + kinds + 1))) for g, n in counts[0].items()}
+    rests, weights = {}, {}
+    for count in counts[1:]:
+        states = defaultdict(dict)
+        for g, n in count.items():
+            if n >= suffix_tree_lm.LEAST_COUNT and shorter.get(g[:-1], (0,))[0] >= suffix_tree_lm.LEAST_CONTEXT and g[1:] in shorter:
+                states[g[:-1]][g] = n, shorter[g[1:]][1]
+        level = {}
+        for context, after in states.items():
+            seen = shorter[context][0]
+            kept = {}
+            for g, (n, below) in after.items():
+                expected = seen * math.exp(below)
+                if n * math.log(n / expected) - n + expected > cost:
+                    kept[g] = n, below, math.log((n - suffix_tree_lm.DISCOUNT) / seen)
+            if kept:
+                left = [max(1 - sum(math.exp(x[i]) for x in kept.values()), 1e-6) for i in (2, 1)]
+                rest = math.log(left[0] / left[1])
+                gain = sum(n * (log - below) for n, below, log in kept.values())
+                if gain + max(seen - sum(x[0] for x in kept.values()), 0) * rest > cost * len(kept):
+                    rests[context] = rest
+                    weights |= {g: log - below - rest for g, (_, below, log) in kept.items()}
+            level |= {g: (n, below + rests.get(context, 0) + weights.get(g, 0)) for g, (n, below) in after.items()}
+        shorter = level
+    out = []
+    for text in texts:
+        row, score = [None, *tokens(text)], 0.0
+        for i in range(1, len(row)):
+            score += math.log((counts[0][row[i],] + 1) / (total + kinds + 1))
+            for size in range(1, min(i, 2) + 1):
+                context = tuple(row[i - size : i])
+                score += rests.get(context, 0) + weights.get((*context, row[i]), 0)
+        out.append(score / math.log(10))
+    return out, len(rests)
+
+
+@pytest.mark.parametrize("frequent", [0, 50, 1 << 20])
+def test_likelihoods_under_a_plain_model(spark, lake, frequent):
+    texts = texts_of(spark, lake)
+    texts = [texts[i] for i in sorted(texts)] + ["the the the", None]
+    training = [t for i, t in enumerate(texts) if i % 5]
+    want, n_states = plain_scores(texts, training)
+    rows = suffix_tree_lm.score_texts(frame(spark, texts), frame(spark, training), frequent=frequent).collect()
+    assert n_states > 20
+    assert {r.doc_id: r.score for r in rows} == pytest.approx(dict(enumerate(want)), rel=1e-9, abs=1e-6)
+
+
+def test_likelihoods_of_odd_texts(spark):
     docs = frame(spark, ODD)
-    monkeypatch.setattr(suffix_tree_lm, "FREQUENT_SHARE", 0.01)  # so that most words take the join
-    check_likelihoods(suffix_tree_lm.score_texts(docs, docs).collect(), dict(enumerate(ODD)), range(len(ODD)))
+    check_likelihoods(suffix_tree_lm.score_texts(docs, docs, frequent=5).collect(), dict(enumerate(ODD)), range(len(ODD)))
+    again = suffix_tree_lm.score_texts(docs.unionByName(docs), docs).collect()  # each row is scored for itself
+    assert len(again) == 2 * len(ODD) and len({(r.doc_id, r.n_tokens, round(r.score, 6)) for r in again}) == len(ODD)
     check_likelihoods(suffix_tree_lm.score_texts(docs, docs.limit(0)).collect(), dict(enumerate(ODD)), [])
     assert suffix_tree_lm.score_texts(docs.limit(0), docs).count() == 0
 
