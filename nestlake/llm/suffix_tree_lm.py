@@ -257,10 +257,10 @@ def score_texts(
     weights = weights.unionByName(tree_weights(grow_tree(training, text, words, total, kinds)))
     weights = write_and_read(weights, fresh_dir(spark, "weights"))
     limit = frequent_from(weights, frequent)
-    top = weights.where(F.col("n") >= limit).select("feature", F.col("known").cast("boolean").alias("known"), "weight").toPandas()
-    features = top["feature"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(features)
-    features, known, logs = features[order], top["known"].to_numpy(bool)[order], top["weight"].to_numpy(np.float64)[order]
+    top = weights.where(F.col("n") >= limit).select("feature", F.col("known").cast("boolean").alias("known"), "weight").toArrow()
+    features, known, logs = (top[c].to_numpy() for c in ("feature", "known", "weight"))
+    order = np.argsort(features.view(np.uint64))
+    features, known, logs = features.view(np.uint64)[order], known[order], logs[order]
     rare = weights.where(F.col("n") < limit)
     rare_bits = hash_bitmap(rare.where(F.col("known") == 0), "feature")
     unseen = -float(np.log(total + kinds + 1))

@@ -122,10 +122,10 @@ def hash_bitmap(rows: DataFrame, column: str) -> np.ndarray:
     marks = (
         rows.groupBy(F.shiftright(slot, 6).alias("word"))
         .agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned({column}, {64 - BITMAP_BITS}) & 63 as int)))").alias("bits"))
-        .toPandas()
+        .toArrow()
     )
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
-    bitmap[marks["word"].to_numpy(np.int64)] = marks["bits"].to_numpy(np.int64)
+    bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 

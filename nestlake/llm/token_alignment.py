@@ -236,14 +236,14 @@ def weigh_links(aligned: DataFrame, both: Vocabularies, key: str, frequent: int
     """
     spark = aligned.sparkSession
     counts = write_and_read(count_pairs(aligned, both), fresh_dir(spark, "pair-counts"))
-    highest = counts.groupBy(F.expr(f"pair div {both.width}").alias("a")).agg(F.max("n").alias("n")).toPandas()  # a row for each A id
+    highest = counts.groupBy(F.expr(f"pair div {both.width}").alias("a")).agg(F.max("n").alias("n")).toArrow()  # a row for each A id
     best = np.zeros(len(both.twin), np.int64)
-    best[highest["a"].to_numpy(np.int64)] = highest["n"].to_numpy(np.int64)
+    best[highest["a"].to_numpy()] = highest["n"].to_numpy()
     least = frequent_from(counts, frequent)
-    top = counts.where(F.col("n") >= least).toPandas()
-    hashes = mix(top["pair"].to_numpy(np.int64).view(np.uint64))
+    top = counts.where(F.col("n") >= least).toArrow()
+    hashes = mix(top["pair"].to_numpy().view(np.uint64))
     order = np.argsort(hashes)
-    hashes, numbers = hashes[order], top["n"].to_numpy(np.int64)[order]
+    hashes, numbers = hashes[order], top["n"].to_numpy()[order]
 
     def look_up(batches: Iterator[pa.RecordBatch]):
         slots = by_slot(hashes)
