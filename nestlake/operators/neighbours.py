@@ -77,7 +77,7 @@ def nearest(queries: np.ndarray, points: np.ndarray, k: int) -> tuple[np.ndarray
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
-def _matrix(batch: pa.RecordBatch | pd.DataFrame, axes: Sequence[str]) -> np.ndarray:
+def _matrix(batch: pa.RecordBatch | pa.Table | pd.DataFrame, axes: Sequence[str]) -> np.ndarray:
     return np.stack([np.asarray(batch[a], np.float64) for a in axes], axis=1)
 
 
@@ -117,7 +117,7 @@ def nearest_neighbours(places: DataFrame, axes: Sequence[str], k: int, cell: int
     spark, axes = places.sparkSession, list(axes)
     n = places.count()
     lot = F.pmod(F.xxhash64(*axes), F.lit(1_000_000))
-    sample = places.where(lot < int(1_000_000 * min(1.0, SAMPLE / max(n, 1))) + 1).select(*axes).toPandas()
+    sample = places.where(lot < int(1_000_000 * min(1.0, SAMPLE / max(n, 1))) + 1).select(*axes).toArrow()
     depth = max(0, int(np.ceil(np.log2(max(min(n / cell, SAMPLE / 8), 1)))))
     tree = build_tree(_matrix(sample, axes), depth)
 
@@ -132,8 +132,8 @@ def nearest_neighbours(places: DataFrame, axes: Sequence[str], k: int, cell: int
     near = near.select("place", _first(F.col("found"), k).alias("found"))
     near = write_and_read(near, fresh_dir(spark, "near"))
 
-    boxes = placed.groupBy("cell").agg(*(f(a).alias(f"{f.__name__}_{a}") for f in (F.min, F.max) for a in axes)).toPandas()
-    cells = boxes["cell"].to_numpy(np.int64)
+    boxes = placed.groupBy("cell").agg(*(f(a).alias(f"{f.__name__}_{a}") for f in (F.min, F.max) for a in axes)).toArrow()
+    cells = boxes["cell"].to_numpy()
     low, high = (_matrix(boxes, [f"{f}_{a}" for a in axes]) for f in ("min", "max"))
 
     def look_around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
