@@ -49,6 +49,8 @@ LEAST_CONTEXT = 10 * LEAST_COUNT
 DISCOUNT = 0.5
 #: Grams that a task counts before it sends them, and grams per bucket, about.
 GRAMS = 1 << 20
+#: Size of the bitmaps that sift grams out, as a power of two.
+SIFT_BITS = 26
 #: Stands for the end of a text, and as a context for the start of one.
 END = np.uint64(0x6A09E667F3BCC909)
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -115,8 +117,8 @@ def _count_grams(docs: DataFrame, text: str, size: int, shorter: DataFrame, tota
     rare, or whose suffix is rarer than a stored gram can be, before they travel;
     what they let through by mistake is dropped later.
     """
-    contexts = hash_bitmap(shorter.where(F.col("n") >= LEAST_CONTEXT), "gram")
-    suffixes = hash_bitmap(shorter.where(F.col("n") >= LEAST_COUNT), "gram")
+    contexts = hash_bitmap(shorter.where(F.col("n") >= LEAST_CONTEXT), "gram", SIFT_BITS)
+    suffixes = hash_bitmap(shorter.where(F.col("n") >= LEAST_COUNT), "gram", SIFT_BITS)
     n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // GRAMS))
 
     def pack(parts: list[np.ndarray]) -> pa.RecordBatch:
@@ -235,6 +237,12 @@ def _buckets(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray
     return order, used, np.append(first, len(order))
 
 
+def _sum_rows(row: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The different rows, sorted, and the sums of their values."""
+    row, which = np.unique(row, return_inverse=True)
+    return row, *(np.bincount(which, x, len(row)) for x in values)
+
+
 def score_texts(
     docs: DataFrame, training: DataFrame, key: str = "doc_id", text: str = "text", frequent: int = FREQUENT
 ) -> DataFrame:
@@ -247,8 +255,8 @@ def score_texts(
 
     The ``frequent`` most common weights go to every task.  For all others a
     task sends the hashes that it looks for, packed, to the bucket that has
-    their weights, and each bucket sends back one sum for each text.  None of
-    those is frequent, so no bucket is hot.
+    their weights, and each bucket sends its sums, packed as well, to the bucket
+    that has the text.  None of those weights is frequent, so no bucket is hot.
     """
     spark, ln10 = docs.sparkSession, float(np.log(10))
     words = write_and_read(count_tokens(training, text), fresh_dir(spark, "word-counts"))
@@ -262,13 +270,17 @@ def score_texts(
     order = np.argsort(features.view(np.uint64))
     features, known, logs = features.view(np.uint64)[order], known[order], logs[order]
     rare = weights.where(F.col("n") < limit)
-    rare_bits = hash_bitmap(rare.where(F.col("known") == 0), "feature")
+    rare_bits = hash_bitmap(rare.where(F.col("known") == 0), "feature", SIFT_BITS)
     unseen = -float(np.log(total + kinds + 1))
     n_buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-total // GRAMS))
     kind = docs.schema[key].dataType.simpleString()
-    # Either packed hashes or weights for a bucket, or what is known of a text.
-    names = ["bucket", "looked_up", "stored", "row", "k", "n_tokens", "n_known", "base", "model"]
-    schema = f"bucket int, looked_up binary, stored binary, row long, k {kind}, n_tokens long, n_known long, base double, model double"
+    # Either packed hashes, weights or sums for a bucket, or what is known of a text.
+    names = ["bucket", "packed", "stored", "row", "k", "n_tokens", "n_known", "base", "model"]
+    schema = f"bucket int, packed binary, stored binary, row long, k {kind}, n_tokens long, n_known long, base double, model double"
+
+    def home(row: np.ndarray) -> np.ndarray:
+        """A number for the bucket of each text; those of 256 neighbours lie together."""
+        return mix(row.view(np.uint64) >> np.uint64(8))
 
     def rows(n: int, key_type: pa.DataType, **columns: pa.Array) -> pa.RecordBatch:
         types = [pa.int32(), pa.binary(), pa.binary(), pa.int64(), key_type, pa.int64(), pa.int64(), pa.float64(), pa.float64()]
@@ -280,7 +292,7 @@ def score_texts(
         hashes, row = hashes[order], row[order]
         # Rows of a task differ in their last 32 bits only.
         blobs = [row[:1].tobytes() + hashes[a:b].tobytes() + (row[a:b] & 0xFFFFFFFF).astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
-        return rows(len(used), k, bucket=pa.array(used), looked_up=pa.array(blobs, pa.binary()))
+        return rows(len(used), k, bucket=pa.array(used), packed=pa.array(blobs, pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, asked, held = by_slot(features), [], 0
@@ -309,7 +321,7 @@ def score_texts(
             sums = sum_by_text(sums / [1, ln10, ln10], tokens.first)
             row = part.column("row").to_numpy()
             yield rows(
-                len(row), part.column(key).type, bucket=pa.array((mix(row.view(np.uint64)) % np.uint64(n_buckets)).astype(np.int32)),
+                len(row), part.column(key).type, bucket=pa.array((home(row) % np.uint64(n_buckets)).astype(np.int32)),
                 row=pa.array(row), k=part.column(key), n_tokens=pa.array(np.diff(tokens.first)), n_known=pa.array(sums[:, 0].astype(np.int64)),
                 base=pa.array(sums[:, 1]), model=pa.array(sums[:, 2]),
             )
@@ -327,13 +339,13 @@ def score_texts(
             blobs = [b"".join(x[a:b].tobytes() for x in columns) for a, b in zip(cuts[:-1], cuts[1:])]
             yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(blobs, pa.binary())], names=["bucket", "stored"])
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stored, asked, k = [], [], None
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        stored, asked, key_type = [], [], None
         for batch in batches:
-            k = batch.column("k").type
+            key_type = batch.column("k").type
             stored += batch.column("stored").drop_null().to_pylist()
-            asked += batch.column("looked_up").drop_null().to_pylist()
-            yield batch.filter(batch.column("row").is_valid()).select(names[3:])
+            asked += batch.column("packed").drop_null().to_pylist()
+            yield batch.filter(batch.column("row").is_valid())
         if not stored or not asked:
             return
         sizes = [len(x) // 17 for x in stored]
@@ -345,26 +357,37 @@ def score_texts(
             n = (len(blob) - 8) // 12
             row = np.frombuffer(blob, np.int64, 1) >> 32 << 32 | np.frombuffer(blob, np.uint32, n, 8 + 8 * n)
             which, at = find_sorted(np.frombuffer(blob, np.uint64, n, 8), hashes, slots)
-            row, text_of = np.unique(row[which], return_inverse=True)
-            sums = [np.bincount(text_of, x[at], len(row)) for x in (is_word, weight * is_word, weight)]
-            parts.append((row, *sums))
-        row, *sums = (np.concatenate(x) for x in zip(*parts))
-        row, text_of = np.unique(row, return_inverse=True)
-        n_known, base, model = (np.bincount(text_of, x, len(row)) for x in sums)
-        yield rows(
-            len(row), k, row=pa.array(row), n_tokens=pa.array(np.zeros(len(row), np.int64)), n_known=pa.array(n_known.astype(np.int64)),
-            base=pa.array(base / ln10), model=pa.array(model / ln10),
-        ).select(names[3:])
+            parts.append(_sum_rows(row[which], is_word[at], weight[at] * is_word[at] / ln10, weight[at] / ln10))
+        row, *sums = _sum_rows(*(np.concatenate(x) for x in zip(*parts)))
+        order, used, cuts = _buckets(home(row), n_buckets)
+        columns = [row[order], *(x[order] for x in sums)]
+        blobs = [b"".join(x[a:b].tobytes() for x in columns) for a, b in zip(cuts[:-1], cuts[1:])]
+        yield rows(len(used), key_type, bucket=pa.array(used), packed=pa.array(blobs, pa.binary()))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts, sums = [], []
+        for batch in batches:
+            texts.append(batch.filter(batch.column("row").is_valid()))
+            for blob in batch.column("packed").drop_null().to_pylist():
+                n = len(blob) // 32
+                sums.append([np.frombuffer(blob, t, n, 8 * n * i) for i, t in enumerate((np.int64, *[np.float64] * 3))])
+        for text in texts:
+            sums.append([text.column(c).to_numpy() for c in ("row", "n_known", "base", "model")])
+        if not sums:
+            return
+        row, n_known, base, model = _sum_rows(*(np.concatenate(x) for x in zip(*sums)))
+        for text in texts:
+            at = np.searchsorted(row, text.column("row").to_numpy())
+            columns = [text.column("k"), text.column("n_tokens"), pa.array(n_known[at].astype(np.int64)), pa.array(base[at]), pa.array(model[at])]
+            yield pa.RecordBatch.from_arrays(columns, names=[key, "n_tokens", "n_known", "base_score", "score"])
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), key, text)
     sent = numbered.mapInArrow(run, schema)
     weights = rare.select("feature", "weight", "known").mapInArrow(store, "bucket int, stored binary")
     both = sent.unionByName(weights, allowMissingColumns=True).repartitionById(n_buckets, F.col("bucket"))
-    sums = both.mapInArrow(add_up, ", ".join(schema.split(", ")[3:]))
-    return sums.groupBy("row").agg(
-        F.max("k").alias(key), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"), F.sum("base").alias("base_score"), F.sum("model").alias("score"),
-    ).drop("row")
+    answered = both.mapInArrow(answer, schema).drop("stored").repartitionById(n_buckets, F.col("bucket"))
+    scored = answered.mapInArrow(add_up, f"`{key}` {kind}, n_tokens long, n_known long, base_score double, score double")
+    return scored.select(key, "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
 
 
 def document_likelihoods(spark, root: str) -> DataFrame:

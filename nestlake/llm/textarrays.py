@@ -116,22 +116,22 @@ def find_sorted(values: np.ndarray, hashes: np.ndarray, slots: np.ndarray) -> tu
     return np.concatenate(found), np.concatenate(places)
 
 
-def hash_bitmap(rows: DataFrame, column: str) -> np.ndarray:
-    """A bitmap of fixed size with the leading bits of all hashes in a column, to sift others out before a join."""
-    slot = F.shiftrightunsigned(column, 64 - BITMAP_BITS)
+def hash_bitmap(rows: DataFrame, column: str, bits: int = BITMAP_BITS) -> np.ndarray:
+    """A bitmap of ``2 ** bits`` bits with the leading bits of all hashes in a column, to sift others out before a join."""
+    slot = F.shiftrightunsigned(column, 64 - bits)
     marks = (
         rows.groupBy(F.shiftright(slot, 6).alias("word"))
-        .agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned({column}, {64 - BITMAP_BITS}) & 63 as int)))").alias("bits"))
+        .agg(F.expr(f"bit_or(shiftleft(1L, cast(shiftrightunsigned({column}, {64 - bits}) & 63 as int)))").alias("bits"))
         .toArrow()
     )
-    bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.int64)
+    bitmap = np.zeros(1 << (bits - 6), np.int64)
     bitmap[marks["word"].to_numpy()] = marks["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
 def in_bitmap(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Which hashes may be among those of the bitmap; the others aren't."""
-    place = hashes >> np.uint64(64 - BITMAP_BITS)
+    place = hashes >> np.uint64(64 - (len(bitmap).bit_length() + 5))
     return (bitmap[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
 
 
