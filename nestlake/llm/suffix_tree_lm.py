@@ -181,23 +181,24 @@ def grow_tree(docs: DataFrame, text: str, words: DataFrame, total: int, kinds: i
     for size in range(2, DEPTH + 2):
         counted = _count_grams(docs, text, size, shorter, total)
         seen = shorter.where(F.col("n") >= LEAST_CONTEXT).select(F.col("gram").alias("context"), F.col("n").alias("seen"))
-        below = shorter.select(F.col("gram").alias("suffix"), F.col("log_p").alias("below"))
+        below = shorter.where(F.col("n") >= LEAST_COUNT).select(F.col("gram").alias("suffix"), F.col("log_p").alias("below"))
         expected = F.col("seen") * F.exp("below")
         logs = F.log((F.col("n") - DISCOUNT) / F.col("seen"))
         diverges = F.col("n") * F.log(F.col("n") / expected) - F.col("n") + expected > cost
-        rows = counted.join(seen, "context").join(below, "suffix").select("gram", "context", "n", "seen", "below", F.when(diverges, logs).alias("log"))
-        rows = write_and_read(rows, fresh_dir(spark, "grams"))
-        left = [F.greatest(1 - F.sum(F.exp(x)), F.lit(1e-6)) for x in ("log", "below")]
+        # Joined by context last, so that the states below need no further shuffle.
+        rows = counted.join(below, "suffix").join(seen, "context").select("gram", "context", "n", "seen", "below", F.when(diverges, logs).alias("log"))
+        # Sums over the next tokens to store; both sides of the join below come from the same shuffle.
+        stored = F.col("log").isNotNull()
+        left = [F.greatest(1 - F.sum(F.when(stored, F.exp(x))), F.lit(1e-6)) for x in ("log", "below")]
         states = (
-            rows.where(F.col("log").isNotNull())
-            .groupBy("context")
+            rows.groupBy("context")
             .agg(
                 F.log(left[0] / left[1]).alias("rest"),
                 F.sum(F.col("n") * (F.col("log") - F.col("below"))).alias("gain"),
-                F.greatest(F.first("seen") - F.sum("n"), F.lit(0)).alias("others"),
-                F.count("n").alias("stored"),
+                F.greatest(F.first("seen") - F.sum(F.when(stored, F.col("n"))), F.lit(0)).alias("others"),
+                F.count(F.when(stored, F.col("gram"))).alias("stored"),
             )
-            .where(F.col("gain") + F.col("others") * F.col("rest") > cost * F.col("stored"))
+            .where((F.col("stored") > 0) & (F.col("gain") + F.col("others") * F.col("rest") > cost * F.col("stored")))
             .select("context", "rest")
         )
         weight = F.col("log") - F.col("below") - F.col("rest")
