@@ -49,6 +49,8 @@ LEAST_CONTEXT = 10 * LEAST_COUNT
 DISCOUNT = 0.5
 #: Grams that a task counts before it sends them, and grams per bucket, about.
 GRAMS = 1 << 20
+#: Bytes of text that a task hashes at a time; their hashes take many times that space.
+SLICE_BYTES = 1 << 20
 #: Size of the bitmaps that sift grams out, as a power of two.
 SIFT_BITS = 26
 #: Stands for the end of a text, and as a context for the start of one.
@@ -102,7 +104,7 @@ def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(gram, n)``: the hash of every distinct word of all texts, A-Z lower-cased, and of their ends, and its count."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, text):
+        for part in slices(batches, text, SLICE_BYTES):
             hashes, n = np.unique(tokenise(part.column(text))[0].hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["gram", "n"])
 
@@ -134,7 +136,7 @@ def _count_grams(docs: DataFrame, text: str, size: int, shorter: DataFrame, tota
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = []
-        for part in slices(batches, text):
+        for part in slices(batches, text, SLICE_BYTES):
             tokens = np.stack(tokenise(part.column(text))[0].grams(size)[1])
             tokens = tokens[:, in_bitmap(contexts, _gram(*tokens[:-1]))]
             parts.append(tokens[:, in_bitmap(suffixes, _gram(*tokens[1:]))])
@@ -297,7 +299,7 @@ def score_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slots, asked, held = by_slot(features), [], 0
-        for part in slices(batches, text):
+        for part in slices(batches, text, SLICE_BYTES):
             tokens = tokenise(part.column(text))[0]
             sums = np.zeros((len(tokens.hashes), 3))
             sums[:, 1:] = unseen
