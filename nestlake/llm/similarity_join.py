@@ -1,9 +1,9 @@
 """Near-duplicate texts: pairs whose sets of word n-grams overlap by a Jaccard similarity.
 
 MinHash bands propose candidates, whole n-gram sets confirm them.  Texts with
-the same set form one class and are compared once.  Classes that bands connect
-are brought together in blocks, and a block counts links without listing pairs,
-so a crowd of copies costs no rows.
+the same set form one class and are compared once.  Classes that share bands are
+brought together in blocks, and a block counts links without listing pairs, so a
+crowd of copies costs no rows.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.llm.textarrays import SpanHashes, find_words, mix, ngram_hashes, slices, text_bytes
@@ -135,6 +135,52 @@ def _roots(links: np.ndarray) -> np.ndarray:
         label = new
 
 
+def place_classes(classes: DataFrame, buckets: DataFrame, groups: DataFrame, block: int) -> DataFrame:
+    """Where the members of each group of candidates are compared: ``(vertex, copies, band, bands, block, part, parts)``.
+
+    ``buckets`` holds each band hash that several ``classes`` share, with its
+    ``first`` class and their number ``n``; ``groups`` are the classes that
+    buckets chain together.  What needs more than one block is cut into parts, of
+    which every two meet.
+
+    A group is compared as a whole (``band`` is -1) or bucket by bucket,
+    whichever sends fewer texts.  A crowd of near-copies shares most of its
+    buckets and stays whole; a long chain, whose members only resemble their
+    neighbours, is compared in its buckets, so that its cost grows with its length.
+    """
+    parts = F.ceil(F.col("n") / block)
+    by_bucket = (
+        buckets.join(groups, F.col("first") == F.col("vertex"))
+        .groupBy("component")
+        .agg(F.sum(F.col("n") * parts).alias("sent"))
+    )
+    plans = (
+        groups.groupBy("component")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .join(by_bucket, "component")
+        .select("component", parts.alias("parts"), (F.col("n") * parts > F.col("sent")).alias("chained"))
+    )
+    members = groups.join(plans, "component").join(classes.select(F.col("rep").alias("vertex"), "copies", "bands"), "vertex")
+    n_blocks = max(1, groups.count() // block)
+
+    def place(rows: DataFrame, unit: Column) -> DataFrame:
+        """Small units share a block."""
+        several = F.col("parts") > 1
+        return rows.select(
+            "vertex", "copies", "band", "bands",
+            F.concat_ws(
+                ":", "band", F.when(several, unit.cast("string")).otherwise(F.concat(F.lit("#"), F.pmod(F.xxhash64(unit), F.lit(n_blocks))))
+            ).alias("block"),
+            F.when(several, F.pmod(F.xxhash64("vertex"), F.col("parts"))).otherwise(0).alias("part"),
+            "parts",
+        )
+
+    whole = members.where(~F.col("chained")).withColumn("band", F.lit(-1)).withColumn("bands", F.lit(None).cast("array<long>"))
+    chained = members.where("chained").drop("parts").select("*", F.posexplode("bands").alias("band", "hash"))
+    chained = chained.join(buckets.select("band", "hash", parts.alias("parts")), ["band", "hash"])
+    return place(whole, F.col("component")).unionByName(place(chained, F.col("hash")))
+
+
 def near_duplicates(
     docs: DataFrame, key: str = "doc_id", text: str = "text", size: int = NGRAM, similarity: float = SIMILARITY,
     recall: float = RECALL, block: int = BLOCK,
@@ -160,30 +206,12 @@ def near_duplicates(
 
     # A bucket ties its classes to the first of them, so its size adds no pairs.
     buckets = classes.select("rep", F.posexplode("bands").alias("band", "hash"))
-    full = buckets.groupBy("band", "hash").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    full = buckets.groupBy("band", "hash").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     full = write_and_read(full, fresh_dir(spark, "buckets"))
     ties = buckets.join(full, ["band", "hash"]).where(F.col("rep") != F.col("first")).select("rep", "first").distinct()
     groups = write_and_read(connected_components(ties, "rep", "first"), fresh_dir(spark, "groups"))
 
-    # Small groups share a block; a large one is cut into parts, and every two parts meet in one.
-    sizes = groups.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).alias("parts"))
-    n_blocks = max(1, groups.count() // block)
-    part = F.pmod(F.xxhash64("vertex"), F.col("parts"))
-    placed = (
-        groups.join(sizes, "component")
-        .join(classes.select(F.col("rep").alias("vertex"), "copies"), "vertex")
-        .withColumn("part", F.when(F.col("parts") > 1, part).otherwise(0))
-        .select(
-            "vertex",
-            "copies",
-            "part",
-            F.when(F.col("parts") > 1, F.col("component").cast("string"))
-            .otherwise(F.concat(F.lit("#"), F.pmod(F.xxhash64("component"), F.lit(n_blocks)).cast("string")))
-            .alias("block"),
-            "parts",
-        )
-    )
-    placed = write_and_read(placed, fresh_dir(spark, "placed"))
+    placed = write_and_read(place_classes(classes, full, groups, block), fresh_dir(spark, "placed"))
 
     def compare(table: pa.Table) -> pa.Table:
         once = np.unique(table.column("vertex").to_numpy(), return_index=True)[1]
@@ -193,6 +221,12 @@ def near_duplicates(
         parts = table.column("part").to_numpy()
         if table.column("a")[0].as_py() != table.column("b")[0].as_py():
             links &= parts[:, None] != parts[None, :]
+        band = table.column("band")[0].as_py()
+        if band >= 0:  # a pair counts in the first band that it shares
+            hashes = table.column("bands").combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+            links &= hashes[:, None, band] == hashes[None, :, band]
+            for earlier in range(band):
+                links &= hashes[:, None, earlier] != hashes[None, :, earlier]
         ids = table.column("vertex")
         return pa.table(
             {"vertex": ids, "links": (links @ table.column("copies").to_numpy()).astype(np.int64), "root": ids.take(pa.array(_roots(links)))}
@@ -204,7 +238,7 @@ def near_duplicates(
         docs.select(F.col(key).alias("vertex"), F.col(text).alias("text"))
         .join(placed, "vertex")
         .withColumn("other", meets)
-        .select("block", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "vertex", "copies", "text")
+        .select("block", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "vertex", "copies", "band", "bands", "text")
         .groupBy("block", "a", "b")
         .applyInArrow(compare, f"vertex {kind}, links long, root {kind}")
     )

@@ -335,6 +335,23 @@ def test_near_duplicates_across_blocks(spark):
     assert len(twice) == 2 * len(texts) and groups_of(docs.sparkSession.createDataFrame(twice)) == expected_groups(dict(enumerate(texts)))
 
 
+def test_a_long_chain_costs_in_proportion_to_its_length(spark, monkeypatch):
+    # Made-up texts that each begin three words after the one before: only neighbours are similar.
+    placed = []
+    place = similarity_join.place_classes
+
+    def watched(*args):
+        placed.append(place(*args))
+        return placed[-1]
+
+    monkeypatch.setattr(similarity_join, "place_classes", watched)
+    for n in (200, 400):
+        texts = [" ".join(f"w{k}" for k in range(3 * i, 3 * i + 60)) for i in range(n)]
+        assert groups_of(similarity_join.near_duplicates(frame(spark, texts), block=5, recall=0.9999)) == expected_groups(dict(enumerate(texts)))
+    short, long = (p.selectExpr("sum(parts)").first()[0] for p in placed)
+    assert 200 < short and long < 2.5 * short
+
+
 def test_bands_reach_the_recall():
     bands, rows = similarity_join.choose_bands(0.8, 0.995)
     assert 1 - (1 - 0.8**rows) ** bands >= 0.995 and bands * rows <= similarity_join.MOST_HASHES
