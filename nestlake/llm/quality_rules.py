@@ -99,13 +99,14 @@ def _ratios() -> dict[str, Column]:
     }
 
 
-def adaptive_limits(measures: DataFrame, groups: list[str], reach: float = 3.0, least_rows: int = 50) -> DataFrame:
+def adaptive_limits(measures: DataFrame, groups: list[str], reach: float = 3.0, weight: int = 10) -> DataFrame:
     """One row per combination of ``groups`` with an upper limit for each measure in ``SLACK``.
 
     A limit is the third quartile plus ``reach`` times the distance between the
-    quartiles, and at least the measure's slack.  Groups with fewer than
-    ``least_rows`` documents take the limits of their first column's value
-    (the language), whose sketch is merged from the sketches of its groups.
+    quartiles, and at least the measure's slack.  Few documents say little about
+    their group, so its limit is averaged with that of its first column's value
+    (the language), which counts as much as ``weight`` documents and whose sketch
+    is merged from the sketches of its groups.
     """
     sketches = measures.groupBy(*groups).agg(
         F.count(F.lit(1)).alias("n"), *(F.kll_sketch_agg_double(x).alias(k) for k, x in _ratios().items())
@@ -121,7 +122,7 @@ def adaptive_limits(measures: DataFrame, groups: list[str], reach: float = 3.0,
     return sketches.join(wider, F.col(groups[0]).eqNullSafe(F.col("_wide"))).select(
         *groups,
         *(
-            limit(F.when(F.col("n") >= least_rows, F.col(k)).otherwise(F.col(f"_{k}")), slack).alias(f"max_{k}")
+            ((F.col("n") * limit(F.col(k), slack) + weight * limit(F.col(f"_{k}"), slack)) / (F.col("n") + weight)).alias(f"max_{k}")
             for k, slack in SLACK.items()
         ),
     )

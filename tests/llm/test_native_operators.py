@@ -97,6 +97,38 @@ def test_limits_adapt_to_the_group(spark):
     assert [k for k, v in kept.items() if not v] == [5000]
 
 
+def test_verdicts_match_exact_quantiles(spark, lake):
+    rows = {(r.doc_id, r.lang, r.source, r.text) for r in read_table(spark, lake, "documents").collect()}
+
+    def ratios(text):
+        words, chars, symbols, repeated, _, _ = expected_measures(text)
+        lines = sum(bool(WORD.search(x)) for x in (text or "").split("\n"))
+        return chars / max(words, 1), symbols / max(words, 1), repeated / max(lines, 1)
+
+    groups = defaultdict(list)
+    for _, lang, source, text in rows:
+        groups[lang, source].append(ratios(text))
+        groups[lang].append(ratios(text))
+
+    def limit(values, k, slack, error):  # the sketch may be off by a few ranks
+        values = sorted(v[k] for v in values)
+        low, high = (values[min(max(round((q + e) * len(values) + (1 if e > 0 else -1)), 0), len(values) - 1)] for q, e in ((0.25, -error), (0.75, error)))
+        return high + max(slack, 3 * (high - low))
+
+    sure = 0
+    kept = {(r.doc_id, r.n_words, r.word_chars, r.n_symbols): r.kept for r in quality_rules.document_quality(spark, lake).collect()}
+    for i, lang, source, text in rows:
+        own, wide = groups[lang, source], groups[lang]
+        verdicts = set()
+        for error in (-0.03, 0.03):
+            limits = [(len(own) * limit(own, k, s, error) + 10 * limit(wide, k, s, error)) / (len(own) + 10) for k, s in enumerate((6.0, 0.1, 0.5))]
+            verdicts.add(all(x <= y + 1e-9 for x, y in zip(ratios(text), limits)) and not expected_measures(text)[5])
+        if len(verdicts) == 1:
+            sure += 1
+            assert kept[i, *expected_measures(text)[:3]] in verdicts, i
+    assert sure >= 0.97 * len(rows)
+
+
 def test_quality_of_an_empty_table(spark):
     assert quality_rules.judge_quality(frame(spark, TEXTS).limit(0)).count() == 0
 
