@@ -420,12 +420,25 @@ def test_repeated_strings_of_whole_table(spark, lake):
     assert got == expected_cuts(texts_of(spark, lake))
 
 
-def test_repeated_strings_of_odd_texts(spark):
+@pytest.mark.parametrize("crowd", [0, substring_dedup.CROWD])
+def test_repeated_strings_of_odd_texts(spark, crowd):
     # Made-up texts that share exactly 49, 50 and 51 bytes, overlap, or repeat one letter.
     base = "".join(chr(97 + (i * i + i // 7) % 26) for i in range(400))
     texts = [*ODD, base, "A" + base[:49], "B" + base[:50] + "C", base[100:151], base[60:130] + base[100:180], "é" * 40, "é" * 41, "x" * 60]
-    docs = frame(spark, texts)
-    out = substring_dedup.remove_repeats(docs)
+    docs = frame(spark, texts).withColumnsRenamed({"score": "_doc", "pieces": "_spans"})
+    out = substring_dedup.remove_repeats(docs, crowd=crowd)
+    assert out.columns[:4] == docs.columns
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in out.collect()}
     assert got == expected_cuts(dict(enumerate(texts)))
     assert substring_dedup.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_passage_in_most_documents(spark):
+    # Made-up texts around one passage, of which some hold only a part; every row comes twice.
+    passage = "the notice that every page of this made-up site repeats, word for word, below whatever else it says"
+    texts = [f"{i * 7919} own words {i} {passage[i % 9 :]} {i * 104729} and more" for i in range(300)]
+    docs = frame(spark, texts)
+    for crowd in (5, substring_dedup.CROWD):
+        rows = substring_dedup.remove_repeats(docs.union(docs), crowd=crowd).collect()
+        assert len(rows) == 600
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows} == expected_cuts(dict(enumerate(texts)))
