@@ -17,8 +17,9 @@ from nestlake.sources.tables import read_table, write_and_read
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality_classifier.fit_quality(docs, quality_classifier.training_labels(spark, sf_dir))
-    scored = quality_classifier.score_quality(docs, model, score="_score")
-    return scored.where(F.col("_score") >= quality_classifier.THRESHOLD).select(*docs.columns)
+    score = "_" * max(map(len, docs.columns)) + "score"  # a name that no column has
+    scored = quality_classifier.score_quality(docs, model, score=score)
+    return scored.where(F.col(score) >= quality_classifier.THRESHOLD).select(*docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
