@@ -7,7 +7,8 @@ multiplicities of the staging tables carry into the answers on purpose.
 Staging inputs are computed in-plan from the raw tables, so Catalyst prunes
 the scans to the leaves each question reads and pushes the literal filters
 (type, method, statistic, move) below the joins.  Joins are plain equi-joins;
-adaptive execution turns a side into a broadcast only after measuring it.
+those with learnings, which may be many more than the scan's size suggests, are
+merge joins.
 """
 
 from __future__ import annotations
@@ -123,10 +124,15 @@ def q3_top_roots_by_type(
 
 
 def move_frequency(roots: DataFrame, moves: DataFrame, method: str = "level-up") -> DataFrame:
+    """Learnings by a method among roots, counted per move and version group.
+
+    A small compressed scan may unnest to a great many learnings, which the
+    planner's size estimate misses, so they are merged and never broadcast.
+    """
     learned = moves.where(F.col("move_learn_method_name") == method).select(
         F.col("creature_id").alias("id"), "move_name", "version_group_name"
     )
-    counts = roots.select("id").join(learned, "id").groupBy("move_name", "version_group_name").agg(
+    counts = roots.select("id").join(learned.hint("merge"), "id").groupBy("move_name", "version_group_name").agg(
         F.count(F.lit(1)).alias("n")
     )
     return counts.orderBy(desc("n"), asc("move_name"), asc("version_group_name"))
@@ -170,7 +176,7 @@ def top_learners(
         )
     learned = chosen.select(F.col("creature_id").alias("id"), "version_group_name")
     stat = stats.where(F.col("stat_name") == stat_name).select(F.col("creature_id").alias("id"), "base_stat")
-    rows = roots.select("id", "name").join(learned, "id").join(stat, "id")
+    rows = roots.select("id", "name").join(learned.hint("merge"), "id").join(stat.hint("merge"), "id")
     return top_k(rows.select("name", "version_group_name", "base_stat"), k, [desc("base_stat"), asc("name")])
 
 

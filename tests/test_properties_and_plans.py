@@ -61,3 +61,20 @@ def test_tallest_filter_and_columns_reach_the_scan(spark, sf001):
     assert "StringContains(name,-)" in scan
     assert "moves" not in scan and "stats" not in scan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_learnings_are_not_broadcast(spark):
+    """However small their scan looks, learnings may be many, so none of them are sent to every task."""
+    from nestlake.plans.questions import move_frequency, top_learners
+
+    roots = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
+    moves = spark.createDataFrame(
+        [(1, "hop", "level-up", "red"), (2, "hop", "level-up", "red"), (2, "dig", "egg", "red")],
+        "creature_id long, move_name string, move_learn_method_name string, version_group_name string",
+    )
+    stats = spark.createDataFrame([(1, "attack", 5), (2, "attack", 7)], "creature_id long, stat_name string, base_stat long")
+    frequency = move_frequency(roots, moves)
+    learners = top_learners(roots, moves, stats, ("hop", "red"))
+    assert "Broadcast" not in _plan(frequency) + _plan(learners)
+    assert [tuple(r) for r in frequency.collect()] == [("hop", "red", 2)]
+    assert [tuple(r) for r in learners.collect()] == [("b", "red", 7), ("a", "red", 5)]
