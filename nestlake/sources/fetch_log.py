@@ -7,7 +7,8 @@ bodies become raw documents.  Other 200 lines are quarantined with a reason.
 
 Checking a body against the JSON grammar is the one place that needs Python:
 Spark's JSON reader is deliberately lenient (single quotes, trailing text), so
-a strict parser runs per Arrow batch in a pandas UDF.  Everything else here is
+a strict parser runs in a row-wise UDF.  Rows reach it in small batches, so a
+worker's memory does not grow with long bodies.  Everything else here is
 built-in DataFrame operations.
 """
 
@@ -15,7 +16,6 @@ from __future__ import annotations
 
 import json
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
@@ -77,10 +77,7 @@ def body_problem(body: str | None, resource_id: int | None) -> str | None:
     return None
 
 
-@F.pandas_udf(StringType())
-def _body_problem_udf(body: pd.Series, resource_id: pd.Series) -> pd.Series:
-    ids = [None if pd.isna(r) else int(r) for r in resource_id]
-    return pd.Series([body_problem(b, r) for b, r in zip(body, ids)], dtype=object)
+_body_problem_udf = F.udf(body_problem, StringType(), useArrow=False)
 
 
 def body_problem_col(body: Column | str = "body", resource_id: Column | str = "resource_id") -> Column:

@@ -78,3 +78,12 @@ def test_learnings_are_not_broadcast(spark):
     assert "Broadcast" not in _plan(frequency) + _plan(learners)
     assert [tuple(r) for r in frequency.collect()] == [("hop", "red", 2)]
     assert [tuple(r) for r in learners.collect()] == [("b", "red", 7), ("a", "red", 5)]
+
+
+def test_bodies_are_checked_in_small_batches(spark):
+    """Bodies may be long, so Python gets them in small batches and not ten thousand at once."""
+    from nestlake.sources.fetch_log import LOG_SCHEMA, classified
+
+    lines = classified(spark.createDataFrame([(1, "type", 5, "u", 200, None, None, 1, '{"id": 5}')], LOG_SCHEMA))
+    assert "BatchEvalPython" in _plan(lines)
+    assert lines.first().problem is None
