@@ -10,8 +10,9 @@ latest stamps come from a combinable ``max`` aggregate joined back on
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nestlake.operators.sequence import with_neighbours, with_previous, with_running_max
@@ -28,16 +29,21 @@ def latest_rows(df: DataFrame, key: str = "id", order: str = "dtinsert") -> Data
     return df.join(latest, [key, order], "left_semi").distinct().select(*df.columns)
 
 
-def latest_projection(df: DataFrame, columns: list[str], key: str = "id", order: str = "dtinsert") -> DataFrame:
+def latest_projection(df: DataFrame, columns: Sequence[str | Column], key: str = "id", order: str = "dtinsert") -> DataFrame:
     """``columns`` of each key's rows from its latest load, without collapsing repeats.
 
     For jobs that count distinct keys or build per-key sets, exact repeats do
     not change the answer, so the whole-row deduplication of
     :func:`latest_rows` (which must read and shuffle every column) is skipped
     and the scan is pruned to ``columns``.
+
+    A column may be a named expression.  It is computed in the scan, so that
+    its value is shuffled and not the document it is taken from.  The rows are merged
+    with their latest stamps at every size and stay partitioned by ``(key, order)``.
     """
     latest = df.groupBy(key).agg(F.max(order).alias(order))
-    return df.join(latest, [key, order], "left_semi").select(*columns)
+    rows = df.select(key, order, *(c for c in columns if not isinstance(c, str) or c not in (key, order)))
+    return rows.join(latest.hint("merge"), [key, order]).select(*df.select(*columns).columns)
 
 
 def row_fingerprint(df: DataFrame) -> F.Column:

@@ -11,7 +11,7 @@ Per-group rankings use the skew-safe operators of
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nestlake.functions.links import url_id
@@ -198,17 +198,20 @@ def ability_popularity(spark: SparkSession, root: str) -> DataFrame:
     """Current creatures per ability and per held item.
 
     ``n_rows`` counts occurrences over distinct current rows, so rows are told
-    apart by a fingerprint of the whole row; only the fingerprint and the two
-    arrays are shuffled, not whole documents.
+    apart by a fingerprint of the whole row; only the fingerprint and the
+    links are shuffled, not whole documents.
     """
     raw = read_table(spark, root, "creature_raw")
-    current = latest_projection(raw, raw.columns).select(
-        "id", "abilities", "held_items", row_fingerprint(raw).alias("fp")
-    ).dropDuplicates(["fp"])
-    abilities = current.select("id", F.lit("ability").alias("what"), F.explode("abilities.ability").alias("l"))
-    items = current.select("id", F.lit("item").alias("what"), F.explode("held_items.item").alias("l"))
-    links = abilities.unionByName(items).where(F.col("l").isNotNull())
-    rows = links.select("what", url_id(F.col("l.url")).alias("link_id"), F.col("l.name").alias("link_name"), "id")
+
+    def links(what: str, array: str) -> Column:
+        found = F.transform(F.filter(array, lambda l: l.isNotNull()), lambda l: F.struct(
+            F.lit(what).alias("what"), url_id(l["url"]).alias("link_id"), l["name"].alias("link_name")
+        ))
+        return F.coalesce(found, F.array().cast("array<struct<what:string,link_id:bigint,link_name:string>>"))
+
+    both = F.concat(links("ability", "abilities.ability"), links("item", "held_items.item")).alias("links")
+    current = latest_projection(raw, ["id", "dtinsert", row_fingerprint(raw).alias("fp"), both]).distinct()
+    rows = current.select("id", F.inline("links"))
     return rows.groupBy("what", "link_id", "link_name").agg(
         F.countDistinct("id").alias("n_creatures"), F.count(F.lit(1)).alias("n_rows")
     )

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from nestlake.operators.versions import (
     change_log,
@@ -19,10 +20,10 @@ from nestlake.sources.tables import read_table
 DEFAULT_AS_OF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
-def current_creatures(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+def current_creatures(spark: SparkSession, root: str, columns: Sequence[str | Column] | None = None) -> DataFrame:
     """Current creature documents: each id's rows from its latest load.
 
-    With ``columns``, only those columns are read and exact repeats are not
+    With ``columns`` (names or named expressions), only those are read and exact repeats are not
     collapsed (for jobs counting distinct ids or building per-id sets);
     without, whole rows are returned, deduplicated.
     """
