@@ -88,27 +88,31 @@ def _set_of(kind: str, field: str) -> Column:
     return F.array_sort(F.collect_set(F.when(F.col("fact.kind") == kind, F.col(f"fact.{field}"))))
 
 
+def profile_facts() -> Column:
+    """All that a document says of its creature's statistics, types, abilities and moves, as ``facts``."""
+    return F.concat(
+        _facts("stats", "stat", lambda x: F.lower(F.trim(x["stat"]["name"])), lambda x: x["base_stat"]),
+        _facts("types", "type", lambda x: x["type"]["name"], lambda x: url_id(x["type"]["url"])),
+        _facts("abilities", "ability", lambda x: x["ability"]["name"], None),
+        _facts("moves", "move", None, lambda x: url_id(x["move"]["url"])),
+    ).alias("facts")
+
+
 def profiles(current: DataFrame, damage: DataFrame, evolutions: DataFrame) -> DataFrame:
-    """One wide row for each creature of ``current``.
+    """One wide row for each creature of ``current``, whose documents come as :func:`profile_facts`.
 
     ``damage`` has the edges ``src -> dst`` between types, and ``evolutions`` those between species.
     All nested facts are unnested at once and gathered by mergeable aggregates,
-    in one scan and one shuffle.  What a creature is weak to depends on its set of
+    in one scan and one shuffle: a creature has one latest load, whose rows are together.  What a creature is weak to depends on its set of
     types alone, so it is looked up once for each such set.
     """
-    facts = F.concat(
-        _facts("stats", "stat", lambda x: F.lower(F.trim(x["stat"]["name"])), lambda x: x["base_stat"]),
-        _facts("types", "type", lambda x: x["type"]["name"], lambda x: url_id(x["type"]["url"])),
-        _facts("abilities", "ability", lambda x: x["ability"]["name"], None),
-        _facts("moves", "move", None, lambda x: url_id(x["move"]["url"])),
-    )
-    rows = current.select("id", "name", "height", "weight", F.explode_outer(facts).alias("fact"))
+    rows = current.select("id", "dtinsert", "name", "height", "weight", F.explode_outer("facts").alias("fact"))
     stats = [F.max(F.when((F.col("fact.kind") == "stat") & (F.col("fact.name") == s), F.col("fact.number"))).alias(s) for s in STATS]
-    wide = rows.groupBy("id").agg(
+    wide = rows.groupBy("id", "dtinsert").agg(
         F.min("name").alias("name"), scale_round(F.max("height"), 10, 2).alias("height_m"), scale_round(F.max("weight"), 10, 2).alias("weight_kg"),
         *stats, _set_of("type", "name").alias("types"), _set_of("ability", "name").alias("abilities"),
         F.size(_set_of("move", "number")).cast("long").alias("n_moves"), _set_of("type", "number").alias("type_ids"),
-    )
+    ).drop("dtinsert")
     wide = write_and_read(wide, fresh_dir(current.sparkSession, "profiles"))
     against = wide.select("type_ids").distinct().select("type_ids", F.explode("type_ids").alias("dst")).join(damage, "dst")
     against = against.groupBy("type_ids").agg(F.array_sort(F.collect_set("src")).alias("weak_to"))
@@ -122,7 +126,7 @@ def profiles(current: DataFrame, damage: DataFrame, evolutions: DataFrame) -> Da
 def creature_profile(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Publish one wide row for each current creature, in place of the profiles published before in ``out_dir``."""
     out_dir = out_dir or fresh_dir(spark, "published")
-    current = current_creatures(spark, root, ["id", "name", "height", "weight", "stats", "types", "abilities", "moves"])
+    current = current_creatures(spark, root, ["id", "dtinsert", "name", "height", "weight", profile_facts()])
     evolutions = evolution_edges(spark, root).select(F.col("parent_species_id").alias("src"), F.col("child_species_id").alias("dst"))
     part = write_part(profiles(current, damage_edges(read_table(spark, root, "type_raw")), evolutions), out_dir, "creature_profile")
     commit_parts(spark, out_dir, {"creature_profile": [part]})

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from nestlake.plans import catalogue
+from nestlake.plans import catalogue, profiles
 from nestlake.schemas import DOC_SCHEMAS
 
 
@@ -46,3 +46,11 @@ def test_ability_popularity_joins_fingerprints_not_documents(spark, small_lake):
     got = catalogue.ability_popularity(spark, small_lake)
     assert _joined_after(got, "sha2(")
     assert [tuple(r) for r in got.collect()] == [("ability", 7, "glow", 2, 2)]
+
+
+def test_profiles_join_facts_not_documents(spark, small_lake):
+    current = profiles.current_creatures(spark, small_lake, ["id", "dtinsert", "name", "height", "weight", profiles.profile_facts()])
+    assert _joined_after(current, "regexp_extract(")
+    edges = spark.createDataFrame([], "src long, dst long")
+    got = {r.id: (r.name, r.abilities, r.n_moves) for r in profiles.profiles(current, edges, edges).collect()}
+    assert got == {1: ("a", ["glow"], 2), 2: ("b", ["glow"], 1)}
