@@ -47,19 +47,27 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def in_files(df: DataFrame, max_files: int) -> DataFrame:
+    """The rows in ``max_files`` partitions, so that a write leaves at most as many files.
+
+    Rows are dealt out by their hash rather than with ``coalesce``, so that the
+    work before (usually a deduplicating aggregate) keeps its full parallelism.
+    They are sorted first: neighbours that differ in little compress well, and
+    each of the few writing tasks has to read that much less.
+    """
+    if max_files < 1:
+        raise ValueError("max_files must be at least 1")
+    return df.sortWithinPartitions(*reversed(df.columns)).repartition(max_files, *df.columns)
+
+
 def write_table(df: DataFrame, path: str, max_files: int | None = None, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet, replacing what is at ``path``.
 
-    ``max_files`` bounds the number of data files.  It is applied with a
-    round-robin repartition rather than ``coalesce`` so that the work before
-    the write (usually a deduplicating aggregate) keeps its full parallelism;
-    only the already-reduced rows pass through the extra exchange.  Without
-    it, adaptive execution sizes the output partitions.
+    ``max_files`` bounds the number of data files (see :func:`in_files`).
+    Without it, adaptive execution sizes the output partitions.
     """
     if max_files is not None:
-        if max_files < 1:
-            raise ValueError("max_files must be at least 1")
-        df = df.repartition(max_files)
+        df = in_files(df, max_files)
     df.write.mode(mode).parquet(path)
 
 
@@ -104,7 +112,7 @@ def write_part(df: DataFrame, folder: str, name: str, max_files: int | None = No
     """Write rows beside a folder's tables and return the new part's name; no reader sees it before a commit."""
     part = f"parts/{name}-{uuid.uuid4().hex}"
     if max_files is not None:
-        df = df.repartition(max_files)
+        df = in_files(df, max_files)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(f"{folder.rstrip('/')}/{part}")
     return part
