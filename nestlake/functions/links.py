@@ -26,8 +26,7 @@ def _segment(url: Column | str, index: int) -> Column:
 def url_id(url: Column | str) -> Column:
     """The target id of a link URL as a bigint, null when there is none."""
     url = F.col(url) if isinstance(url, str) else url
-    seg = F.regexp_extract(url, _ID_SEGMENT, 1)
-    return F.when(seg != "", seg.try_cast("bigint"))
+    return F.regexp_extract(url, _ID_SEGMENT, 1).try_cast("bigint")
 
 
 def url_kind(url: Column | str) -> Column:

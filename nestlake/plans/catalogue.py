@@ -28,19 +28,24 @@ from nestlake.sources.tables import read_table
 PIVOT_METHODS = {"level-up": "level_up", "egg": "egg", "tutor": "tutor", "machine": "machine"}
 
 
-def learnings(current: DataFrame) -> DataFrame:
-    """(id, move, method, version group) per learn detail; null elements and links skipped."""
-    m = current.select("id", F.explode("moves").alias("m")).where(F.col("m").isNotNull() & F.col("m.move").isNotNull())
-    d = m.select("id", F.col("m.move").alias("move"), F.explode("m.version_group_details").alias("d")).where(
-        F.col("d").isNotNull() & F.col("d.move_learn_method").isNotNull()
-    )
-    return d.select(
-        "id",
-        url_id(F.col("move.url")).alias("move_id"),
-        F.col("move.name").alias("move_name"),
-        F.col("d.move_learn_method.name").alias("method_name"),
-        url_id(F.col("d.version_group.url")).alias("version_group_id"),
-    )
+def learnings(spark: SparkSession, root: str) -> DataFrame:
+    """(id, load, move, method, version group) per learn detail of a current creature.
+
+    Null elements and links, and moves without an id, are skipped.
+    """
+
+    def details(m: Column) -> Column:
+        known = F.filter(m["version_group_details"], lambda d: d["move_learn_method"].isNotNull())
+        return F.transform(known, lambda d: F.struct(
+            d["move_learn_method"]["name"].alias("method_name"), url_id(d["version_group"]["url"]).alias("version_group_id")
+        ))
+
+    learned = F.transform("moves", lambda m: F.struct(
+        url_id(m["move"]["url"]).alias("move_id"), m["move"]["name"].alias("move_name"), details(m).alias("details")
+    ))
+    current = current_creatures(spark, root, ["id", "dtinsert", learned.alias("learned")])
+    moves = current.select("id", "dtinsert", F.inline("learned")).where(F.col("move_id").isNotNull())
+    return moves.select("id", "dtinsert", "move_id", "move_name", F.inline("details"))
 
 
 def type_population(spark: SparkSession, root: str) -> DataFrame:
@@ -60,7 +65,7 @@ def type_population(spark: SparkSession, root: str) -> DataFrame:
 
 def move_popularity(spark: SparkSession, root: str) -> DataFrame:
     """How many current creatures learn each move by each learn method."""
-    learned = learnings(current_creatures(spark, root, ["id", "moves"])).where(F.col("move_id").isNotNull())
+    learned = learnings(spark, root)
     return learned.groupBy("move_id", "move_name", "method_name").agg(
         F.countDistinct("id").alias("n_creatures"), F.countDistinct("version_group_id").alias("n_version_groups")
     )
@@ -68,12 +73,12 @@ def move_popularity(spark: SparkSession, root: str) -> DataFrame:
 
 def moves_by_method_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Per move, distinct current creatures learning it by each method, methods as columns."""
-    learned = learnings(current_creatures(spark, root, ["id", "moves"])).where(F.col("move_id").isNotNull())
+    learned = learnings(spark, root)
     method_col = F.coalesce(
         F.create_map(*[x for k, v in PIVOT_METHODS.items() for x in (F.lit(k), F.lit(v))])[F.col("method_name")],
         F.lit("other"),
     )
-    who = learned.select("move_id", method_col.alias("method"), "id").distinct()
+    who = learned.select("move_id", method_col.alias("method"), "id", "dtinsert").distinct()
     counts = who.groupBy("move_id").pivot("method", list(PIVOT_METHODS.values()) + ["other"]).count().fillna(0)
     names = learned.groupBy("move_id").agg(F.min("move_name").alias("move_name"))
     return names.join(counts, "move_id").select(

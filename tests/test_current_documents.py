@@ -54,3 +54,9 @@ def test_profiles_join_facts_not_documents(spark, small_lake):
     edges = spark.createDataFrame([], "src long, dst long")
     got = {r.id: (r.name, r.abilities, r.n_moves) for r in profiles.profiles(current, edges, edges).collect()}
     assert got == {1: ("a", ["glow"], 2), 2: ("b", ["glow"], 1)}
+
+
+def test_moves_by_method_pivot_joins_learnings_not_documents(spark, small_lake):
+    got = catalogue.moves_by_method_pivot(spark, small_lake)
+    assert _joined_after(got, "regexp_extract(")
+    assert sorted(tuple(r) for r in got.collect()) == [(3, "hop", 2, 1, 0, 0, 0), (4, "dig", 0, 1, 0, 0, 0)]
