@@ -56,11 +56,16 @@ def version_group_move_changes(spark: SparkSession, root: str) -> DataFrame:
     The rows of a creature are its version groups, each with its set of moves;
     both are bounded by the catalogue, so they are put in order in one task.
     """
-    current = current_creatures(spark, root, ["id", "moves"])
-    moves = current.select("id", F.explode("moves").alias("m")).select("id", url_id("m.move.url").alias("move_id"), F.explode("m.version_group_details").alias("d"))
-    learned = moves.select("id", "move_id", url_id("d.version_group.url").alias("version_group_id")).dropna()
-    sets = learned.groupBy("id", "version_group_id").agg(F.collect_set("move_id").alias("moves"))
-    order = Window.partitionBy("id").orderBy("version_group_id")
+    learned = F.transform("moves", lambda m: F.struct(
+        url_id(m["move"]["url"]).alias("move_id"),
+        F.transform(m["version_group_details"], lambda d: url_id(d["version_group"]["url"])).alias("version_group_ids"),
+    ))
+    # A creature has one latest load, so grouping by both keeps the rows where they are.
+    current = current_creatures(spark, root, ["id", "dtinsert", learned.alias("learned")])
+    moves = current.select("id", "dtinsert", F.inline("learned"))
+    moves = moves.select("id", "dtinsert", "move_id", F.explode("version_group_ids").alias("version_group_id")).dropna()
+    sets = moves.groupBy("id", "dtinsert", "version_group_id").agg(F.collect_set("move_id").alias("moves"))
+    order = Window.partitionBy("id", "dtinsert").orderBy("version_group_id")
     pairs = sets.select(
         "id", "version_group_id", "moves", F.lag("version_group_id").over(order).alias("prev_version_group_id"), F.lag("moves").over(order).alias("before")
     ).where(F.col("prev_version_group_id").isNotNull())

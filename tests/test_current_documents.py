@@ -60,3 +60,9 @@ def test_moves_by_method_pivot_joins_learnings_not_documents(spark, small_lake):
     got = catalogue.moves_by_method_pivot(spark, small_lake)
     assert _joined_after(got, "regexp_extract(")
     assert sorted(tuple(r) for r in got.collect()) == [(3, "hop", 2, 1, 0, 0, 0), (4, "dig", 0, 1, 0, 0, 0)]
+
+
+def test_move_changes_join_learnings_not_documents(spark, small_lake):
+    got = profiles.version_group_move_changes(spark, small_lake)
+    assert _joined_after(got, "regexp_extract(")
+    assert [tuple(r) for r in got.collect()] == [(1, 2, 1, [4], [], 1)]
