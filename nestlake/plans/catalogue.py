@@ -65,9 +65,16 @@ def type_population(spark: SparkSession, root: str) -> DataFrame:
 
 def move_popularity(spark: SparkSession, root: str) -> DataFrame:
     """How many current creatures learn each move by each learn method."""
-    learned = learnings(spark, root)
-    return learned.groupBy("move_id", "move_name", "method_name").agg(
-        F.countDistinct("id").alias("n_creatures"), F.countDistinct("version_group_id").alias("n_version_groups")
+    move = ["move_id", "move_name", "method_name"]
+    # A creature has one latest load, so grouping by both keeps the rows where they are.
+    each = learnings(spark, root).groupBy("id", "dtinsert", *move).agg(
+        F.collect_set("version_group_id").alias("version_group_ids")
+    )
+    # The first version group of each creature stands for the creature.
+    groups = each.select(*move, F.posexplode_outer("version_group_ids").alias("at", "version_group_id"))
+    counts = groups.groupBy(*move, "version_group_id").agg(F.count(F.when(F.coalesce("at", F.lit(0)) == 0, 1)).alias("n"))
+    return counts.groupBy(*move).agg(
+        F.sum("n").alias("n_creatures"), F.count("version_group_id").alias("n_version_groups")
     )
 
 

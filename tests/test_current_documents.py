@@ -66,3 +66,10 @@ def test_move_changes_join_learnings_not_documents(spark, small_lake):
     got = profiles.version_group_move_changes(spark, small_lake)
     assert _joined_after(got, "regexp_extract(")
     assert [tuple(r) for r in got.collect()] == [(1, 2, 1, [4], [], 1)]
+
+
+def test_move_popularity_joins_learnings_not_documents(spark, small_lake):
+    got = catalogue.move_popularity(spark, small_lake)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert _joined_after(got, "regexp_extract(") and "Expand" not in plan
+    assert sorted(tuple(r) for r in got.collect()) == [(3, "hop", "egg", 1, 1), (3, "hop", "level-up", 2, 2), (4, "dig", "egg", 1, 1)]
