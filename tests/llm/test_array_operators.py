@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter, defaultdict
@@ -442,3 +443,22 @@ def test_a_passage_in_most_documents(spark):
         rows = substring_dedup.remove_repeats(docs.union(docs), crowd=crowd).collect()
         assert len(rows) == 600
         assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows} == expected_cuts(dict(enumerate(texts)))
+
+
+def test_repeated_strings_of_periodic_texts(spark):
+    # Made-up texts of few different pieces, in which the same bytes occur again and again.
+    draw = random.Random(5)
+    pieces = ["-" * 23, "ab" * 17, "=" * 64, "abcdefghijklmnopqrstuvwxyz0123456789", "no end ", "x"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(12))) for _ in range(80)]
+    rows = substring_dedup.remove_repeats(frame(spark, texts).repartition(7)).collect()
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, hashlib.sha256(r.kept).hexdigest()) for r in rows}
+    assert got == expected_cuts(dict(enumerate(texts)))
+
+
+def test_runs_that_share_a_phrase_only_differ_around_it():
+    own = ["".join(chr(97 + (i * i * k + i // k) % 26) for i in range(300)) for k in (3, 5)]
+    runs = substring_dedup.find_runs(pa.array([f"{x[:150]} these are common words in any text {x[150:]}" for x in own]))
+    first, second = (runs.text == k for k in (0, 1))
+    assert set(runs.head[first]) & set(runs.head[second])
+    for side in (runs.left, runs.right):
+        assert not set(zip(runs.head[first], side[first])) & set(zip(runs.head[second], side[second][side[second] > 0]))
