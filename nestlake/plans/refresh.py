@@ -47,6 +47,15 @@ def compact_staging_table(spark: SparkSession, root: str, max_files: int = 10, o
     return compact_table(spark, folder, "stg_moves", max_files)
 
 
+def rows_of_loads(raw: DataFrame, loads: DataFrame) -> DataFrame:
+    """The distinct rows of some loads, given by ``(id, dtinsert)``.
+
+    Whole documents are shuffled once and looked up among the loads; merging
+    the two would sort the documents, which spills them to disk.
+    """
+    return raw.join(loads.hint("shuffle_hash"), ["id", "dtinsert"], "left_semi").distinct()
+
+
 def prune_raw_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Drop repeated rows and loads that changed nothing from the four raw tables.
 
@@ -65,7 +74,7 @@ def prune_raw_history(spark: SparkSession, root: str, out_dir: str | None = None
         raw = read_table(spark, root, table)
         runs = write_and_read(content_runs(raw), fresh_dir(spark, "runs"))
         kept = runs.where(F.col("dtinsert") == F.col("valid_from")).select("id", "dtinsert")
-        parts[table] = [write_part(raw.join(kept, ["id", "dtinsert"], "left_semi").distinct(), out_dir, table)]
+        parts[table] = [write_part(rows_of_loads(raw, kept), out_dir, table)]
         n_kept = F.max("n_contents")
         reports.append(
             runs.groupBy("id", "valid_from").agg(n_kept.alias("n_kept"), (F.sum("n_rows") - n_kept).alias("n_dropped"))

@@ -177,6 +177,14 @@ def test_pruning_keeps_every_change(spark, lake, tmp_path):
     assert {r.n_dropped for r in refresh.prune_raw_history(spark, out, out_dir=out).collect()} == {0}
 
 
+def test_rows_of_loads_are_looked_up_without_sorting(spark):
+    raw = spark.createDataFrame([(1, "a", 10), (1, "a", 10), (1, "b", 10), (1, "a", 20), (2, "c", 10)], "id long, v string, dtinsert long")
+    found = refresh.rows_of_loads(raw, spark.createDataFrame([(1, 10), (2, 20)], "id long, dtinsert long"))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert sorted((r.id, r.v, r.dtinsert) for r in found.collect()) == [(1, "a", 10), (1, "b", 10)]
+
+
 def test_landing_fails_on_unresolved_last_attempt(spark):
     # Made-up log: resource 2's last attempt is a 503, so nothing may be landed.
     rows = [
