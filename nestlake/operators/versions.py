@@ -173,15 +173,20 @@ def upsert_latest(
     """Merge ``incoming`` into ``current`` keeping each key's newest row.
 
     Ties on ``order`` go to the incoming row; among incoming rows, to the
-    greater ``tiebreak``.  The winner is a combinable ``max_by`` aggregate, so
-    a key with many rows is reduced on the map side before the shuffle.
+    greater ``tiebreak``.  Winners are found by key and rank alone, and whole
+    rows are then looked up among them: sorting or merging rows would spill
+    them to disk.  Only rows that share the winning rank are aggregated, to keep
+    one of them.  Both tables are read twice and must give the same rows each time.
     """
     cols = current.columns
-    rank_cur = F.struct(F.col(order), F.lit(0).alias("p"), F.lit(None).cast("bigint").alias("t"))
-    t = F.col(tiebreak).cast("bigint") if tiebreak else F.lit(None).cast("bigint")
-    rank_inc = F.struct(F.col(order), F.lit(1).alias("p"), t.alias("t"))
-    both = current.select(F.struct(*cols).alias("row"), rank_cur.alias("rank")).unionByName(
-        incoming.select(F.struct(*cols).alias("row"), rank_inc.alias("rank"))
+    none = F.lit(None).cast("bigint")
+    t = F.col(tiebreak).cast("bigint") if tiebreak else none
+    both = current.select(*cols, F.struct(F.col(order), F.lit(0).alias("p"), none.alias("t")).alias("__rank")).unionByName(
+        incoming.select(*cols, F.struct(F.col(order), F.lit(1).alias("p"), t.alias("t")).alias("__rank"))
     )
-    winners = both.groupBy(F.col("row").getField(key).alias("__k")).agg(F.max_by("row", "rank").alias("row"))
-    return winners.select("row.*")
+    ranks = both.groupBy(F.col(key).alias("__k"), "__rank").agg(F.count(F.lit(1)).alias("__n"))
+    newest = ranks.groupBy("__k").agg(F.max(F.struct("__rank", "__n")).alias("__newest"))
+    newest = newest.select("__k", F.col("__newest.__rank").alias("__top"), F.col("__newest.__n").alias("__n"))
+    found = both.join(newest.hint("shuffle_hash"), F.col(key).eqNullSafe(F.col("__k")) & (F.col("__rank") == F.col("__top")))
+    tied = found.where(F.col("__n") > 1).groupBy("__k").agg(F.max_by(F.struct(*cols), "__rank").alias("row"))
+    return found.where(F.col("__n") == 1).select(*cols).unionByName(tied.select("row.*"))

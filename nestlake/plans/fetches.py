@@ -195,7 +195,7 @@ def upsert_creature_raw(spark: SparkSession, root: str, out_dir: str | None = No
     """
     current = read_table(spark, root, "creature_raw")
     landed = landed_rows(log_lines(spark, root), ["creature"])
-    incoming = _incoming_with_tiebreak(landed)
+    incoming = write_and_read(_incoming_with_tiebreak(landed), fresh_dir(spark, "incoming"))
     merged = upsert_latest(current, incoming.select(*current.columns, "__tiebreak"), tiebreak="__tiebreak")
     out_dir = out_dir or fresh_dir(spark, "upsert")
     return write_and_read(merged, f"{out_dir}/creature_raw.parquet")

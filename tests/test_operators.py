@@ -54,6 +54,16 @@ def test_upsert_prefers_newest_then_incoming(spark):
     assert got == [(1, "new", t2), (2, "keep", t2), (3, "tie-landed", t2), (4, "inserted-later", t2)]
 
 
+def test_upsert_looks_rows_up_and_keeps_one_of_a_tie(spark):
+    """Whole rows are neither sorted nor merged to find the newest; null keys and null stamps count as values."""
+    t1, t2 = dt.datetime(2026, 1, 1), dt.datetime(2026, 1, 2)
+    current = _docs(spark, [(1, "a", t2), (1, "a", t2), (1, "b", t1), (2, "c", None), (None, "d", t1), (None, "e", t2), (3, "f", t2)])
+    merged = upsert_latest(current, _docs(spark, [(3, "g", t1), (None, "h", t2)]))
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(map(tuple, merged.collect()), key=str) == [(1, "a", t2), (2, "c", None), (3, "f", t2), (None, "h", t2)]
+
+
 def test_link_scan_finds_every_link_with_nulls(spark):
     def link(n):
         return {"name": f"n{n}", "url": f"https://api.example.invalid/v2/move/{n}/"}
