@@ -42,6 +42,8 @@ from nestlake.sources.tables import read_table, write_and_read
 DEPTH = 2
 #: Weights that go to every scoring task at most, the most frequent first; the others are joined.
 FREQUENT = 1 << 20
+#: Bits of a number for one of the most frequent words; those of ``DEPTH + 1`` tokens fit into 64.
+RANK_BITS = 20
 #: Occurrences that a next token needs to be stored, and a context to be tried, in texts of any size.
 LEAST_COUNT = 3
 LEAST_CONTEXT = 10 * LEAST_COUNT
@@ -72,6 +74,17 @@ def _rest(context: np.ndarray) -> np.ndarray:
     return mix(context ^ _REST)
 
 
+def _to_planes(numbers: np.ndarray) -> bytes:
+    """The numbers with the lowest byte of each first, then the next; high bytes differ little and compress well so."""
+    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
+def _from_planes(data: bytes, kind: type, n: int, at: int = 0) -> np.ndarray:
+    """``n`` numbers that ``_to_planes`` has put at a place in ``data``."""
+    size = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8, n * size, at).reshape(size, n).T).view(kind)[:, 0]
+
+
 @dataclass(frozen=True)
 class Tokens:
     """Token hashes of some texts, each text's words followed by one end; ``first`` has one number more than texts."""
@@ -103,66 +116,102 @@ def tokenise(column: pa.Array) -> tuple[Tokens, np.ndarray, np.ndarray, np.ndarr
 def count_tokens(docs: DataFrame, text: str = "text") -> DataFrame:
     """``(gram, n)``: the hash of every distinct word of all texts, A-Z lower-cased, and of their ends, and its count."""
 
+    def add_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        hashes, n = _sum_rows(*(np.concatenate(x) for x in zip(*parts)))
+        return pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n.astype(np.int64))], names=["gram", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = []
         for part in slices(batches, text, SLICE_BYTES):
-            hashes, n = np.unique(tokenise(part.column(text))[0].hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(n)], names=["gram", "n"])
+            parts.append(np.unique(tokenise(part.column(text))[0].hashes, return_counts=True))
+            if sum(len(x) for x, _ in parts) >= GRAMS:
+                yield add_up(parts)
+                parts = []
+        if parts:
+            yield add_up(parts)
 
     return docs.select(text).mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
 
 
-def _count_grams(docs: DataFrame, text: str, size: int, shorter: DataFrame, total: int) -> DataFrame:
+def _count_grams(docs: DataFrame, text: str, size: int, shorter: DataFrame, total: int, ranked: np.ndarray) -> DataFrame:
     """``(gram, context, suffix, n)`` for grams of ``size`` tokens that occur often enough.
 
     ``context`` is the gram without its last token and ``suffix`` without its
     first.  Bitmaps of the ``shorter`` grams sift out most whose context is too
     rare, or whose suffix is rarer than a stored gram can be, before they travel;
-    what they let through by mistake is dropped later.
+    what they let through by mistake is dropped later.  ``ranked`` are the hashes of
+    the most frequent tokens.  A gram of these travels as their places there, any other as its hashes.
     """
     contexts = hash_bitmap(shorter.where(F.col("n") >= LEAST_CONTEXT), "gram", SIFT_BITS)
     suffixes = hash_bitmap(shorter.where(F.col("n") >= LEAST_COUNT), "gram", SIFT_BITS)
     n_buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-total // GRAMS))
 
-    def pack(parts: list[np.ndarray]) -> pa.RecordBatch:
-        tokens = np.concatenate(parts, axis=1)
+    def rows(used: np.ndarray, **blobs: list[bytes]) -> pa.RecordBatch:
+        columns = [pa.array(blobs.get(c, [None] * len(used)), pa.binary()) for c in ("ranks", "hashes")]
+        return pa.RecordBatch.from_arrays([pa.array(used), *columns], names=["bucket", "ranks", "hashes"])
+
+    def pack(ranks: list[np.ndarray], others: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        numbers, n = np.unique(np.concatenate(ranks), return_counts=True)
+        order, used, cuts = _buckets(mix(numbers), n_buckets)
+        numbers, n = numbers[order], n[order].astype(np.int32)
+        # Numbers are sorted within a bucket, so the steps between them are small.
+        blobs = [_to_planes(np.diff(numbers[a:b], prepend=np.uint64(0))) + _to_planes(n[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
+        yield rows(used, ranks=blobs)
+        tokens = np.concatenate(others, axis=1)
         grams, at, n = np.unique(_gram(*tokens), return_index=True, return_counts=True)
-        bucket, tokens = (grams % np.uint64(n_buckets)).astype(np.int32), tokens[:, at]
-        order = np.lexsort((tokens[0], bucket))
-        bucket, tokens, n = bucket[order], tokens[:, order], n[order].astype(np.int32)
-        cuts = np.flatnonzero(np.append(True, np.diff(bucket) > 0)) if len(bucket) else order
-        ends = np.append(cuts[1:], len(bucket))
-        blobs = [tokens[:, a:b].tobytes() + n[a:b].tobytes() for a, b in zip(cuts, ends)]
-        return pa.RecordBatch.from_arrays([pa.array(bucket[cuts]), pa.array(blobs, pa.binary())], names=["bucket", "grams"])
+        order, used, cuts = _buckets(grams, n_buckets)
+        tokens, n = tokens[:, at[order]], n[order].astype(np.int32)
+        yield rows(used, hashes=[tokens[:, a:b].tobytes() + n[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        by_hash = np.argsort(ranked)
+        known, slots = ranked[by_hash], by_slot(ranked[by_hash])
+        ranks, others, held = [], [], 0
         for part in slices(batches, text, SLICE_BYTES):
             tokens = np.stack(tokenise(part.column(text))[0].grams(size)[1])
             tokens = tokens[:, in_bitmap(contexts, _gram(*tokens[:-1]))]
-            parts.append(tokens[:, in_bitmap(suffixes, _gram(*tokens[1:]))])
-            if sum(x.shape[1] for x in parts) >= GRAMS:
-                yield pack(parts)
-                parts = []
-        if parts:
-            yield pack(parts)
+            tokens = tokens[:, in_bitmap(suffixes, _gram(*tokens[1:]))]
+            numbers, n_known = np.zeros(tokens.shape[1], np.uint64), np.zeros(tokens.shape[1], np.uint8)
+            for i, row in enumerate(reversed(tokens)):
+                which, at = find_sorted(row, known, slots)
+                numbers[which] |= by_hash[at].astype(np.uint64) << np.uint64(RANK_BITS * i)
+                n_known[which] += 1
+            ranks.append(numbers[n_known == size])
+            others.append(tokens[:, n_known < size])
+            held += len(numbers)
+            if held >= GRAMS:
+                yield from pack(ranks, others)
+                ranks, others, held = [], [], 0
+        if held:
+            yield from pack(ranks, others)
 
-    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blobs = [x for b in batches for x in b.column("grams").to_pylist()]
-        if not blobs:
-            return
-        sizes = [len(x) // (8 * size + 4) for x in blobs]
-        tokens = np.concatenate([np.frombuffer(x, np.uint64, size * k).reshape(size, k) for x, k in zip(blobs, sizes)], axis=1)
-        n = np.concatenate([np.frombuffer(x, np.int32, k, 8 * size * k) for x, k in zip(blobs, sizes)])
-        grams, at, which = np.unique(_gram(*tokens), return_index=True, return_inverse=True)
-        n = np.bincount(which, n, len(grams)).astype(np.int64)
-        enough = n >= LEAST_COUNT
-        tokens = tokens[:, at[enough]]
-        columns = [grams[enough], _gram(*tokens[:-1]), _gram(*tokens[1:])]
-        yield pa.RecordBatch.from_arrays(
-            [*(pa.array(x.view(np.int64)) for x in columns), pa.array(n[enough])], names=["gram", "context", "suffix", "n"]
+    def often(tokens: list[np.ndarray], n: np.ndarray) -> pa.RecordBatch:
+        columns = [_gram(*tokens), _gram(*tokens[:-1]), _gram(*tokens[1:])]
+        return pa.RecordBatch.from_arrays(
+            [*(pa.array(x.view(np.int64)) for x in columns), pa.array(n.astype(np.int64))], names=["gram", "context", "suffix", "n"]
         )
 
-    sent = docs.select(text).mapInArrow(send, "bucket int, grams binary")
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks, hashes = [], []
+        for batch in batches:
+            ranks += batch.column("ranks").drop_null().to_pylist()
+            hashes += batch.column("hashes").drop_null().to_pylist()
+        if ranks:
+            sizes = [len(x) // 12 for x in ranks]
+            numbers = np.concatenate([np.cumsum(_from_planes(x, np.uint64, k), dtype=np.uint64) for x, k in zip(ranks, sizes)])
+            numbers, n = _sum_rows(numbers, np.concatenate([_from_planes(x, np.int32, k, 8 * k) for x, k in zip(ranks, sizes)]))
+            numbers, n = numbers[n >= LEAST_COUNT], n[n >= LEAST_COUNT]
+            places = [numbers >> np.uint64(RANK_BITS * i) & np.uint64((1 << RANK_BITS) - 1) for i in reversed(range(size))]
+            yield often([ranked[x] for x in places], n)
+        if hashes:
+            sizes = [len(x) // (8 * size + 4) for x in hashes]
+            tokens = np.concatenate([np.frombuffer(x, np.uint64, size * k).reshape(size, k) for x, k in zip(hashes, sizes)], axis=1)
+            n = np.concatenate([np.frombuffer(x, np.int32, k, 8 * size * k) for x, k in zip(hashes, sizes)])
+            grams, at, which = np.unique(_gram(*tokens), return_index=True, return_inverse=True)
+            n = np.bincount(which, n, len(grams))
+            yield often(list(tokens[:, at[n >= LEAST_COUNT]]), n[n >= LEAST_COUNT])
+
+    sent = docs.select(text).mapInArrow(send, "bucket int, ranks binary, hashes binary")
     return sent.repartitionById(n_buckets, F.col("bucket")).mapInArrow(add_up, "gram long, context long, suffix long, n long")
 
 
@@ -178,10 +227,12 @@ def grow_tree(docs: DataFrame, text: str, words: DataFrame, total: int, kinds: i
     context is kept if it gains more than that for each token that it stores.
     """
     spark, cost = docs.sparkSession, 0.5 * float(np.log(max(total, 1)))
+    top = words.where(F.col("n") >= frequent_from(words, 1 << RANK_BITS)).toArrow()
+    ranked = top["gram"].to_numpy().view(np.uint64)[np.argsort(-top["n"].to_numpy(), kind="stable")]
     shorter = words.select("gram", "n", (F.log(F.col("n") + 1) - float(np.log(total + kinds + 1))).alias("log_p"))
     levels = []
     for size in range(2, DEPTH + 2):
-        counted = _count_grams(docs, text, size, shorter, total)
+        counted = _count_grams(docs, text, size, shorter, total, ranked)
         seen = shorter.where(F.col("n") >= LEAST_CONTEXT).select(F.col("gram").alias("context"), F.col("n").alias("seen"))
         below = shorter.where(F.col("n") >= LEAST_COUNT).select(F.col("gram").alias("suffix"), F.col("log_p").alias("below"))
         expected = F.col("seen") * F.exp("below")
@@ -234,10 +285,10 @@ def tree_weights(levels: list[DataFrame]) -> DataFrame:
 
 def _buckets(hashes: np.ndarray, n_buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The order that puts hashes into their buckets, the buckets in use, and the bounds of each."""
-    bucket = (hashes % np.uint64(n_buckets)).astype(np.int32)
+    bucket = (hashes % np.uint64(n_buckets)).astype(np.min_scalar_type(n_buckets))  # short numbers sort faster
     order = np.argsort(bucket, kind="stable")
     used, first = np.unique(bucket[order], return_index=True)
-    return order, used, np.append(first, len(order))
+    return order, used.astype(np.int32), np.append(first, len(order))
 
 
 def _sum_rows(row: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -291,10 +342,15 @@ def score_texts(
 
     def ask(parts: list[tuple[np.ndarray, np.ndarray]], k: pa.DataType) -> pa.RecordBatch:
         hashes, row = (np.concatenate(x) for x in zip(*parts))
-        order, used, cuts = _buckets(hashes, n_buckets)
+        order = np.argsort(row, kind="stable")
         hashes, row = hashes[order], row[order]
-        # Rows of a task differ in their last 32 bits only.
-        blobs = [row[:1].tobytes() + hashes[a:b].tobytes() + (row[a:b] & 0xFFFFFFFF).astype(np.uint32).tobytes() for a, b in zip(cuts[:-1], cuts[1:])]
+        order, used, cuts = _buckets(hashes, n_buckets)
+        # The bucket gives the remainder of each hash, and the steps between sorted rows are small.
+        hashes, row = hashes[order] // np.uint64(n_buckets), row[order]
+        blobs = [
+            np.array([i, row[a]]).tobytes() + _to_planes(hashes[a:b]) + _to_planes(np.diff(row[a:b], prepend=row[a]).astype(np.uint32))
+            for i, a, b in zip(used, cuts[:-1], cuts[1:])
+        ]
         return rows(len(used), k, bucket=pa.array(used), packed=pa.array(blobs, pa.binary()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -357,14 +413,15 @@ def score_texts(
         hashes, weight, is_word = (x[order] for x in found)
         slots, parts = by_slot(hashes), []
         for blob in asked:
-            n = (len(blob) - 8) // 12
-            row = np.frombuffer(blob, np.int64, 1) >> 32 << 32 | np.frombuffer(blob, np.uint32, n, 8 + 8 * n)
-            which, at = find_sorted(np.frombuffer(blob, np.uint64, n, 8), hashes, slots)
-            parts.append(_sum_rows(row[which], is_word[at], weight[at] * is_word[at] / ln10, weight[at] / ln10))
+            n = (len(blob) - 16) // 12
+            bucket, first = np.frombuffer(blob, np.int64, 2)
+            row = first + np.cumsum(_from_planes(blob, np.uint32, n, 16 + 8 * n), dtype=np.int64)
+            which, at = find_sorted(_from_planes(blob, np.uint64, n, 16) * np.uint64(n_buckets) + np.uint64(bucket), hashes, slots)
+            parts.append(_sum_rows(row[which], is_word[at], weight[at] * is_word[at] / ln10, weight[at] * (1 - is_word[at]) / ln10))
         row, *sums = _sum_rows(*(np.concatenate(x) for x in zip(*parts)))
         order, used, cuts = _buckets(home(row), n_buckets)
-        columns = [row[order], *(x[order] for x in sums)]
-        blobs = [b"".join(x[a:b].tobytes() for x in columns) for a, b in zip(cuts[:-1], cuts[1:])]
+        row, sums = row[order], [x[order] for x in sums]
+        blobs = [_to_planes(np.diff(row[a:b], prepend=0)) + b"".join(x[a:b].tobytes() for x in sums) for a, b in zip(cuts[:-1], cuts[1:])]
         yield rows(len(used), key_type, bucket=pa.array(used), packed=pa.array(blobs, pa.binary()))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -373,7 +430,8 @@ def score_texts(
             texts.append(batch.filter(batch.column("row").is_valid()))
             for blob in batch.column("packed").drop_null().to_pylist():
                 n = len(blob) // 32
-                sums.append([np.frombuffer(blob, t, n, 8 * n * i) for i, t in enumerate((np.int64, *[np.float64] * 3))])
+                known, base, after = np.frombuffer(blob, np.float64, 3 * n, 8 * n).reshape(3, n)
+                sums.append([np.cumsum(_from_planes(blob, np.int64, n)), known, base, base + after])
         for text in texts:
             sums.append([text.column(c).to_numpy() for c in ("row", "n_known", "base", "model")])
         if not sums:

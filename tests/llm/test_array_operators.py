@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from nestlake.llm import (
     decontamination,
@@ -287,6 +288,30 @@ def test_rare_contexts_count_in_large_corpora(spark):
     assert rows[40].score > rows[40].base_score + 3
 
 
+@pytest.mark.parametrize("size", [2, 3])
+def test_grams_count_alike_by_rank_and_by_hash(spark, size):
+    # Made-up texts; the counts must not depend on which words travel as short numbers.
+    texts = ["a b c a b a d " * 40] * 10
+    docs = frame(spark, texts)
+    words = suffix_tree_lm.count_tokens(docs)
+    hashes = np.array([r.gram for r in words.orderBy("gram").collect()]).view(np.uint64)
+    shorter = words.select("gram", F.lit(1000).cast("long").alias("n"))
+    if size == 3:
+        shorter = suffix_tree_lm._count_grams(docs, "text", 2, shorter, 1, hashes).select("gram", "n")
+    counts = [
+        sorted(tuple(r) for r in suffix_tree_lm._count_grams(docs, "text", size, shorter, 1, ranked).collect())
+        for ranked in (hashes, hashes[:2], hashes[:0])
+    ]
+    assert counts[0] and counts[0] == counts[1] == counts[2]
+
+
+def test_numbers_that_differ_little_pack_well():
+    steps = np.arange(10_000, dtype=np.uint64) % np.uint64(200)
+    packed = suffix_tree_lm._to_planes(steps)
+    assert (suffix_tree_lm._from_planes(b"12" + packed, np.uint64, len(steps), 2) == steps).all()
+    assert packed[10_000:] == bytes(70_000)
+
+
 # Near-duplicates
 
 
