stg_moves: sort rows to find repeats instead of hashing them

Symptom: Building stg_moves spills to disk. A document gives about a hundred rows, and each task kept all its different rows in a hash table before the shuffle, and again after it, where it also sorted them for the files.
Evidence: 0.05 GB of creature documents, 8 cores and a 2 GB heap: 304 MB spilled, 129 MB of it before the shuffle. With ample memory a task held up to 235 MB before the shuffle and 285 MB after it.
Fix: Rows are shuffled as they come, by creature and move, and sorted once. Equal neighbours are dropped, and the files use the same order.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1826 -> 1619 s, shuffle 3.31 -> 4.77 GB, spill 0.84 -> 0.00 GB, read 1.12 -> 1.16 GB, longest task 97 -> 36 s, peak JVM execution memory of a task 1074 -> 336 MB; at 6 GB of input CPU 10213 -> 6849 s, shuffle 19.73 -> 28.36 GB, spill 5.14 -> 0.06 GB, read 6.95 -> 6.95 GB, longest task 183 -> 64 s, peak JVM execution memory of a task 3255 -> 738 MB; with hot keys, at 1 GB of input CPU 1961 -> 1320 s, shuffle 3.31 -> 4.77 GB, spill 0.84 -> 0.00 GB, read 1.12 -> 1.16 GB, longest task 95 -> 32 s, peak JVM execution memory of a task 1074 -> 336 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nestlake.functions.scalars import stamp
@@ -43,10 +43,27 @@ def flatten_tree(
     return levels
 
 
-def normalize(df: DataFrame, run_ts: dt.datetime | None = None) -> DataFrame:
+def distinct_by_sorting(df: DataFrame, shuffle_by: Sequence[str]) -> DataFrame:
+    """Whole rows once each (nulls compare equal), for rows that far outnumber the documents they come from.
+
+    ``distinct`` holds all different rows of a task in memory, once before the
+    shuffle and once after it.  Here rows are shuffled as they come, sorted once and compared with
+    their neighbours.  They stay sorted within partitions, from the last column
+    to the first.
+
+    Rows equal in ``shuffle_by`` meet in one task.  They should be few, and
+    alike: they compress well on the way.
+    """
+    equal_rows = Window.partitionBy(*reversed(df.columns)).orderBy(F.lit(1))
+    numbered = df.repartition(*shuffle_by).withColumn("__copy", F.row_number().over(equal_rows))
+    return numbered.where(F.col("__copy") == 1).drop("__copy")
+
+
+def normalize(df: DataFrame, run_ts: dt.datetime | None = None, shuffle_by: Sequence[str] = ()) -> DataFrame:
     """Deduplicate whole rows (nulls compare equal) and stamp the run.
 
     Deduplication runs before stamping, on the projected columns only; the
     partial aggregate before the shuffle collapses repeats on the map side.
+    With ``shuffle_by``, :func:`distinct_by_sorting` does it in less memory.
     """
-    return stamp(df.distinct(), run_ts)
+    return stamp(distinct_by_sorting(df, shuffle_by) if shuffle_by else df.distinct(), run_ts)

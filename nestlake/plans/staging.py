@@ -213,12 +213,17 @@ def chain_root_rows(chain_raw: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StagingSpec:
-    """One staging table: its raw source, its transform and its file cap."""
+    """One staging table: its raw source, its transform and its file cap.
+
+    ``shuffle_by`` is for a table with a great many rows per document (see
+    :func:`~nestlake.operators.nested.distinct_by_sorting`).
+    """
 
     name: str
     source: str
     transform: Callable[[DataFrame], DataFrame]
     max_files: int = 4
+    shuffle_by: tuple[str, ...] = ()
 
 
 STAGING_SPECS: dict[str, StagingSpec] = {
@@ -230,7 +235,7 @@ STAGING_SPECS: dict[str, StagingSpec] = {
         StagingSpec("stg_forms", "creature_raw", forms_rows),
         StagingSpec("stg_game_versions", "creature_raw", game_versions_rows),
         StagingSpec("stg_items", "creature_raw", items_rows),
-        StagingSpec("stg_moves", "creature_raw", moves_rows, max_files=10),
+        StagingSpec("stg_moves", "creature_raw", moves_rows, max_files=10, shuffle_by=("creature_id", "move_id")),
         StagingSpec("stg_past_types", "creature_raw", past_types_rows),
         StagingSpec("stg_stats", "creature_raw", stats_rows),
         StagingSpec("stg_types", "creature_raw", types_rows),
@@ -245,15 +250,21 @@ STAGING_SPECS: dict[str, StagingSpec] = {
 }
 
 
-def staging_frame(raw: DataFrame, name: str, run_ts: dt.datetime | None = None) -> DataFrame:
-    """The rows of staging table ``name`` built from its raw table, unwritten."""
-    return normalize(STAGING_SPECS[name].transform(raw), run_ts)
+def staging_frame(raw: DataFrame, name: str, run_ts: dt.datetime | None = None, to_write: bool = False) -> DataFrame:
+    """The rows of staging table ``name`` built from its raw table, unwritten.
+
+    With ``to_write``, the plan suits a job that writes all of them: many rows are sorted to find repeats.
+    """
+    spec = STAGING_SPECS[name]
+    return normalize(spec.transform(raw), run_ts, spec.shuffle_by if to_write else ())
 
 
-def staging_from_lake(spark: SparkSession, root: str, name: str, run_ts: dt.datetime | None = None) -> DataFrame:
+def staging_from_lake(
+    spark: SparkSession, root: str, name: str, run_ts: dt.datetime | None = None, to_write: bool = False
+) -> DataFrame:
     """Staging rows computed in-plan from the raw table in ``root``."""
     spec = STAGING_SPECS[name]
-    return staging_frame(read_table(spark, root, spec.source), name, run_ts)
+    return staging_frame(read_table(spark, root, spec.source), name, run_ts, to_write)
 
 
 def build_staging_table(
@@ -268,7 +279,7 @@ def build_staging_table(
     The table is written in at most its declared number of files.
     """
     out_dir = out_dir or fresh_dir(spark, "staging")
-    rows = staging_from_lake(spark, root, name, run_ts)
+    rows = staging_from_lake(spark, root, name, run_ts, to_write=True)
     return write_and_read(rows, f"{out_dir.rstrip('/')}/{name}", max_files=STAGING_SPECS[name].max_files)
 
 

@@ -1,5 +1,8 @@
 """Tables written into a bounded number of files."""
 
+from collections import Counter
+
+from nestlake.plans.staging import moves_rows, staging_frame
 from nestlake.sources.tables import in_files, write_and_read
 
 
@@ -10,3 +13,21 @@ def test_rows_are_sorted_before_few_tasks_read_them(spark, tmp_path):
     written = write_and_read(rows, str(tmp_path / "t"), max_files=3)
     assert 1 <= len(written.inputFiles()) <= 3
     assert sorted(written.collect()) == sorted(rows.collect())
+
+
+def test_many_rows_are_deduplicated_by_one_sort(spark):
+    """Tasks that unnest moves keep no table of rows in memory, and rows need no second sort for the files."""
+    link = "struct<name: string, url: string>"
+    details = f"array<struct<move_learn_method: {link}, version_group: {link}>>"
+    egg, red, hop = ("egg", "v2/learn/2/"), ("red", "v2/group/1/"), ("hop", "v2/move/3/")
+    hops = [(hop, [(egg, red), (egg, red), (None, red), None]), (hop, None), (None, []), None]
+    raw = spark.createDataFrame(
+        [(1, hops), (1, hops), (1, hops[1:]), (2, hops), (None, hops), (None, None), (None, []), (3, None), (3, [])],
+        f"id long, moves array<struct<move: {link}, version_group_details: {details}>>",
+    )
+    rows = staging_frame(raw, "stg_moves", to_write=True)
+    plan = in_files(rows, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan and plan.count("Sort [") == 1
+    want = moves_rows(raw).distinct().collect()
+    assert len(want) < moves_rows(raw).count()
+    assert Counter(rows.drop("dtinsert").collect()) == Counter(want)
