compact_staging_table: write moves sorted, and compact them in that order

Symptom: Building and compacting stg_moves spills to disk. The build kept all different rows of a task in hash tables, and the compaction sorted whole files again before a few tasks wrote them.
Evidence: 0.05 GB of creature documents, 8 cores and a 2 GB heap: 302 MB spilled, 240 MB in the build and 61 MB in the compaction. Reading and sorting the files for it took 54 CPU seconds.
Fix: The build finds repeats by one sort, as stg_moves does, and so writes sorted files. The compaction deals out their rows in the order in which they lie.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2057 -> 1642 s, shuffle 3.18 -> 4.77 GB, spill 1.44 -> 0.00 GB, read 1.85 -> 1.75 GB, longest task 98 -> 33 s, peak JVM execution memory of a task 1040 -> 336 MB; at 6 GB of input CPU 11588 -> 8470 s, shuffle 18.11 -> 28.36 GB, spill 8.80 -> 0.06 GB, read 11.04 -> 10.60 GB, longest task 184 -> 68 s, peak JVM execution memory of a task 3255 -> 738 MB; with hot keys, at 1 GB of input CPU 1911 -> 1418 s, shuffle 3.18 -> 4.77 GB, spill 1.52 -> 0.00 GB, read 1.85 -> 1.75 GB, longest task 86 -> 30 s, peak JVM execution memory of a task 973 -> 336 MB.

@@ -32,9 +32,10 @@ def compact_table(spark: SparkSession, folder: str, name: str, max_files: int) -
     """Rewrite a table kept in versions into at most ``max_files`` files, rows unchanged.
 
     The files are written beside the old ones and take their place by one
-    commit, so a stop at any moment leaves a whole table.
+    commit, so a stop at any moment leaves a whole table.  Rows keep the order
+    of the old files: a sort would hold whole files in memory.
     """
-    part = write_part(read_table(spark, folder, name), folder, name, max_files=max_files)
+    part = write_part(read_table(spark, folder, name), folder, name, max_files=max_files, keep_order=True)
     commit_parts(spark, folder, {name: [part]})
     return read_table(spark, folder, name)
 
@@ -42,7 +43,8 @@ def compact_table(spark: SparkSession, folder: str, name: str, max_files: int) -
 def compact_staging_table(spark: SparkSession, root: str, max_files: int = 10, out_dir: str | None = None) -> DataFrame:
     """Build the moves staging table with adaptive file sizing, then compact it to at most ``max_files`` files."""
     folder = out_dir or fresh_dir(spark, "compact")
-    part = write_part(staging_frame(read_table(spark, root, "creature_raw"), "stg_moves"), folder, "stg_moves")
+    rows = staging_frame(read_table(spark, root, "creature_raw"), "stg_moves", to_write=True)
+    part = write_part(rows, folder, "stg_moves")
     commit_parts(spark, folder, {"stg_moves": [part]})
     return compact_table(spark, folder, "stg_moves", max_files)
 

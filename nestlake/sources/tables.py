@@ -47,17 +47,20 @@ def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def in_files(df: DataFrame, max_files: int) -> DataFrame:
+def in_files(df: DataFrame, max_files: int, keep_order: bool = False) -> DataFrame:
     """The rows in ``max_files`` partitions, so that a write leaves at most as many files.
 
     Rows are dealt out by their hash rather than with ``coalesce``, so that the
     work before (usually a deduplicating aggregate) keeps its full parallelism.
     They are sorted first: neighbours that differ in little compress well, and
-    each of the few writing tasks has to read that much less.
+    each of the few writing tasks has to read that much less.  ``keep_order``
+    leaves out the sort, for rows read from files that were written in order.
     """
     if max_files < 1:
         raise ValueError("max_files must be at least 1")
-    return df.sortWithinPartitions(*reversed(df.columns)).repartition(max_files, *df.columns)
+    if not keep_order:
+        df = df.sortWithinPartitions(*reversed(df.columns))
+    return df.repartition(max_files, *df.columns)
 
 
 def write_table(df: DataFrame, path: str, max_files: int | None = None, mode: str = "overwrite") -> None:
@@ -108,11 +111,16 @@ def read_version(spark: SparkSession, folder: str, name: str) -> DataFrame | Non
     return read_parts(spark, folder, parts) if parts else None
 
 
-def write_part(df: DataFrame, folder: str, name: str, max_files: int | None = None, partition_by: str | None = None) -> str:
-    """Write rows beside a folder's tables and return the new part's name; no reader sees it before a commit."""
+def write_part(
+    df: DataFrame, folder: str, name: str, max_files: int | None = None, partition_by: str | None = None, keep_order: bool = False
+) -> str:
+    """Write rows beside a folder's tables and return the new part's name; no reader sees it before a commit.
+
+    ``max_files`` and ``keep_order`` are those of :func:`in_files`.
+    """
     part = f"parts/{name}-{uuid.uuid4().hex}"
     if max_files is not None:
-        df = in_files(df, max_files)
+        df = in_files(df, max_files, keep_order)
     writer = df.write.partitionBy(partition_by) if partition_by else df.write
     writer.parquet(f"{folder.rstrip('/')}/{part}")
     return part

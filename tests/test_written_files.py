@@ -2,8 +2,9 @@
 
 from collections import Counter
 
+from nestlake.plans.refresh import compact_table
 from nestlake.plans.staging import moves_rows, staging_frame
-from nestlake.sources.tables import in_files, write_and_read
+from nestlake.sources.tables import commit_parts, in_files, write_and_read, write_part
 
 
 def test_rows_are_sorted_before_few_tasks_read_them(spark, tmp_path):
@@ -31,3 +32,13 @@ def test_many_rows_are_deduplicated_by_one_sort(spark):
     want = moves_rows(raw).distinct().collect()
     assert len(want) < moves_rows(raw).count()
     assert Counter(rows.drop("dtinsert").collect()) == Counter(want)
+
+
+def test_compaction_leaves_rows_in_the_order_of_their_files(spark, tmp_path):
+    """Compacting streams rows from the old files to the new ones; sorting them would fill a task's memory."""
+    rows = [(3, "hop"), (1, "dig"), (None, "egg"), (3, "hop"), (2, None)]
+    part = write_part(spark.createDataFrame(rows, "id long, name string").coalesce(1), str(tmp_path), "t")
+    commit_parts(spark, str(tmp_path), {"t": [part]})
+    compacted = compact_table(spark, str(tmp_path), "t", max_files=1)
+    assert len(compacted.inputFiles()) == 1
+    assert [tuple(r) for r in compacted.collect()] == rows
