lake_refresh: sort moves to find repeats instead of hashing them

Symptom: A refresh of the lake spills to disk while it rebuilds stg_moves, by far its largest staging table; no other table or step spilled.
Evidence: All tables at ten times sf0.1, 8 cores and a 2 GB heap: 143 MB spilled, 128 MB of it by tasks that kept all their different rows in a hash table before the shuffle.
Fix: A refresh builds stg_moves as the job of that name does: rows are shuffled as they come, sorted once and compared with their neighbours.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2467 -> 2069 s, shuffle 2.79 -> 4.17 GB, spill 0.91 -> 0.00 GB, read 8.04 -> 8.04 GB, longest task 116 -> 32 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 11116 -> 10306 s, shuffle 15.44 -> 24.96 GB, spill 6.28 -> 0.54 GB, read 48.17 -> 48.17 GB, longest task 175 -> 65 s, peak JVM execution memory of a task 2013 -> 1245 MB; with hot keys, at 1 GB of input CPU 2007 -> 2261 s, shuffle 2.79 -> 4.17 GB, spill 0.91 -> 0.00 GB, read 8.04 -> 8.04 GB, longest task 82 -> 39 s, peak JVM execution memory of a task 638 -> 336 MB.

@@ -128,7 +128,7 @@ def refresh_lake(
 
     def write_staging(name: str) -> list[str]:
         raw = read_table(spark, raw_dir, STAGING_SPECS[name].source)
-        return [write_part(staging_frame(raw, name, run_ts), staging_dir, name)]
+        return [write_part(staging_frame(raw, name, run_ts, to_write=True), staging_dir, name)]
 
     def row_count(folder: str, table: str, n_added: int | None) -> DataFrame:
         n_rows = read_table(spark, folder, table).agg(F.count(F.lit(1)).alias("n_rows"))

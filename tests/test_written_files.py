@@ -2,9 +2,9 @@
 
 from collections import Counter
 
-from nestlake.plans.refresh import compact_table
+from nestlake.plans.refresh import compact_table, refresh_lake
 from nestlake.plans.staging import moves_rows, staging_frame
-from nestlake.sources.tables import commit_parts, in_files, write_and_read, write_part
+from nestlake.sources.tables import commit_parts, in_files, read_table, write_and_read, write_part
 
 
 def test_rows_are_sorted_before_few_tasks_read_them(spark, tmp_path):
@@ -42,3 +42,12 @@ def test_compaction_leaves_rows_in_the_order_of_their_files(spark, tmp_path):
     compacted = compact_table(spark, str(tmp_path), "t", max_files=1)
     assert len(compacted.inputFiles()) == 1
     assert [tuple(r) for r in compacted.collect()] == rows
+
+
+def test_refresh_writes_moves_in_order(spark, sf0001, tmp_path):
+    """Moves are deduplicated by a sort, which takes less memory, so each file holds them in order."""
+    refresh_lake(spark, sf0001, lake_dir=str(tmp_path))
+    files = read_table(spark, f"{tmp_path}/staging", "stg_moves").inputFiles()
+    groups = [[row[0] or "" for row in spark.read.parquet(f).select("version_group_name").collect()] for f in files]
+    assert any(len(set(names)) > 1 for names in groups)
+    assert all(names == sorted(names) for names in groups)
